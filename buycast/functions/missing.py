@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from buycast.functions.sql_text import quoted
+
 
 def present(number: Column | str) -> Column:
     """The number, or null in place of NaN."""
+    if isinstance(number, str):
+        return F.expr(f"nanvl({quoted(number)}, null)")
     return F.nanvl(number, F.lit(None))
 
 
@@ -18,11 +22,11 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: present(name) for name in floating})
 
 
-def null_flag(name: str) -> Column:
-    """1 where the column is null, else 0."""
-    return F.isnull(name).cast("int")
-
-
 def null_count(names: Iterable[str]) -> Column:
     """How many of the named columns are null in a row."""
-    return sum((null_flag(name) for name in names), F.lit(0))
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in names) or "0")
+
+
+def null_flag(name: str) -> Column:
+    """1 where the column is null, else 0."""
+    return null_count([name])

@@ -57,6 +57,8 @@ def draw_multiplier(*seeds: int) -> int:
 # A request is anything with a ``size``; a measure yields that many numbers for each request.
 type Measure = Callable[[Block, Sequence[Any]], Iterable[np.ndarray]]
 type Training[T] = Generator[Any, np.ndarray, T]
+# A stretch of partial sums, keyed by where it starts and by the partitions it came from.
+type Piece = tuple[tuple[int, int], np.ndarray]
 
 
 class Blocks:
@@ -92,12 +94,15 @@ class Blocks:
         """For each request, the sum of ``measure`` over all blocks, in one Spark job."""
         ends = np.cumsum([request.size for request in requests])
         length = int(ends[-1])
-        pieces = self._rdd.mapPartitionsWithIndex(partial(_sum_partition, measure, requests))
+        sum_partition = partial(_sum_partition, measure, requests, _PIECE_LENGTH)
+        pieces = self._rdd.mapPartitionsWithIndex(sum_partition)
         n_sources = self._n_partitions
         while n_sources > 1 and (n_sources > _FAN_IN or n_sources * length > MAX_FETCHED_SUMS):
             n_sources = math.ceil(n_sources / _FAN_IN)
-            n_tasks = min(n_sources * math.ceil(length / _PIECE_LENGTH), self._n_partitions)
-            pieces = pieces.map(_join_neighbours).reduceByKey(operator.add, n_tasks)
+            n_keys = n_sources * math.ceil(length / _PIECE_LENGTH)
+            n_tasks = min(n_keys, pieces.context.defaultParallelism)
+            pieces = pieces.map(partial(_join_neighbours, _FAN_IN))
+            pieces = pieces.reduceByKey(operator.add, n_tasks)
         sums = np.zeros(length)
         for (start, _), piece in pieces.collect():
             sums[start : start + len(piece)] += piece
@@ -161,16 +166,20 @@ def _exempt_imports_from_collection() -> None:
 
 
 def _sum_partition(
-    measure: Measure, requests: Sequence[Any], partition: int, blocks: Iterable[Block]
-) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    measure: Measure,
+    requests: Sequence[Any],
+    piece_length: int,
+    partition: int,
+    blocks: Iterable[Block],
+) -> Iterator[Piece]:
     _exempt_imports_from_collection()
     sums = np.zeros(sum(request.size for request in requests))
     for block in blocks:
         sums += np.concatenate(list(measure(block, requests)))
-    for start in range(0, len(sums), _PIECE_LENGTH):
-        yield (start, partition), sums[start : start + _PIECE_LENGTH]
+    for start in range(0, len(sums), piece_length):
+        yield (start, partition), sums[start : start + piece_length]
 
 
-def _join_neighbours(keyed: tuple[tuple[int, int], np.ndarray]):
-    (start, source), piece = keyed
-    return (start, source // _FAN_IN), piece
+def _join_neighbours(fan_in: int, piece: Piece) -> Piece:
+    (start, source), sums = piece
+    return (start, source // fan_in), sums

@@ -165,7 +165,4 @@ def fit_boosters(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     for batch in batched(longest.values(), MAX_BOOSTERS_PER_RUN):
         with BoostingRun(training, batch) as run:
             models.update(zip(map(family, batch), run.train(), strict=True))
-    return [
-        models[family(fit)]._replace(trees=models[family(fit)].trees[: fit.learner.rounds])
-        for fit in fits
-    ]
+    return [models[family(fit)].first(fit.learner.rounds) for fit in fits]

@@ -5,9 +5,8 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from buycast.functions.sql_text import quoted
 from buycast.operators.encoding import index_name
 from buycast.operators.preparation import FeatureState
 
@@ -58,12 +57,11 @@ class Layout(NamedTuple):
         return np.vstack([values[: self.n_dense], *indicators])
 
 
-def value_columns(state: FeatureState) -> list[Column]:
-    """The columns of a prepared frame that make up its array."""
-    indexes = [index_name(name) for name in state.levels]
+def value_columns(state: FeatureState) -> list[str]:
+    """The SQL expressions over a prepared frame that make up its array."""
     return [
-        *map(F.col, state.spec.dense_names),
-        *(F.coalesce(name, F.lit(-1)).alias(name) for name in indexes),
+        *map(quoted, state.spec.dense_names),
+        *(f"coalesce({quoted(index_name(name))}, -1)" for name in state.levels),
     ]
 
 

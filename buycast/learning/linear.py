@@ -23,16 +23,18 @@ logger = logging.getLogger(__name__)
 def fit_linear(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     """Train all ``fits`` in shared passes.
 
-    Fits that differ only in strength and penalty have nearly the same optimum. One of them is
-    solved first, and the others start from its last point and need only a few more passes.
+    Logistic fits that differ only in strength and penalty have nearly the same optimum. One of
+    them is solved first, and the others start from its last point and need few more passes.
     """
     objectives = _objectives(training, fits)
     answer = partial(training.values().total, measure_losses)
     families = {}
     for number, objective in enumerate(objectives):
-        families.setdefault(id(objective.loss), []).append(number)
+        family = (id(objective.loss), objective.c if objective.loss.is_hinge else None)
+        families.setdefault(family, []).append(number)
 
-    leaders = [members[0] for members in families.values()]
+    # In this order fits with the same loss are neighbours, and share their features in tasks.
+    leaders = [members[0] for _, members in sorted(families.items())]
     solved = train_together([minimise(objectives[number]) for number in leaders], answer)
     solutions = dict(zip(leaders, solved, strict=True))
     followers = {
@@ -89,7 +91,7 @@ def _draw_landmarks(
         training.random_rows(subset, about=2 * n_landmarks + 100, seed=seed)
         .orderBy("lot")
         .limit(n_landmarks)
-        .select(*value_columns(training.state))
+        .selectExpr(*value_columns(training.state))
     )
     return center, scale, np.array(lowest_lots.collect(), np.float64).T
 

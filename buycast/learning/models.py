@@ -6,7 +6,7 @@ operations, so equal rows get exactly equal scores wherever they stand in a batc
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -56,14 +56,19 @@ class TreeModel(NamedTuple):
     intercept: float
     trees: tuple[Tree, ...]
 
+    def first(self, n_trees: int) -> Self:
+        """The model as it was after so many trees."""
+        return self._replace(trees=self.trees[:n_trees])
+
+    def total(self, values: np.ndarray, layout: Layout) -> np.ndarray:
+        """The sum of the trees' results."""
+        return sum((tree.predict(values) for tree in self.trees), np.zeros(values.shape[1]))
+
     def score(self, values: np.ndarray, layout: Layout) -> np.ndarray:
         """The probability of class 1."""
-        total = np.zeros(values.shape[1])
-        for tree in self.trees:
-            total += tree.predict(values)
         if self.kind == "forest":
-            return total / max(len(self.trees), 1)
-        return logistic(self.intercept + total)
+            return self.total(values, layout) / max(len(self.trees), 1)
+        return logistic(self.intercept + self.total(values, layout))
 
 
 class LinearModel(NamedTuple):
@@ -74,14 +79,16 @@ class LinearModel(NamedTuple):
     weights: np.ndarray
     converged: bool = True
 
+    def total(self, values: np.ndarray, layout: Layout) -> np.ndarray:
+        """The weighted sum of the features."""
+        total = sum(self.weights[column] * values[column] for column in range(layout.n_dense))
+        for column, span in layout.level_features().items():
+            total += np.append(self.weights[span], 0.0)[values[column].astype(int)]
+        return total
+
     def score(self, values: np.ndarray, layout: Layout) -> np.ndarray:
         """The margin."""
-        margin = np.full(values.shape[1], self.intercept)
-        for column in range(layout.n_dense):
-            margin += self.weights[column] * values[column]
-        for column, span in layout.level_features().items():
-            margin += np.append(self.weights[span], 0.0)[values[column].astype(int)]
-        return margin
+        return self.total(values, layout) + self.intercept
 
 
 class KernelModel(NamedTuple):

@@ -20,9 +20,11 @@ from buycast.learning.layout import Layout
 MAX_PASSES = 100
 # Shares of the objective: what a step must still promise, and the duality gap that is accepted.
 _LOG_LOSS_TOLERANCE = 1e-9
-_HINGE_TOLERANCE = 2e-4
+_HINGE_TOLERANCE = 3e-4
 _HINGE_GAP = 4e-3
-_SHARPENING = 3.0
+# A sharp hinge has no curvature at rows far from its bend, and a step would overshoot across
+# them. They get a little, which shortens steps and leaves the minimum where it is.
+_DISTANT_CURVATURE = 0.08
 
 
 class Loss(NamedTuple):
@@ -101,18 +103,21 @@ def _loss_sums(design: np.ndarray, label: np.ndarray, request: _Request) -> np.n
     value = row_weight @ (hinge + softness * np.log1p(tail))
     gap = row_weight @ (hinge - pull * shortfall)
     gradient = design @ (-sign * pull * row_weight)
-    scaled = design * (np.sqrt(row_weight * tail / softness) / (1 + tail))
+    curvature = tail / (softness * (1 + tail) ** 2)
+    if loss.is_hinge:
+        curvature += _DISTANT_CURVATURE * softness / (softness**2 + shortfall**2)
+    scaled = design * np.sqrt(row_weight * curvature)
     return np.concatenate([[value, gap], gradient, (scaled @ scaled.T).ravel()])
 
 
 def minimise(objective: Objective, start: Point | None = None) -> Training[Solution]:
     """Minimise ``objective``, from zero or from a point measured for the same loss."""
     loss = objective.loss
-    point = start or (yield from _measure(loss, np.zeros(loss.basis.n_features + 1), 1.0))
-    tolerance = _HINGE_TOLERANCE if loss.is_hinge else _LOG_LOSS_TOLERANCE
+    origin = np.zeros(loss.basis.n_features + 1)
+    point = start or (yield from _measure(loss, origin, 0.5 if loss.is_hinge else 1.0))
     length = 1.0
     for _ in range(MAX_PASSES):
-        value = objective.value_at(point)
+        value, gap = objective.value_at(point), objective.c * point.gap
         target = _quadratic_minimum(objective, point)
         step = target - point.weights
         promised = (
@@ -120,18 +125,20 @@ def minimise(objective: Objective, start: Point | None = None) -> Training[Solut
             - objective.penalty_at(target)
             - objective.c * point.gradient @ step
         )
-        if promised > tolerance * value:
-            trial = yield from _measure(loss, point.weights + length * step, point.softness)
-            if value - objective.value_at(trial) >= 0.01 * length * promised:
-                point, length = trial, min(1.0, 4 * length)
-            else:
-                length /= 3
-        elif not loss.is_hinge:
-            return Solution(target, True, point)
-        elif objective.c * point.gap <= _HINGE_GAP * value:
-            return Solution(point.weights, True, point)
+        if not loss.is_hinge:
+            if promised <= _LOG_LOSS_TOLERANCE * value:
+                return Solution(target, True, point)
+        elif gap <= _HINGE_GAP * value:
+            if promised <= _HINGE_TOLERANCE * value:
+                return Solution(point.weights, True, point)
+        elif promised <= gap / 2 and length == 1:
+            point = yield from _measure(loss, target, point.softness / 2)
+            continue
+        trial = yield from _measure(loss, point.weights + length * step, point.softness)
+        if value - objective.value_at(trial) >= 0.01 * length * promised:
+            point, length = trial, min(1.0, 4 * length)
         else:
-            point = yield from _measure(loss, point.weights, point.softness / _SHARPENING)
+            length /= 3
     return Solution(point.weights, False, point)
 
 

@@ -5,7 +5,7 @@ Arrow function that scores a batch with all the models at once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buycast.functions.labels import VOTE_COLUMNS, predicted_class, sigmoid
+from buycast.functions.sql_text import array_sql, literal
 from buycast.learning.layout import Layout, to_values, value_columns
 from buycast.learning.models import LinearModel, Model, TreeModel, from_document, to_document
 from buycast.operators.encoding import select_named
@@ -39,8 +40,8 @@ def with_scores_by_group(
     ship_package(prepared.sparkSession)
 
     @F.arrow_udf("array<double>")
-    def scores(groups: pa.Array, *columns: pa.Array) -> pa.Array:
-        groups, values = groups.to_numpy(), to_values(columns)
+    def scores(groups: pa.Array, features: pa.Array) -> pa.Array:
+        groups, values = groups.to_numpy(), to_values(features.flatten())
         result = np.empty((len(groups), n_scores))
         for key in np.unique(groups).tolist():
             rows = np.flatnonzero(groups == key)
@@ -48,8 +49,9 @@ def with_scores_by_group(
         offsets = np.arange(len(groups) + 1, dtype=np.int32) * n_scores
         return pa.ListArray.from_arrays(offsets, result.ravel())
 
+    features = F.expr(f"struct({', '.join(value_columns(state))})")
     # The mark stops Spark from copying the call into filters, which would score every row twice.
-    return prepared.withColumn(SCORES, scores.asNondeterministic()(group, *value_columns(state)))
+    return prepared.withColumn(SCORES, scores.asNondeterministic()(group, features))
 
 
 def with_scores(prepared: DataFrame, state: FeatureState, models: Sequence[Model]) -> DataFrame:
@@ -70,12 +72,15 @@ def with_scores(prepared: DataFrame, state: FeatureState, models: Sequence[Model
 
 def _margin(model: LinearModel, state: FeatureState) -> Column:
     layout, columns = Layout.of(state), value_columns(state)
-    margin = F.lit(model.intercept)
-    for column in range(layout.n_dense):
-        margin += float(model.weights[column]) * columns[column]
-    for column, span in layout.level_features().items():
-        margin += F.get(F.lit(np.append(0.0, model.weights[span])), columns[column] + 1)
-    return margin
+    terms = [
+        *(f"{literal(model.weights[i])} * {columns[i]}" for i in range(layout.n_dense)),
+        *(
+            f"{array_sql([0.0, *model.weights[span]])}[{columns[i]} + 1]"
+            for i, span in layout.level_features().items()
+        ),
+        literal(model.intercept),
+    ]
+    return F.expr(" + ".join(terms))
 
 
 def decision_threshold(model: Model) -> float:
@@ -105,10 +110,6 @@ class ModelSet:
     state: FeatureState
     models: Mapping[str, Model]
 
-    def only(self, *names: str) -> Self:
-        """The set of just these models."""
-        return replace(self, models={name: self.models[name] for name in names})
-
     def score(self, customers: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per customer and model: ``keep``, ``model`` and the columns of ``outputs``."""
         rows = [
@@ -128,21 +129,26 @@ class ModelSet:
         columns = [*map(F.col, keep), *self._predictions(), *map(F.col, VOTE_COLUMNS)]
         return select_named(self.vote(customers), [*keep, *self.models, *VOTE_COLUMNS], columns)
 
+    def to_document(self) -> dict:
+        """The set as plain JSON values."""
+        models = {name: to_document(model) for name, model in self.models.items()}
+        return {"features": self.state.to_document(), "models": models}
+
+    @classmethod
+    def from_document(cls, document: dict) -> Self:
+        """The inverse of ``to_document``."""
+        models = {name: from_document(model) for name, model in document["models"].items()}
+        return cls(FeatureState.from_document(document["features"]), models)
+
     def save(self, spark: SparkSession, output: str) -> Self:
         """Write ``output/models`` and return the set as loaded back from there."""
-        document = {
-            "features": self.state.to_document(),
-            "models": {name: to_document(model) for name, model in self.models.items()},
-        }
-        write_document(spark, document, output, "models")
+        write_document(spark, self.to_document(), output, "models")
         return self.load(spark, output)
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> Self:
         """The set that ``save`` wrote into ``output``."""
-        document = read_document(spark, output, "models")
-        models = {name: from_document(model) for name, model in document["models"].items()}
-        return cls(FeatureState.from_document(document["features"]), models)
+        return cls.from_document(read_document(spark, output, "models"))
 
     def _scored(self, customers: DataFrame) -> DataFrame:
         return with_scores(self.state.apply(customers), self.state, list(self.models.values()))

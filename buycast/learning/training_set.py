@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from buycast.functions.hashing import row_hash, unit_interval
 from buycast.functions.labels import is_labelled
+from buycast.functions.sql_text import array_sql
 from buycast.learning.bins import Bins
 from buycast.learning.blocks import Blocks
 from buycast.learning.layout import Layout, value_columns
@@ -22,11 +23,11 @@ from buycast.schema import CLASSES, ID, LABEL
 
 # A task is worth starting for the lower number of rows, and caches no more than the upper.
 _MIN_TASK_ROWS = 16_000
-_MAX_TASK_ROWS = 2_000_000
+_MAX_TASK_ROWS = 1_000_000
 _CODES_BLOCK_ROWS = 2**16
 _VALUES_BLOCK_ROWS = 2**12
 # Bin edges are quantiles of about this many seeded rows; all rows count in the bins.
-_EDGE_ROWS = 2**15
+_EDGE_ROWS = 2**14
 
 
 class TrainingSet:
@@ -118,11 +119,13 @@ class TrainingSet:
 
     def _pack(self, block_rows: int, encode: Callable[[np.ndarray], np.ndarray]) -> Blocks:
         lot = row_hash(self._keys, 0, "training").alias("_lot")
-        narrow = self.rows.select(LABEL, self._membership, lot, *value_columns(self.state))
+        narrow = self.rows.select("*", self._membership, lot).selectExpr(
+            LABEL, "_subsets", "_lot", *value_columns(self.state)
+        )
         return Blocks.pack(narrow.repartition(self._n_tasks, "_lot"), block_rows, encode)
 
     def _find_bins(self) -> Bins:
-        shares = F.lit([step / (self._max_bins - 1) for step in range(self._max_bins - 1)])
+        shares = F.expr(array_sql(np.linspace(0, 1, self._max_bins - 1, endpoint=False)))
         cells = F.array(*self.state.spec.dense_names).cast("array<double>")
         quantiles = (
             self.random_rows(ALL_ROWS, _EDGE_ROWS)

@@ -1,0 +1,70 @@
+"""Linear models on thousands of features, trained by MLlib on sparse vectors.
+
+A Hessian grows with the square of the feature count. Where that is too large, MLlib's
+quasi-Newton solvers take over: they need many more passes, one fit at a time, but only gradients.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from buycast.learning.learners import Fit, Logistic
+from buycast.learning.models import LinearModel, Model
+from buycast.learning.training_set import TrainingSet
+from buycast.operators.encoding import index_name
+from buycast.operators.preparation import FeatureState
+from buycast.operators.weights import by_class
+from buycast.schema import LABEL
+
+_MAX_ITERATIONS = 500
+
+
+def with_feature_vector(prepared: DataFrame, state: FeatureState) -> DataFrame:
+    """Add ``features``, an MLlib vector in the order of ``state.feature_names``."""
+    inputs, helpers = list(state.spec.dense_names), []
+    for name, known in state.levels.items():
+        if not known:
+            continue
+        # No level becomes one extra, last category, which the encoder drops. With the number of
+        # categories declared, fitting the encoder reads no data.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
+        category, vector = f"_{name}_category", f"_{name}_vector"
+        number = F.coalesce(index_name(name), F.lit(len(known)))
+        prepared = prepared.select("*", number.alias(category, metadata=declared))
+        encoder = OneHotEncoder(inputCol=category, outputCol=vector)
+        prepared = encoder.fit(prepared).transform(prepared)
+        inputs.append(vector)
+        helpers += [category, vector]
+    return VectorAssembler(inputCols=inputs, outputCol="features").transform(prepared).drop(*helpers)
+
+
+def fit_wide(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
+    """Train logistic and linear support vector models."""
+    return [_fit_one(training, fit) for fit in fits]
+
+
+def _fit_one(training: TrainingSet, fit: Fit) -> LinearModel:
+    learner, class_weights = fit.learner, training.class_weights(fit)
+    rows = with_feature_vector(training.rows.where(training.subsets[fit.subset]), training.state)
+    sizes = training.class_sizes[fit.subset]
+    total_weight = sum(weight * size for weight, size in zip(class_weights, sizes, strict=True))
+    # MLlib minimises the mean loss, where ``c`` multiplies the summed loss.
+    shared = {
+        "labelCol": LABEL,
+        "weightCol": "weight",
+        "regParam": 1 / (learner.c * total_weight),
+        "standardization": False,
+        "maxIter": _MAX_ITERATIONS,
+    }
+    if isinstance(learner, Logistic):
+        l1_share = float(learner.penalty == "l1")
+        kind, estimator = "logistic", LogisticRegression(elasticNetParam=l1_share, **shared)
+    else:
+        kind, estimator = "svm", LinearSVC(**shared)
+    fitted = estimator.fit(rows.select("features", LABEL, by_class(class_weights).alias("weight")))
+    summary = fitted.summary if kind == "logistic" else fitted.summary()
+    converged = summary.totalIterations < _MAX_ITERATIONS
+    return LinearModel(kind, fitted.intercept, fitted.coefficients.toArray(), converged)

@@ -10,7 +10,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from buycast.functions.sql_text import quoted, text_array
 from buycast.operators.frames import MAX_BROADCAST_BYTES, small_table
+from buycast.session import checkpointed
 
 type Levels = Mapping[str, Sequence[str]]
 
@@ -46,7 +48,8 @@ def fit_levels[K](
         return {}
     keys = list(categories)
     cells = F.array(*(category.cast("string") for category in categories.values()))
-    distinct = frame.select(F.posexplode(cells).alias("key", "level")).dropna().distinct()
+    found = frame.select(F.posexplode(cells).alias("key", "level"))
+    distinct = checkpointed(found.dropna().distinct())
     sizes = distinct.groupBy("key").agg(F.count("*"), F.sum(F.octet_length("level")))
     for key, n_levels, n_bytes in sizes.collect():
         if n_levels > max_levels or n_bytes > MAX_BROADCAST_BYTES:
@@ -56,7 +59,7 @@ def fit_levels[K](
     levels = {key: [] for key in keys}
     for key, level in distinct.collect():
         levels[keys[key]].append(level)
-    return {key: tuple(sorted(found)) for key, found in levels.items()}
+    return {key: tuple(sorted(known)) for key, known in levels.items()}
 
 
 def encode_levels(frame: DataFrame, levels: Levels) -> DataFrame:
@@ -74,7 +77,7 @@ def encode_levels(frame: DataFrame, levels: Levels) -> DataFrame:
 def _with_index(frame: DataFrame, name: str, known: Sequence[str]) -> DataFrame:
     text = F.col(name).cast("string")
     if len(known) <= _MAX_INLINED_LEVELS:
-        position = F.array_position(F.lit(list(known)).cast("array<string>"), text)
+        position = F.array_position(text_array(known), text)
         return frame.withColumn(index_name(name), (F.nullif(position, F.lit(0)) - 1).cast("int"))
     numbered = small_table(frame.sparkSession, enumerate(known), "_index int, _level string")
     return (
@@ -87,7 +90,7 @@ def _with_index(frame: DataFrame, name: str, known: Sequence[str]) -> DataFrame:
 def indicators(levels: Levels) -> list[Column]:
     """The 0/1 indicators of an encoded frame, in the order of ``indicator_names``."""
     return [
-        F.expr(f"int(`{index_name(name)}` <=> {index})")
+        F.expr(f"int({quoted(index_name(name))} <=> {index})")
         for name, known in levels.items()
         for index in range(len(known))
     ]

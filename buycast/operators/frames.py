@@ -12,11 +12,6 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
-def quoted(name: str) -> str:
-    """A column name in a form that survives dots and backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Fitted values or summary rows as a DataFrame, without starting Python tasks."""
     schema = StructType.fromDDL(ddl)

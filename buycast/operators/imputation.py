@@ -29,7 +29,7 @@ def with_null_flags(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 def fit_medians(frame: DataFrame, names: Sequence[str]) -> dict[str, float]:
     """The exact median of each column, or 0 for a column without values."""
     medians = exact_medians(frame, {name: F.col(name) for name in names})
-    return {name: median.value or 0.0 for name, median in medians.items()}
+    return {name: median.fill for name, median in medians.items()}
 
 
 def fit_modes(frame: DataFrame, names: Sequence[str]) -> dict[str, float | str]:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from buycast.operators.frames import small_table
 
-# The first pass knows nothing of the range, so its buckets are equal on a logarithmic scale.
-_BUCKETS_PER_LOG_UNIT = 64
+# The first pass knows nothing of the range, so it rounds values to this many significant bits.
+_LEADING_BITS = 7
 _SLICES = 2048
 
 
@@ -47,9 +47,7 @@ def order_statistics(
     Nulls are skipped and NaN must not occur. Groups are meant to be few: columns, classes, folds.
     """
     values = values.select(F.col("group").cast("int"), "value").dropna()
-    value = F.col("value")
-    log_bucket = F.rint(F.signum(value) * F.log1p(F.abs(value * 1.0)) * _BUCKETS_PER_LOG_UNIT)
-    buckets = _count_buckets(values, "group", [log_bucket])
+    buckets = _count_buckets(values, "group", [_leading_bits(F.col("value"))])
     sizes = {group: sum(b.n_values for b in found) for group, found in buckets.items()}
     selections = {group: Selection(size, {}) for group, size in sizes.items()}
 
@@ -70,6 +68,14 @@ def order_statistics(
         buckets, searches = _refine(values, mixed), unfinished
 
 
+def _leading_bits(value: Column) -> Column:
+    """Round by Veltkamp's splitting, which keeps the order and is cheaper than a logarithm."""
+    # Scaled down so that nothing finite overflows. Infinities give NaN, and stand for themselves.
+    small = value * 2.0**-53
+    stretched = small * (2.0 ** (53 - _LEADING_BITS) + 1)
+    return F.nanvl(stretched - (stretched - small), small)
+
+
 def _count_buckets(values: DataFrame, key: str, by: list[Column]) -> dict[int, list[_Bucket]]:
     """The non-empty buckets for each ``key``, in ascending order."""
     counted = values.groupBy(key, *by).agg(

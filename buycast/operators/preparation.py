@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buycast.functions.labels import is_labelled
-from buycast.functions.missing import nan_to_null, null_count, null_flag, present
+from buycast.functions.missing import nan_to_null, null_count, null_flag
+from buycast.functions.sql_text import literal, quoted
 from buycast.operators import encoding
 from buycast.operators.frames import small_table
 from buycast.operators.imputation import NULL_COUNT, flag_name
@@ -46,8 +47,9 @@ class FeatureSpec:
 
     def cleaned(self, name: str, median: float) -> Column:
         """A number with its gaps filled, raised to its floor if it has one."""
-        filled = F.coalesce(present(name), F.lit(median))
-        return F.greatest(filled, F.lit(self.floors[name])) if name in self.floors else filled
+        filled = f"coalesce(nanvl({quoted(name)}, null), {literal(median)})"
+        floor = self.floors.get(name)
+        return F.expr(filled if floor is None else f"greatest({filled}, {literal(floor)})")
 
 
 CUSTOMER_FEATURES = FeatureSpec()
@@ -111,7 +113,7 @@ def fit_numbers[K](
     """Fill and scaling values for each subset of the rows, all in the same passes."""
     medians = exact_medians(frame, _per_subset(subsets, spec.numbers))
     cleaned = {
-        (subset, name): F.when(member, spec.cleaned(name, medians[subset, name].value or 0.0))
+        (subset, name): F.when(member, spec.cleaned(name, medians[subset, name].fill))
         for subset, member in subsets.items()
         for name in spec.scaled
     }
@@ -132,7 +134,7 @@ def fit_feature_states[K](
     return {
         subset: FeatureState(
             spec,
-            {name: medians[subset, name].value or 0.0 for name in spec.numbers},
+            {name: medians[subset, name].fill for name in spec.numbers},
             {name: _usable(moments[subset, name]) for name in spec.scaled},
             {name: levels[subset, name] for name in spec.categories},
         )

@@ -21,6 +21,11 @@ class Median(NamedTuple):
     n_values: int
     value: float | None
 
+    @property
+    def fill(self) -> float:
+        """What gaps are filled with: the median, or 0 for a column without values."""
+        return self.value or 0.0
+
 
 def exact_medians[K](frame: DataFrame, numbers: Mapping[K, Column]) -> dict[K, Median]:
     """The median of each expression, all in the same passes. An even count averages the middle two.

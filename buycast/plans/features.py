@@ -200,11 +200,12 @@ def fold_feature_state(spark: SparkSession, data_dir: str, n_folds: int = 4) ->
     """Fill and scaling values for each fold, learnt from the other folds only."""
     folded = with_stratified_folds(read_training(spark, data_dir), n_folds)
     medians, moments = preparation.fit_numbers(folded, other_folds(n_folds))
-    return small_table(
-        spark,
-        [(*key, *median, *moments.get(key, (None, None))) for key, median in medians.items()],
-        "fold int, column_name string, n_values bigint, median double, mean double, deviation double",
-    )
+    rows = [
+        (*key, median.n_values, median.fill, *moments.get(key, (None, None)))
+        for key, median in medians.items()
+    ]
+    statistics = "n_values bigint, median double, mean double, deviation double"
+    return small_table(spark, rows, f"fold int, column_name string, {statistics}")
 
 
 FOLD_FEATURE_STATE_SQL = f"""

@@ -12,6 +12,7 @@ from buycast.plans.loading import judged_lines_sql
 from buycast.plans.stored_models import read_stored_models, stored_scores_sql
 from buycast.schema import CATEGORIES, FEED_SCHEMA, ID, LINE_SCHEMA, SCORE_LOG_SCHEMA
 from buycast.sources.storage import output_folder
+from buycast.sources.stored_models import LINEAR_KINDS
 from buycast.sources.tables import read_training, stream_table
 from buycast.streaming import feed, ingest, scores
 
@@ -71,7 +72,7 @@ def stream_latest_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str = "logistic"
 ) -> DataFrame:
     """Every customer's current purchase probability, as changed records arrive out of order."""
-    models = read_stored_models(spark, data_dir, trees=False)
+    models = read_stored_models(spark, data_dir, LINEAR_KINDS)
     job = feed.track_latest_predictions(
         _feed(spark, data_dir), models, model, output_folder(spark, output)
     )

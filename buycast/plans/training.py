@@ -112,11 +112,13 @@ def boosted_leafwise(
     return _score_around_holdout(spark, data_dir, output, "leafwise", learner)
 
 
-def final_fit_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def final_fit_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+) -> DataFrame:
     """The training and holdout quality of the hand-picked, class-weighted boosted model."""
     output = output_folder(spark, output)
     holdout = Holdout.of(read_training(spark, data_dir))
-    models = holdout.train({"final": presets.FINAL_LEARNER}, output)
+    models = holdout.train({"final": replace(presets.FINAL_LEARNER, **settings)}, output)
     return report_quality(models, holdout, output).withColumnRenamed("final", "metric_value")
 
 

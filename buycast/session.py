@@ -22,7 +22,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs many short Python tasks, and loopback TCP stalls each for up to 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Jobs are made of many small queries; these settings shorten building and compiling them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _lock = threading.Lock()

@@ -9,7 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from buycast.operators.frames import quoted, small_table
+from buycast.functions.sql_text import quoted
+from buycast.operators.frames import small_table
 from buycast.session import shared_folder
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from buycast.functions.labels import VOTE_COLUMNS
 from buycast.learning.scoring import ModelSet
 from buycast.operators.frames import broadcast_if_small
 from buycast.operators.imputation import NULL_COUNT, with_null_count
@@ -17,10 +17,8 @@ EVENT_ID = "event_id"
 # Of a customer's events the greatest by these columns is the latest; null sorts first.
 _RECENCY = ("changed_at", EVENT_ID)
 
-
-def _append_all(rows: DataFrame, output: str, name: str, every: str | None) -> StreamJob:
-    table = AppendTable(f"{output}/{name}", rows.schema)
-    return StreamJob(start(rows, table.append, output, every), table)
+_VOTES = "event_id bigint, id bigint, n_models int, n_yes int, vote_majority int, vote_any int"
+_LATEST = "id bigint, changed_at timestamp_ntz, event_id bigint, probability double, prediction int"
 
 
 def prepare_events(
@@ -29,16 +27,20 @@ def prepare_events(
     """Append each event once to the table ``features``, prepared with a frozen state."""
     prepared = state.apply(feed.dropDuplicates([EVENT_ID]))
     features = prepared.select(EVENT_ID, ID, *state.spec.compact_names)
-    return _append_all(features, output, "features", every)
+    table = AppendTable(f"{output}/features", features.schema)
+    return StreamJob(start(features, table.append, output, every), table)
 
 
 def vote_on_events(
     feed: DataFrame, models: ModelSet, output: str, every: str | None = None
 ) -> StreamJob:
     """Append each event once to the table ``predictions``, with the votes of all the models."""
-    voted = models.vote(feed.dropDuplicates([EVENT_ID]))
-    predictions = voted.select(EVENT_ID, ID, "n_models", "n_yes", *VOTE_COLUMNS)
-    return _append_all(predictions, output, "predictions", every)
+    table = AppendTable(f"{output}/predictions", StructType.fromDDL(_VOTES))
+
+    def write_batch(events: DataFrame, batch_id: int) -> None:
+        table.append(models.vote(events).select(*table.schema.names), batch_id)
+
+    return StreamJob(start(feed.dropDuplicates([EVENT_ID]), write_batch, output, every), table)
 
 
 def track_latest_predictions(
@@ -50,23 +52,16 @@ def track_latest_predictions(
     ``events_without_id``. The table decides by recency, so the query itself needs no state, and
     a busy account shrinks to one event per task before the shuffle.
     """
+    schema = StructType.fromDDL(_LATEST)
+    predictions = UpsertTable(f"{output}/predictions", schema, [ID], _RECENCY)
+    set_aside = UpsertTable(f"{output}/events_without_id", feed.schema, [EVENT_ID])
 
-    def predict_latest(events: DataFrame) -> DataFrame:
+    def write_batch(events: DataFrame, batch_id: int) -> None:
         newest = F.max(F.struct(*_RECENCY, *ATTRIBUTES)).alias("event")
         latest = events.dropna(subset=ID).groupBy(ID).agg(newest).select(ID, "event.*")
         if name in models.models:
-            scored = models.only(name).score(latest, [ID, *_RECENCY])
-        else:
-            scored = latest.withColumns(
-                {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
-            )
-        return scored.select(ID, *_RECENCY, "probability", "prediction")
-
-    predictions = UpsertTable(f"{output}/predictions", predict_latest(feed).schema, [ID], _RECENCY)
-    set_aside = UpsertTable(f"{output}/events_without_id", feed.schema, [EVENT_ID])
-
-    def write_batch(events: DataFrame, batch_id: int) -> None:
-        predictions.upsert(predict_latest(events), batch_id)
+            latest = models.score(latest, [ID, *_RECENCY]).where(F.col("model") == name)
+        predictions.upsert(latest.to(schema), batch_id)
         set_aside.upsert(events.where(F.isnull(ID)), batch_id)
 
     return StreamJob(start(feed, write_batch, output, every), predictions)
