@@ -23,8 +23,8 @@ _LOG_LOSS_TOLERANCE = 1e-9
 _HINGE_TOLERANCE = 3e-4
 _HINGE_GAP = 4e-3
 # A sharp hinge has no curvature at rows far from its bend, and a step would overshoot across
-# them. They get a little, which shortens steps and leaves the minimum where it is.
-_DISTANT_CURVATURE = 0.08
+# them. They get this over their distance, which shortens steps and leaves the minimum in place.
+_DISTANT_CURVATURE = 0.25
 
 
 class Loss(NamedTuple):
@@ -105,7 +105,7 @@ def _loss_sums(design: np.ndarray, label: np.ndarray, request: _Request) -> np.n
     gradient = design @ (-sign * pull * row_weight)
     curvature = tail / (softness * (1 + tail) ** 2)
     if loss.is_hinge:
-        curvature += _DISTANT_CURVATURE * softness / (softness**2 + shortfall**2)
+        curvature += _DISTANT_CURVATURE / np.sqrt(softness**2 + shortfall**2)
     scaled = design * np.sqrt(row_weight * curvature)
     return np.concatenate([[value, gap], gradient, (scaled @ scaled.T).ravel()])
 

@@ -25,7 +25,7 @@ from buycast.schema import CLASSES, ID, LABEL
 _MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 1_000_000
 _CODES_BLOCK_ROWS = 2**16
-_VALUES_BLOCK_ROWS = 2**12
+_VALUES_BLOCK_ROWS = 2**10
 # Bin edges are quantiles of about this many seeded rows; all rows count in the bins.
 _EDGE_ROWS = 2**14
 

@@ -23,6 +23,7 @@ from buycast.operators.preparation import (
     FeatureState,
     fit_feature_state,
 )
+from buycast.operators.roc import MODEL_SCORE
 
 
 class _Fitted(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -59,12 +60,14 @@ class FeaturePreparer(Estimator):
 
 
 class PurchaseModel(_Fitted):
-    """Adds ``model_score``, ``margin``, ``probability`` and ``prediction`` to raw rows."""
+    """Adds ``rawPrediction``, the margin or probability to rank raw rows by, and ``prediction``."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         raw = dataset.withColumn("_raw", F.struct(*map(quoted, dataset.columns)))
-        scored = ModelSet.from_document(self._document()).score(raw, ["_raw.*"]).drop("model")
-        return scored.withColumn("prediction", F.col("prediction").cast("double"))
+        scored = ModelSet.from_document(self._document()).score(raw, ["_raw"])
+        return scored.select(
+            "_raw.*", F.col(MODEL_SCORE).alias("rawPrediction"), F.col("prediction").cast("double")
+        )
 
 
 class PurchaseClassifier(Estimator):

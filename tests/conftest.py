@@ -10,6 +10,8 @@ from buycast.session import build_session
 from buycast.sources.tables import read_training
 from tests import made_up_tables
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
