@@ -28,11 +28,18 @@ def _setting(text: str) -> tuple[str, object]:
     if not equals:
         raise argparse.ArgumentTypeError("expected NAME=VALUE")
     try:
-        return name, json.loads(value)
+        return name, _with_tuples(json.loads(value))
     except json.JSONDecodeError:
         return name, value
 
 
+def _with_tuples(value):
+    """Settings of learners must be hashable, and JSON has only lists."""
+    if isinstance(value, dict):
+        return {name: _with_tuples(part) for name, part in value.items()}
+    return tuple(map(_with_tuples, value)) if isinstance(value, list) else value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buycast", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")

@@ -22,9 +22,9 @@ from buycast.learning.layout import to_values
 from buycast.session import shared_folder, ship_package
 
 # One pass answers requests for about this many numbers; further requests wait for the next.
-MAX_SUMS_PER_PASS = 2**23
+MAX_SUMS_PER_PASS = 2**22
 # Partial sums are fetched directly up to this many numbers in all, and else added by a shuffle.
-MAX_FETCHED_SUMS = 2**23
+MAX_FETCHED_SUMS = 2**21
 # The shuffle sends sums in pieces of this length, and no task adds more than _FAN_IN of a piece.
 _PIECE_LENGTH = 2**17
 _FAN_IN = 64

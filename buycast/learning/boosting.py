@@ -155,10 +155,15 @@ class BoostingRun:
 
 
 def fit_boosters(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
-    """Train all ``fits``. A booster with fewer rounds is the beginning of a longer one."""
+    """Train all ``fits``.
+
+    A booster with fewer rounds is the beginning of a longer one, and a leaf cap that the depth
+    cannot reach changes nothing. Fits that differ only in those ways are trained once.
+    """
 
     def family(fit: Fit) -> Fit:
-        return Fit(replace(fit.learner, rounds=1), fit.subset)
+        max_leaves = min(fit.learner.max_leaves or math.inf, 2**fit.learner.max_depth)
+        return Fit(replace(fit.learner, rounds=1, max_leaves=max_leaves), fit.subset)
 
     longest = {family(fit): fit for fit in sorted(fits, key=lambda fit: fit.learner.rounds)}
     models = {}

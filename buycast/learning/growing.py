@@ -9,7 +9,7 @@ gains known so far; deeper gains found later can only push such leaves out, neve
 """
 
 import heapq
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
@@ -23,6 +23,8 @@ from buycast.learning.models import Split, Tree
 
 # A gain below this share of the parent's score is rounding noise.
 _NOISE = 1e-12
+# The order of the three sums of a node or a histogram row.
+_G, _H, _ROWS = range(3)
 
 
 class TreeRules(NamedTuple):
@@ -39,20 +41,21 @@ class TreeRules(NamedTuple):
 
     def shrunk(self, sums: np.ndarray) -> np.ndarray:
         """G moved towards 0 by ``l1``."""
-        first = sums[:, 0]
+        first = sums[:, _G]
         return first - np.clip(first, -self.l1, self.l1) if self.l1 else first
 
     def value(self, sums: np.ndarray) -> np.ndarray:
         """What leaves with these sums are worth."""
-        return -self.shrunk(sums) / np.maximum(sums[:, 1] + self.l2, _NOISE)
+        return -self.shrunk(sums) / np.maximum(sums[:, _H] + self.l2, _NOISE)
 
     def score(self, sums: np.ndarray) -> np.ndarray:
         """How much leaves with these sums lower the loss, doubled."""
-        return -self.shrunk(sums) * self.value(sums)
+        return self.shrunk(sums) ** 2 / np.maximum(sums[:, _H] + self.l2, _NOISE)
 
     def allows_leaf(self, sums: np.ndarray) -> np.ndarray:
         """Which of these sums are large enough for a leaf."""
-        return (sums[:, 2] >= max(self.min_leaf_rows, 1)) & (sums[:, 1] >= self.min_leaf_weight)
+        enough_rows = sums[:, _ROWS] >= max(self.min_leaf_rows, 1)
+        return enough_rows & (sums[:, _H] >= self.min_leaf_weight)
 
     def allows_split(self, node: "Node") -> bool:
         """Whether a node is large enough to be worth measuring."""
@@ -61,7 +64,7 @@ class TreeRules(NamedTuple):
         return enough_rows and weight >= 2 * self.min_leaf_weight
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Node:
     """A node with its sums (G, H, rows), and its best split once that is known."""
 
@@ -69,7 +72,7 @@ class Node:
     sums: list[float]
     gain: float = 0.0
     test: tuple[int, int, bool] | None = None
-    children: tuple["Node", ...] = ()
+    children: Sequence["Node"] = ()
     histogram: np.ndarray | None = None
 
 
@@ -99,27 +102,26 @@ def grow(
     if rules.allows_split(root):
         _choose_splits([root], moved, candidates, rules, bins)
 
-    for depth in range(1, rules.max_depth):
-        splits, parents, _ = _best_first(root, rules)
-        families = [
-            (parent, list(zip(parent.children, (split[0], new_leaf), strict=True)))
-            for new_leaf, (split, parent) in enumerate(zip(splits, parents, strict=True), start=1)
-            if parent.depth == depth - 1 and any(map(rules.allows_split, parent.children))
+    for depth in range(rules.max_depth - 1):
+        splits, inner_nodes, leaves = _best_first(root, rules)
+        leaf_of = {node: leaf for leaf, node in enumerate(leaves)}
+        parents = [
+            node
+            for node in inner_nodes
+            if node.depth == depth and any(map(rules.allows_split, node.children))
         ]
-        if not families:
+        if not parents:
             break
         if per_node:
-            chosen = [child for _, pair in families for child in pair if rules.allows_split(child[0])]
+            nodes = [child for p in parents for child in p.children if rules.allows_split(child)]
+            _, moved, candidates = yield from measure(splits, [leaf_of[node] for node in nodes])
         else:
-            for _, pair in families:
-                pair.sort(key=lambda child: child[0].sums[2])
-            chosen = [pair[0] for _, pair in families]
-        nodes = [node for node, _ in chosen]
-        _, moved, candidates = yield from measure(splits, [leaf for _, leaf in chosen])
-        if not per_node:
-            nodes += [pair[1][0] for _, pair in families]
-            rest = np.concatenate([parent.histogram for parent, _ in families]) - moved
-            moved, candidates = np.concatenate([moved, rest]), np.tile(candidates, (2, 1))
+            by_size = (sorted(p.children, key=lambda child: child.sums[_ROWS]) for p in parents)
+            smaller, larger = zip(*by_size, strict=True)
+            _, moved, candidates = yield from measure(splits, [leaf_of[node] for node in smaller])
+            rest = np.concatenate([parent.histogram for parent in parents]) - moved
+            nodes, moved = [*smaller, *larger], np.concatenate([moved, rest])
+            candidates = np.concatenate([candidates, candidates])
             for node, histogram in zip(nodes, moved.reshape(len(nodes), -1, 3), strict=True):
                 node.histogram = histogram
         _choose_splits(nodes, moved, candidates, rules, bins)
@@ -136,23 +138,25 @@ def _choose_splits(
     nodes: list[Node], moved: np.ndarray, candidates: np.ndarray, rules: TreeRules, bins: Bins
 ) -> None:
     """Give each node its best allowed split, if that gains enough; the first wins a tie."""
-    owner = np.repeat(np.arange(len(nodes)), candidates.sum(axis=1))
+    n_candidates = candidates.sum(axis=1)
     totals = np.array([node.sums for node in nodes])
-    stayed = totals.take(owner, axis=0) - moved
-    before = rules.score(totals).take(owner)
+    stayed = totals.repeat(n_candidates, axis=0) - moved
+    before = rules.score(totals).repeat(n_candidates)
     gain = rules.score(moved) + rules.score(stayed) - before
     allowed = rules.allows_leaf(moved) & rules.allows_leaf(stayed)
     allowed &= gain > rules.min_gain + _NOISE * before
 
-    gains, positions = np.zeros(candidates.shape), np.zeros(candidates.shape, int)
-    gains[candidates], positions[candidates] = np.where(allowed, gain, 0), np.arange(len(gain))
-    for number, best in enumerate(gains.argmax(axis=1).tolist()):
-        if gains[number, best] > 0:
-            node, position = nodes[number], positions[number, best]
-            node.gain, node.test = float(gain[position]), bins.test(best)
-            node.children = tuple(
-                Node(node.depth + 1, side[position].tolist()) for side in (stayed, moved)
-            )
+    cells = np.flatnonzero(candidates)
+    gain_by_bin = np.zeros(candidates.shape)
+    gain_by_bin.put(cells, gain * allowed)
+    splitting = np.flatnonzero(gain_by_bin.max(axis=1))
+    best_bins = gain_by_bin.argmax(axis=1)[splitting]
+    best = cells.searchsorted(splitting * bins.n_bins + best_bins)
+    found = splitting, best_bins, gain[best], stayed[best], moved[best]
+    for number, best_bin, best_gain, *sides in zip(*(part.tolist() for part in found), strict=True):
+        node = nodes[number]
+        node.gain, node.test = best_gain, bins.test(best_bin)
+        node.children = [Node(node.depth + 1, sums) for sums in sides]
 
 
 def _best_first(root: Node, rules: TreeRules) -> tuple[tuple[Split, ...], list[Node], list[Node]]:

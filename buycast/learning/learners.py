@@ -2,7 +2,7 @@
 
 from collections.abc import Hashable
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from buycast.operators.weights import ClassWeight
 
@@ -44,6 +44,7 @@ class SupportVector:
     class_weight: ClassWeight = "none"
     landmarks: int = 128
     seed: int = 0
+    penalty: ClassVar[str] = "l2"
 
     def __post_init__(self) -> None:
         _require(self.c > 0 and self.landmarks > 0, "c and landmarks must be positive")

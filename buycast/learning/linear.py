@@ -1,8 +1,10 @@
 """Training logistic and support vector models."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Hashable, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,9 +14,10 @@ from buycast.learning.kernels import KernelFeatures, Landmarks
 from buycast.learning.layout import value_columns
 from buycast.learning.learners import Fit, SupportVector
 from buycast.learning.models import KernelModel, LinearModel, Model
-from buycast.learning.newton import Loss, Objective, Solution, measure_losses, minimise
+from buycast.learning.newton import Loss, Objective, Point, Solution, measure_losses, minimise
 from buycast.learning.training_set import TrainingSet
 from buycast.operators.scaling import fit_moments
+from buycast.operators.weights import ClassWeight, weights_for
 from buycast.session import concurrently
 
 logger = logging.getLogger(__name__)
@@ -26,56 +29,60 @@ def fit_linear(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     Logistic fits that differ only in strength and penalty have nearly the same optimum. One of
     them is solved first, and the others start from its last point and need few more passes.
     """
-    objectives = _objectives(training, fits)
+    alike = defaultdict(list)
+    for fit in dict.fromkeys(fits):
+        alike[_loss_key(fit)].append(fit)
+    losses = _losses(training, list(alike))
     answer = partial(training.values().total, measure_losses)
-    families = {}
-    for number, objective in enumerate(objectives):
-        family = (id(objective.loss), objective.c if objective.loss.is_hinge else None)
-        families.setdefault(family, []).append(number)
-
-    # In this order fits with the same loss are neighbours, and share their features in tasks.
-    leaders = [members[0] for _, members in sorted(families.items())]
-    solved = train_together([minimise(objectives[number]) for number in leaders], answer)
-    solutions = dict(zip(leaders, solved, strict=True))
-    followers = {
-        number: minimise(objectives[number], solutions[leader].point)
-        for leader, *others in families.values()
-        for number in others
-    }
-    solutions.update(zip(followers, train_together(list(followers.values()), answer), strict=True))
-
-    for number, solution in solutions.items():
+
+    def solve(starts: dict[Fit, Point | None]) -> dict[Fit, Solution]:
+        trainings = [
+            minimise(Objective(losses[_loss_key(fit)], fit.learner.c, fit.learner.penalty), start)
+            for fit, start in starts.items()
+        ]
+        return dict(zip(starts, train_together(trainings, answer), strict=True))
+
+    leaders = [own if losses[key].is_hinge else own[:1] for key, own in alike.items()]
+    solved = solve({fit: None for own in leaders for fit in own})
+    solved |= solve(
+        {fit: solved[own[0]].point for own in alike.values() for fit in own if fit not in solved}
+    )
+    for fit, solution in solved.items():
         if not solution.converged:
-            logger.warning("%s did not converge", fits[number])
-    return [_model(objective.loss, solutions[number]) for number, objective in enumerate(objectives)]
+            logger.warning("%s did not converge", fit)
+    return [_model(losses[_loss_key(fit)], solved[fit]) for fit in fits]
+
+
+class _LossKey(NamedTuple):
+    """What determines a fit's loss. Log loss has no kernel, and a linear kernel no landmarks."""
 
+    subset: Hashable
+    class_weight: ClassWeight
+    kernel: str | None = None
+    landmark_draw: tuple | None = None
 
-def _landmark_draw(fit: Fit) -> tuple | None:
-    """What determines a fit's landmarks, or None if it needs none."""
+
+def _loss_key(fit: Fit) -> _LossKey:
     learner, subset = fit
-    if isinstance(learner, SupportVector) and learner.kernel != "linear":
-        return subset, learner.landmarks, learner.seed
-    return None
+    if not isinstance(learner, SupportVector):
+        return _LossKey(subset, learner.class_weight)
+    draw = None if learner.kernel == "linear" else (subset, learner.landmarks, learner.seed)
+    return _LossKey(subset, learner.class_weight, learner.kernel, draw)
 
 
-def _objectives(training: TrainingSet, fits: Sequence[Fit]) -> list[Objective]:
-    """The objective of each fit. Equal losses are one object, so that work on them is shared."""
-    draws = list({_landmark_draw(fit) for fit in fits} - {None})
+def _losses(training: TrainingSet, keys: list[_LossKey]) -> dict[_LossKey, Loss]:
+    draws = list({key.landmark_draw for key in keys} - {None})
     drawn = concurrently(training.spark, [partial(_draw_landmarks, training, *d) for d in draws])
-    losses, objectives = {}, []
-    for fit in fits:
-        is_hinge = isinstance(fit.learner, SupportVector)
-        draw, class_weights = _landmark_draw(fit), training.class_weights(fit)
-        key = (fit.subset, class_weights, is_hinge and fit.learner.kernel, draw)
-        if key not in losses:
-            basis = training.layout
-            if draw:
-                landmarks = Landmarks(fit.learner.kernel, *drawn[draws.index(draw)])
-                basis = KernelFeatures.on(landmarks, training.layout)
-            losses[key] = Loss(basis, training.bits[fit.subset], class_weights, is_hinge)
-        penalty = "l2" if is_hinge else fit.learner.penalty
-        objectives.append(Objective(losses[key], fit.learner.c, penalty))
-    return objectives
+
+    def loss(key: _LossKey) -> Loss:
+        basis = training.layout
+        if key.landmark_draw:
+            landmarks = Landmarks(key.kernel, *drawn[draws.index(key.landmark_draw)])
+            basis = KernelFeatures.on(landmarks, training.layout)
+        class_weights = weights_for(key.class_weight, training.class_sizes[key.subset])
+        return Loss(basis, training.bits[key.subset], class_weights, key.kernel is not None)
+
+    return {key: loss(key) for key in keys}
 
 
 def _draw_landmarks(

@@ -25,6 +25,7 @@ from buycast.session import ship_package
 from buycast.sources.storage import read_document, write_document
 
 SCORES = "scores"
+_OUTPUT_COLUMNS = f"{MODEL_SCORE} double, margin double, probability double, prediction int"
 # Linear models with more weights than this in all would make the generated code too long.
 _MAX_INLINED_WEIGHTS = 1000
 
@@ -36,7 +37,7 @@ def with_scores_by_group(
     score: Callable[[int, np.ndarray], Sequence[np.ndarray]],
     n_scores: int,
 ) -> DataFrame:
-    """Add the list ``scores``: the ``n_scores`` results of ``score(group, values)`` for each row."""
+    """Add the list ``scores``: each row's ``n_scores`` results of ``score(group, values)``."""
     ship_package(prepared.sparkSession)
 
     @F.arrow_udf("array<double>")
@@ -116,8 +117,7 @@ class ModelSet:
             F.struct(F.lit(name), *outputs(model, F.col(SCORES)[position]).values())
             for position, (name, model) in enumerate(self.models.items())
         ]
-        fields = f"model:string,{MODEL_SCORE}:double,margin:double,probability:double,prediction:int"
-        per_model = F.array(*rows).cast(f"array<struct<{fields}>>")
+        per_model = F.array(*rows).cast(f"array<struct<model string, {_OUTPUT_COLUMNS}>>")
         return self._scored(customers).select(*keep, F.inline(per_model))
 
     def vote(self, customers: DataFrame) -> DataFrame:

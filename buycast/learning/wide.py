@@ -38,7 +38,8 @@ def with_feature_vector(prepared: DataFrame, state: FeatureState) -> DataFrame:
         prepared = encoder.fit(prepared).transform(prepared)
         inputs.append(vector)
         helpers += [category, vector]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(prepared).drop(*helpers)
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return assembler.transform(prepared).drop(*helpers)
 
 
 def fit_wide(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:

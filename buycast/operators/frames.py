@@ -38,14 +38,13 @@ def rename_by_position(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.toDF(*names)
 
 
-def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new columns so that each is computed once per row.
+def with_column_once(frame: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a new column so that it is computed once per row.
 
     Spark copies the expression behind an ordinary column into every filter that reads it. It
     moves no filter through a generator, so a one-row generator keeps costly parsing single.
     """
-    row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(row)))
+    return frame.withColumn(name, F.explode(F.array(column)))
 
 
 def measured_bytes(frame: DataFrame) -> int:

@@ -1,6 +1,7 @@
 """Queries that prepare features: each step on its own, and the whole preparation."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from buycast.schema import (
     SALARY_FLOOR,
     SCALED,
 )
+from buycast.session import concurrently
 from buycast.sources import csv_export
 from buycast.sources.saved_features import save_feature_state
 from buycast.sources.storage import output_folder, write_table
@@ -30,6 +32,16 @@ from buycast.sources.tables import both, read_customers, read_training
 _PREPARED = (*CUSTOMER_FEATURES.compact_names, LABEL)
 
 
+def _write_by_source(customers: DataFrame, output: str, name: str) -> None:
+    """Write the tables ``training_NAME`` and ``scoring_NAME``."""
+
+    def write(source: str) -> None:
+        own = customers.where(F.col("source") == source).drop("source")
+        write_table(own, output, f"{source}_{name}")
+
+    concurrently(customers.sparkSession, [partial(write, "training"), partial(write, "scoring")])
+
+
 def row_null_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many attributes each customer lacks; the id and the label do not count."""
     counted = imputation.with_null_count(both(*read_customers(spark, data_dir)), ATTRIBUTES)
@@ -78,12 +90,12 @@ WITH {sql.CUSTOMERS} SELECT source, id, {sql.each(_FILL_WITH_MODE, DISCRETE)} FR
 
 
 def one_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Where each customer's indicators are 1; the table ``indicators`` gets a column per level."""
+    """Where each customer's indicators are 1; both tables are written with a column per level."""
     training, scoring = read_customers(spark, data_dir)
     levels = encoding.fit_levels(training, {name: F.col(name) for name in CATEGORIES})
     encoded = encoding.encode_levels(both(training, scoring), levels)
     indicators = encoding.indicator_table(encoded, levels, ["source", ID])
-    write_table(indicators, output_folder(spark, output), "indicators", "source")
+    _write_by_source(indicators, output_folder(spark, output), "indicators")
     described = [
         column
         for name, known in levels.items()
@@ -133,12 +145,12 @@ WITH {sql.CUSTOMERS} SELECT source, id, {sql.each(_TRAINING_Z_SCORE, SCALED)} FR
 
 
 def prepare_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Both tables prepared with training statistics; ``features`` gets them with all indicators."""
+    """Both tables prepared with training statistics, and written with the same indicators."""
     training, scoring = read_customers(spark, data_dir)
     state = fit_feature_state(training)
     prepared = state.apply(both(training, scoring))
     wide = preparation.wide_features(prepared, state, ["source", ID, LABEL])
-    write_table(wide, output_folder(spark, output), "features", "source")
+    _write_by_source(wide, output_folder(spark, output), "features")
     return prepared.select("source", ID, *_PREPARED)
 
 

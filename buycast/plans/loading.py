@@ -8,7 +8,7 @@ from buycast.operators.frames import stack
 from buycast.operators.score_logs import attach_predictions
 from buycast.plans import sql_parts as sql
 from buycast.schema import ATTRIBUTES, CUSTOMER_SCHEMA, ID, LABEL, NUMBERS
-from buycast.sources.csv_lines import load_aligned_lines, load_lines
+from buycast.sources.csv_lines import judge_lines, load_aligned_lines, load_lines, write_quarantine
 from buycast.sources.csv_schema import infer_columns
 from buycast.sources.storage import output_folder
 from buycast.sources.tables import both, read_csv_lines, read_customers, read_table, read_training
@@ -48,7 +48,7 @@ def judged_lines_sql(table: str) -> str:
 def csv_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The training CSV files as a typed table, which is written beside its quarantine."""
     lines = read_csv_lines(spark, data_dir, "training_csv")
-    return load_lines(lines, output_folder(spark, output)).rows.drop("line_no")
+    return load_lines(lines, output_folder(spark, output)).drop("line_no")
 
 
 CSV_SCAN_SQL = f"""
@@ -58,7 +58,7 @@ SELECT file_name, {_TYPED_COLUMNS} FROM ({judged_lines_sql("training_csv")}) WHE
 def csv_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The quarantine: training lines that cannot be loaded, each with its place and a reason."""
     lines = read_csv_lines(spark, data_dir, "training_csv")
-    return load_lines(lines, output_folder(spark, output)).quarantine
+    return write_quarantine(judge_lines(lines), output_folder(spark, output))
 
 
 CSV_REJECTS_SQL = f"""
@@ -69,7 +69,7 @@ FROM ({judged_lines_sql("training_csv")}) WHERE reason IS NOT NULL"""
 def align_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scoring CSV files under the training names by position; other widths are refused."""
     lines = read_csv_lines(spark, data_dir, "scoring_csv")
-    return load_aligned_lines(lines, output_folder(spark, output)).rows.drop("line_no")
+    return load_aligned_lines(lines, output_folder(spark, output)).drop("line_no")
 
 
 ALIGN_COLUMNS_SQL = f"""

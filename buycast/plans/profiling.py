@@ -28,7 +28,7 @@ COLUMN_MEDIANS_SQL = f"WITH {sql.CUSTOMERS} " + sql.per_column(
 def column_medians_approx(
     spark: SparkSession, data_dir: str, rank_error: float = 0.001
 ) -> DataFrame:
-    """Medians from a single pass, each a value of its column within ``rank_error`` of the middle."""
+    """Medians from one pass, each a value of its column within ``rank_error`` of the middle."""
     return profiling.approximate_medians(read_training(spark, data_dir), NUMBERS, rank_error)
 
 
@@ -46,7 +46,8 @@ modes AS (
     SELECT column_name, number_value, text_value, count(*) AS n_rows FROM cells GROUP BY 1, 2, 3
     QUALIFY n_rows = max(n_rows) OVER (PARTITION BY column_name))
 SELECT column_name,
-    (row_number() OVER (PARTITION BY column_name ORDER BY number_value, text_value))::INT AS mode_no,
+    (row_number() OVER (PARTITION BY column_name ORDER BY number_value, text_value))::INT
+        AS mode_no,
     number_value, text_value, n_rows
 FROM modes"""
 
@@ -84,7 +85,7 @@ FROM counts"""
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each attribute is missing among buyers, non-buyers, unlabelled and new customers."""
+    """How often each attribute is missing for buyers, non-buyers, unlabelled and new customers."""
     cohort = (
         F.when(F.col("source") == "scoring", "scoring")
         .when(is_labelled(), F.concat(F.lit("class_"), F.col(LABEL).cast("string")))

@@ -73,7 +73,7 @@ def split_then_balance(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each labelled customer's fold out of 3, 4 and 5, keeping the class ratio without shuffling."""
+    """Each labelled customer's fold out of 3, 4 and 5 unshuffled folds that keep the class mix."""
     training = read_training(spark, data_dir)
     columns = folds.stratified_fold_columns(training, [3, 4, 5])
     return training.where(is_labelled()).select(

@@ -58,7 +58,8 @@ def logistic_l1_weights(
     """The weights of a sparse, L1-penalised logistic model; ``fit_report`` says if it converged."""
     trained = train(read_training(spark, data_dir), {"sparse": Logistic(c=c, penalty="l1")})
     model = trained.models["sparse"]
-    write_document(spark, {"converged": model.converged}, output_folder(spark, output), "fit_report")
+    report = {"converged": model.converged}
+    write_document(spark, report, output_folder(spark, output), "fit_report")
     names = [*trained.state.feature_names, "(intercept)"]
     weights = [*model.weights.tolist(), model.intercept]
     rows = [(name, weight, weight != 0) for name, weight in zip(names, weights, strict=True)]

@@ -19,7 +19,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables are partitioned by a handful of values, which needs no sort before writing.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Trees score a batch split by split, which is cheaper per row on larger batches.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "32768",
     # Training runs many short Python tasks, and loopback TCP stalls each for up to 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
     # Jobs are made of many small queries; these settings shorten building and compiling them.

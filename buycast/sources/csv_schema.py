@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
-from buycast.functions.csv_fields import field_text, split_record, typed_value
-from buycast.operators.frames import with_columns_once
+from buycast.functions.csv_fields import field_text, split_record, strict_number
+from buycast.operators.frames import with_column_once
 
 # From the narrowest type to the widest; a column takes the widest that any value needs.
 _TYPES = ("bigint", "double", "string")
@@ -18,8 +18,8 @@ def infer_columns(lines: DataFrame, file_keys: tuple[str, ...] = ("file_name",))
     without values is 'double'. Lines are reduced to counts per file, line width and position
     before they meet their header, so one huge file causes no skew.
     """
-    records = with_columns_once(
-        lines.where(F.col("line") != ""), {"fields": split_record(F.col("line"))}
+    records = with_column_once(
+        lines.where(F.col("line") != ""), "fields", split_record(F.col("line"))
     )
     headers = records.where(F.col("line_no") == 1).select(
         *file_keys,
@@ -30,8 +30,8 @@ def infer_columns(lines: DataFrame, file_keys: tuple[str, ...] = ("file_name",))
     text = field_text(F.col("field"))
     needed_type = (
         F.when(text.isNull(), None)
-        .when(typed_value(text, LongType()).isNotNull(), _TYPES.index("bigint"))
-        .when(typed_value(text, DoubleType()).isNotNull(), _TYPES.index("double"))
+        .when(strict_number(text, LongType()).isNotNull(), _TYPES.index("bigint"))
+        .when(strict_number(text, DoubleType()).isNotNull(), _TYPES.index("double"))
         .otherwise(_TYPES.index("string"))
     )
     evidence = (

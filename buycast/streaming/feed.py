@@ -10,6 +10,7 @@ from buycast.operators.imputation import NULL_COUNT, with_null_count
 from buycast.operators.preparation import FeatureState
 from buycast.schema import ATTRIBUTES, CATEGORIES, ID, SALARY_FLOOR
 from buycast.sources.storage import write_table
+from buycast.streaming.deduplication import first_arrivals
 from buycast.streaming.running import StreamJob, start
 from buycast.streaming.tables import AppendTable, UpsertTable
 
@@ -25,7 +26,7 @@ def prepare_events(
     feed: DataFrame, state: FeatureState, output: str, every: str | None = None
 ) -> StreamJob:
     """Append each event once to the table ``features``, prepared with a frozen state."""
-    prepared = state.apply(feed.dropDuplicates([EVENT_ID]))
+    prepared = state.apply(first_arrivals(feed, [EVENT_ID]))
     features = prepared.select(EVENT_ID, ID, *state.spec.compact_names)
     table = AppendTable(f"{output}/features", features.schema)
     return StreamJob(start(features, table.append, output, every), table)
@@ -40,7 +41,7 @@ def vote_on_events(
     def write_batch(events: DataFrame, batch_id: int) -> None:
         table.append(models.vote(events).select(*table.schema.names), batch_id)
 
-    return StreamJob(start(feed.dropDuplicates([EVENT_ID]), write_batch, output, every), table)
+    return StreamJob(start(first_arrivals(feed, [EVENT_ID]), write_batch, output, every), table)
 
 
 def track_latest_predictions(
@@ -74,7 +75,7 @@ def check_inputs(
     levels = training.unpivot([], list(CATEGORIES), "column_name", "level").dropna().distinct()
     levels = write_table(levels, output, "training_levels")
 
-    events = feed.dropna(subset="changed_at").dropDuplicates([EVENT_ID])
+    events = first_arrivals(feed.dropna(subset="changed_at"), [EVENT_ID])
     unseen = []
     for name in CATEGORIES:
         known = levels.where(F.col("column_name") == name).select(F.col("level").alias(f"_{name}"))

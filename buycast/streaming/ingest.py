@@ -22,7 +22,7 @@ def _tally_lines(judged: DataFrame) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, output: str, every: str | None = None) -> StreamJob:
-    """Append accepted lines to ``rows``, rejected ones to ``quarantine``, and counts to ``tallies``.
+    """Append accepted lines to the table ``rows``, and rejected ones to ``quarantine``.
 
     The job's table is ``tallies``, with one row per file and batch; see ``total_per_file``.
     """

@@ -8,16 +8,19 @@ from buycast.operators.metrics import confusion
 from buycast.operators.score_logs import succeeded, with_labels
 from buycast.operators.voting import tally_ballots
 from buycast.schema import ID
+from buycast.streaming.deduplication import first_arrivals
 from buycast.streaming.running import StreamJob, start
 from buycast.streaming.tables import UpsertTable
 
 
 def _predictions_once(log: DataFrame, split: str) -> DataFrame:
-    return (
-        log.where(F.col("split") == split)
-        .select(ID, "model", "scored_at", predicted_class("probability").alias("prediction"))
-        .dropDuplicates([ID, "model"])
+    predictions = log.where(F.col("split") == split).select(
+        ID,
+        "model",
+        F.col("scored_at").cast("date").alias("score_date"),
+        predicted_class("probability").alias("prediction"),
     )
+    return first_arrivals(predictions, [ID, "model"])
 
 
 def track_votes(log: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -32,10 +35,7 @@ def track_daily_metrics(
 ) -> StreamJob:
     """Keep in ``daily_metrics`` each model's holdout quality by the day it scored."""
     predictions = _predictions_once(succeeded(log).dropna(subset="scored_at"), "test")
-    dated = with_labels(predictions, customers).withColumn(
-        "score_date", F.col("scored_at").cast("date")
-    )
     keys = ["model", "score_date"]
-    metrics = confusion(dated, keys)
+    metrics = confusion(with_labels(predictions, customers), keys)
     table = UpsertTable(f"{output}/daily_metrics", metrics.schema, keys)
     return StreamJob(start(metrics, table.upsert, output, every), table)

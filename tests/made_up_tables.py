@@ -162,61 +162,75 @@ def _with_copies(rows: list[tuple], rng: random.Random) -> list[tuple]:
     return rows
 
 
-def awkward_rows() -> dict[str, list[tuple]]:
-    rng = random.Random(0)
-    training = customers(600, -2000, seed=1)
-    training += [(2**63 - 1 - number, *row[1:]) for number, row in enumerate(training[:20])]
-    scoring = [(*row[:-1], rng.choice([None, 0])) for row in customers(80, 2000, 2, AREAS[2:] + ["new"])]
-    scoring.append((*training[0][:-1], None))
-    known_ids = [row[0] for row in training[:150]] + [123456789]
+def _moment(rng: random.Random) -> datetime | None:
+    hours = 8 * rng.randrange(13)
+    return datetime(2030, 1, 1) + timedelta(hours=hours) if hours else None
 
-    def moment() -> datetime | None:
-        return rng.choice([None, *(datetime(2030, 1, 1) + timedelta(hours=h) for h in range(0, 96, 8))])
 
-    def probability() -> float | None:
-        return rng.choice([None, NAN, 0.5, 0.0, 1.0] + [round(rng.random(), 2)] * 25)
+def _probability(rng: random.Random) -> float | None:
+    return rng.choice([None, NAN, 0.5, 0.0, 1.0] + [round(rng.random(), 2)] * 25)
 
-    feed = [
-        (event, rng.choice([None, 1, 1, 1, *range(2, 9)]), moment(), datetime(2030, 2, 1), *row[1:-1])
-        for event, row in enumerate(customers(120, 0, 5, AREAS + ["new"]))
-    ]
-    splits = {key: rng.choice(["train", "test", "test", "scoring", "Test"]) for key in known_ids}
-    scores = [(key, model, splits[key], probability(), moment()) for key in splits for model in MODELS]
-    non_buyer = next(row[0] for row in training if row[-1] == 0)
-    scores += [(non_buyer, "one class", "test", 0.1, None), (4, "svm", "scoring", None, None)]
 
-    candidates = [(1, "a", 2, "{}"), (2, "a", 2, "[]"), (3, "a", 4, "{}"), (4, "A", 0, "{}")]
-    fold_scores = [(1, key, rng.randint(-1, 2), probability()) for key in known_ids]
-    fold_scores += [(other, *row[1:]) for row in fold_scores for other in (2, 3, 4, 99)]
+def _feed(rng: random.Random) -> list[tuple]:
+    accounts = [None, 1, 1, 1, *range(2, 9)]
+    return [
+        (event, rng.choice(accounts), _moment(rng), datetime(2030, 2, 1), *row[1:-1])
+        for event, row in enumerate(customers(120, 0, 5, [*AREAS, "new"]))
+    ]
 
-    def margins(label: int | None, peak: int) -> list | None:
-        values = [
-            rng.choice([None, NAN] + [round(rng.gauss((label == 1) * (4 if r == peak else 0), 1), 1)] * 30)
-            for r in range(1, 71)
-        ]
-        return rng.choice([None, [], values[:9]] + [values] * 12)
 
-    round_margins = [
-        (row[0], run, number % 3, margins(row[-1], peak))
-        for run, peak in {"early": 5, "Early": 30, "late": 70}.items()
-        for number, row in enumerate(training[:60])
+def _model_scores(ids: list[int], rng: random.Random) -> list[tuple]:
+    splits = {key: rng.choice(["train", "test", "test", "scoring", "Test"]) for key in ids}
+    return [
+        (key, model, split, _probability(rng), _moment(rng))
+        for key, split in splits.items()
+        for model in MODELS
     ]
-    round_margins.append((non_buyer, "one class", 0, [0.1]))
 
+
+def _fold_scores(ids: list[int], rng: random.Random) -> list[tuple]:
+    """Candidates that score alike, in folds that were planned and folds that were not."""
+    scores = [(key, rng.randint(-1, 2), _probability(rng)) for key in ids]
+    return [(candidate, *score) for candidate in (1, 2, 3, 4, 99) for score in scores]
+
+
+def _round_margins(training: list[tuple], rng: random.Random) -> list[tuple]:
+    """Runs of noise, each with one round that separates the classes."""
+    rows = []
+    for run, peak in {"early": 5, "Early": 30, "late": 70}.items():
+        for number, (key, *_, label) in enumerate(training):
+            means = [4 * (label == 1 and round_no == peak) for round_no in range(1, 71)]
+            full = [rng.choice([None, NAN] + [round(rng.gauss(m, 1), 1)] * 30) for m in means]
+            rows.append((key, run, number % 3, rng.choice([None, [], full[:9]] + [full] * 12)))
+    return rows
+
+
+def awkward_rows() -> dict[str, list[tuple]]:
+    rng = random.Random(0)
+    training = customers(600, -2000, seed=1)
+    training += [(2**63 - 1 - number, *row[1:]) for number, row in enumerate(training[:20])]
+    scoring = [*customers(80, 2000, 2, [*AREAS[2:], "new"]), training[0]]
+    logged_ids = [row[0] for row in training[:150]] + [123456789]
+    non_buyer = next(row[0] for row in training if row[-1] == 0)
+    odd_scores = [(non_buyer, "one class", "test", 0.1, None), (4, "svm", "scoring", None, None)]
+    odd_run = (non_buyer, "one class", 0, [0.1])
     return {
         "training_rows": training,
-        "scoring_rows": scoring,
+        "scoring_rows": [(*row[:-1], rng.choice([None, 0])) for row in scoring],
         "training_csv": numbered(training_files()),
         "scoring_csv": [*numbered(scoring_files()), ("no header.csv", 2, "1,2")],
-        "scoring_feed": _with_copies(feed, rng),
-        "model_scores": _with_copies(scores, rng),
-        "search_candidates": [*candidates, (5, "never ran", 3, "{}")],
-        "fold_scores": _with_copies(fold_scores, rng),
-        "round_margins": _with_copies(round_margins, rng),
+        "scoring_feed": _with_copies(_feed(rng), rng),
+        "model_scores": _with_copies([*_model_scores(logged_ids, rng), *odd_scores], rng),
+        "search_candidates": [
+            (1, "a", 2, "{}"), (2, "a", 2, "[]"), (3, "a", 4, "{}"), (4, "A", 0, "{}"),
+            (5, "never ran", 3, "{}"),
+        ],
+        "fold_scores": _with_copies(_fold_scores(logged_ids, rng), rng),
+        "round_margins": _with_copies([*_round_margins(training[:60], rng), odd_run], rng),
         "stored_models": [
-            ("logistic", "logistic", -3.03), ("Logistic", "logistic", 0.25), ("s.v`m", "svm", -1.01),
+            ("logistic", "logistic", -3.03), ("Logistic", "logistic", 0.25),
             ("forest", "forest", 9.0), ("bare", "forest", 9.0), ("boosted", "boosted", -0.3),
-            ("other", "Forest", 0.0),
+            ("s.v`m", "svm", -1.01), ("other", "Forest", 0.0),
         ],
         "model_weights": [
             ("logistic", "age", 0.06), ("logistic", "area_north", 1.0), ("logistic", "area_", -1.0),

@@ -104,7 +104,8 @@ def ridge_logistic(matrix, labels, c: float = 1.0, class_weights=(1.0, 1.0)) ->
     for _ in range(25):
         p = probabilities(matrix, weights)
         hessian = design.T * (row_weights * p * (1 - p)) @ design + ridge
-        weights -= np.linalg.solve(hessian, design.T @ (row_weights * (p - labels)) + ridge @ weights)
+        gradient = design.T @ (row_weights * (p - labels)) + ridge @ weights
+        weights -= np.linalg.solve(hessian, gradient)
     return weights
 
 

@@ -24,7 +24,8 @@ def judged(spark, lines):
 
 
 def test_every_odd_line_gets_its_verdict(spark):
-    verdicts = judged(spark, made_up_tables.ODD_LINES).select("line", F.coalesce("reason", "status"))
+    lines = judged(spark, made_up_tables.ODD_LINES)
+    verdicts = lines.select("line", F.coalesce("reason", "status"))
     assert dict(verdicts.collect()) == made_up_tables.ODD_LINES
 
 

@@ -30,14 +30,14 @@ def test_both_feature_tables_get_one_column_per_level(spark, awkward_dir, output
     customers = support.load_customers(awkward_dir)
     for source, table in [("training", "training_rows"), ("scoring", "scoring_rows")]:
         expected = support.features(support.load_customers(awkward_dir, table), customers)
-        written = spark.read.parquet(f"{output}/features/source={source}")
+        written = spark.read.parquet(f"{output}/{source}_features")
         assert exact_names(written) == ["id", "purchase", *expected.columns]
         np.testing.assert_allclose(support.by_id(written).iloc[:, 1:], expected, atol=1e-9)
 
 
 def test_levels_that_differ_in_case_stay_apart(spark, awkward_dir, output):
     queries.one_hot(spark, awkward_dir, output)
-    written = pd.read_parquet(f"{output}/indicators/source=training")
+    written = pd.read_parquet(f"{output}/training_indicators")
     genders = support.load_customers(awkward_dir).gender.value_counts()
     assert written["gender_F"].sum() == genders["F"]
     assert written["gender_f~2"].sum() == genders["f"]
@@ -53,7 +53,9 @@ def test_the_matrix_keeps_its_feature_names(spark, awkward_dir):
     assert metadata["feature_names"] == list(support.features(customers, customers).columns)
 
 
-def test_an_export_takes_any_separator_and_replaces_the_last(spark, sample_dir, awkward_dir, output):
+def test_an_export_takes_any_separator_and_replaces_the_last(
+    spark, sample_dir, awkward_dir, output
+):
     queries.feature_export(spark, sample_dir, output)
     summary = queries.feature_export(spark, awkward_dir, output, separator=";")
     support.assert_matches_sql(summary, queries.FEATURE_EXPORT_SQL, awkward_dir)

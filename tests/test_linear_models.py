@@ -44,7 +44,9 @@ def test_logistic_models_reach_the_optimum(
     assert (scored.prediction == (scored.probability > 0.5)).all()
 
 
-def test_sparse_weights_meet_the_conditions_of_optimality(spark, awkward_dir, matrix, labels, output):
+def test_sparse_weights_meet_the_conditions_of_optimality(
+    spark, awkward_dir, matrix, labels, output
+):
     table = queries.logistic_l1_weights(spark, awkward_dir, output).toPandas().set_index("feature")
     weights = table.weight[[*matrix.columns, "(intercept)"]].to_numpy()
     residuals = support.probabilities(matrix, weights) - labels.to_numpy()
@@ -59,15 +61,20 @@ def test_sparse_weights_meet_the_conditions_of_optimality(spark, awkward_dir, ma
 
 def hinge_objective(model, matrix, labels, c):
     margins = matrix.to_numpy() @ model.weights + model.intercept
-    return c * np.maximum(0, 1 - (2 * labels - 1) * margins).sum() + model.weights @ model.weights / 2
+    loss = np.maximum(0, 1 - (2 * labels - 1) * margins).sum()
+    return c * loss + model.weights @ model.weights / 2
 
 
 def test_the_linear_svm_is_as_good_as_mllib_finds(
     spark, awkward_dir, training, state, matrix, labels, output, monkeypatch
 ):
-    scored = support.by_id(queries.linear_svm(spark, awkward_dir, output).where("source = 'training'"))
+    scored = support.by_id(
+        queries.linear_svm(spark, awkward_dir, output).where("source = 'training'")
+    )
     model = ModelSet.load(spark, output).models["svm"]
-    np.testing.assert_allclose(scored.margin[matrix.index], matrix @ model.weights + model.intercept)
+    np.testing.assert_allclose(
+        scored.margin[matrix.index], matrix @ model.weights + model.intercept
+    )
     assert (scored.prediction == (scored.margin > 0)).all()
 
     monkeypatch.setattr(fitting, "MAX_NEWTON_FEATURES", 0)
@@ -77,7 +84,9 @@ def test_the_linear_svm_is_as_good_as_mllib_finds(
     )
 
 
-def test_very_wide_logistic_models_agree_with_narrow_ones(training, state, matrix, labels, monkeypatch):
+def test_very_wide_logistic_models_agree_with_narrow_ones(
+    training, state, matrix, labels, monkeypatch
+):
     monkeypatch.setattr(fitting, "MAX_NEWTON_FEATURES", 0)
     model = train(training, {"m": Logistic(c=0.5, class_weight=(0.3, 0.7))}, state).models["m"]
     expected = support.ridge_logistic(matrix, labels, 0.5, (0.3, 0.7))
@@ -95,7 +104,8 @@ def test_with_every_row_a_landmark_kernel_models_are_the_exact_ones(
     saved = ModelSet.load(spark, output)
     rows = everyone.loc[scored.index[(scored.split == "train") & (scored.kernel == "rbf")]]
     features, numbers = support.features(rows, rows), list(NUMBERS)
-    features[numbers] = (features[numbers] - features[numbers].mean()) / features[numbers].std(ddof=0)
+    features[numbers] -= features[numbers].mean()
+    features[numbers] /= features[numbers].std(ddof=0)
     products = features.to_numpy() @ features.to_numpy().T / features.shape[1]
     lengths = np.diag(products)
     grams = {"poly": products**3, "rbf": np.exp(2 * products - lengths - lengths[:, None])}

@@ -62,10 +62,12 @@ def test_medians_average_the_middle_two_and_skip_gaps(spark):
 def test_tied_modes_are_numbered_in_ascending_order(spark):
     rows = [(10.0, "b"), (9.0, "B"), (10.0, "b"), (9.0, "B"), (math.nan, None), (1.0, "")]
     modes = all_modes(small_table(spark, rows, "n double, t string"), ["n", "t"])
-    assert_same_rows(
-        modes.collect(),
-        [("n", 1, 9.0, None, 2), ("n", 2, 10.0, None, 2), ("t", 1, None, "B", 2), ("t", 2, None, "b", 2)],
-    )
+    assert sorted(modes.collect()) == [
+        ("n", 1, 9.0, None, 2),
+        ("n", 2, 10.0, None, 2),
+        ("t", 1, None, "B", 2),
+        ("t", 2, None, "b", 2),
+    ]
 
 
 def test_approximate_medians_keep_their_rank_error(spark, awkward_dir):

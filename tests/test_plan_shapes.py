@@ -12,7 +12,10 @@ from buycast.sources.csv_lines import accepted_rows, judge_lines
 from buycast.sources.tables import read_table
 
 QUERIES = named_queries()
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "999",
+}
 
 
 def plan_of(frame) -> str:
@@ -23,9 +26,9 @@ def plan_of(frame) -> str:
 @pytest.mark.parametrize(
     "name",
     [
-        "attach_by_id", "best_candidate", "category_levels", "class_counts", "column_medians_approx",
-        "column_modes", "compare_models", "csv_infer_schema", "early_stopping_round", "roc_auc_approx",
-        "roc_curve", "vote_metrics",
+        "attach_by_id", "best_candidate", "category_levels", "class_counts",
+        "column_medians_approx", "column_modes", "compare_models", "csv_infer_schema",
+        "early_stopping_round", "roc_auc_approx", "roc_curve", "vote_metrics",
     ],
 )
 def test_no_step_gathers_all_rows_or_leaves_the_jvm(spark, awkward_dir, name):
@@ -34,7 +37,9 @@ def test_no_step_gathers_all_rows_or_leaves_the_jvm(spark, awkward_dir, name):
         assert step not in plan
 
 
-@pytest.mark.parametrize("name", ["predict_linear", "prepare_features_split_first", "stratified_folds"])
+@pytest.mark.parametrize(
+    "name", ["predict_linear", "prepare_features_split_first", "stratified_folds"]
+)
 def test_applying_fitted_values_is_a_plain_projection(spark, awkward_dir, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert "Exchange" not in plan and "Python" not in plan

@@ -35,7 +35,9 @@ def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, outp
         support.assert_matches_sql(query(spark, data_dir, output), statement, data_dir)
 
 
-def test_a_batch_that_fails_half_written_is_replayed_cleanly(spark, awkward_dir, output, monkeypatch):
+def test_a_batch_that_fails_half_written_is_replayed_cleanly(
+    spark, awkward_dir, output, monkeypatch
+):
     append = AppendTable.append
 
     def append_then_fail(table, rows, batch_id):

@@ -15,6 +15,7 @@ from buycast.learning.scoring import ModelSet
 from buycast.learning.training_set import TrainingSet
 from buycast.plans import training as queries
 from buycast.plans.stored_models import store_trained_models
+from buycast.presets import DEPTHWISE
 from buycast.sources.stored_models import ModelTables, load_stored_models
 from buycast.sources.tables import read_customers, read_table
 from tests import support
@@ -35,7 +36,8 @@ def brute_force_tree(candidates, first, second, counted, rules: Boosting, min_sp
         return shrunk(rows) ** 2 / (second[rows].sum() + rules.l2)
 
     def is_large_enough(rows):
-        return counted[rows].sum() >= rules.min_leaf_rows and second[rows].sum() >= rules.min_leaf_weight
+        enough_rows = counted[rows].sum() >= rules.min_leaf_rows
+        return enough_rows and second[rows].sum() >= rules.min_leaf_weight
 
     leaves = [(0, np.ones(len(first), bool))]
     while len(leaves) != rules.max_leaves:
@@ -82,12 +84,13 @@ def probabilities(rows, training, learner, labels):
 @pytest.mark.parametrize(
     "learner",
     [
-        Boosting(0.3, 3, 3, min_leaf_rows=1, min_leaf_weight=3, min_gain=0.7, l2=1, from_log_odds=False),
-        Boosting(0.3, 3, 5, max_leaves=7, min_leaf_rows=15, l1=0.6, class_weight=(1.0, 2.5)),
+        replace(DEPTHWISE, max_depth=3, min_leaf_weight=3, min_gain=0.7),
+        Boosting(max_depth=5, max_leaves=7, min_leaf_rows=15, l1=0.6, class_weight=(1, 2.5)),
     ],
     ids=["level by level", "best leaf first"],
 )
 def test_boosting_equals_brute_force(rows, training, candidates, labels, learner):
+    learner = replace(learner, rate=0.3, rounds=3, row_share=1.0, column_share=1.0)
     y = labels.to_numpy()
     weight = np.where(y == 1, 1 if learner.class_weight == "none" else learner.class_weight[1], 1)
     margin = np.full(len(y), math.log(y.mean() / (1 - y.mean())) if learner.from_log_odds else 0.0)
@@ -110,8 +113,12 @@ def test_a_forest_equals_brute_force_on_poisson_resamples(rows, training, candid
         draws = lots * np.uint32(draw_multiplier(learner.seed, tree)) >> 16
         copies = np.searchsorted(poisson, (draws + 0.5) / 2**16)
         assert abs(copies.mean() - 1) < 0.15
-        shares.append(brute_force_tree(candidates, -copies * labels.values, copies, copies > 0, rules, 90))
-    np.testing.assert_allclose(probabilities(rows, training, learner, labels), np.mean(shares, axis=0))
+        shares.append(
+            brute_force_tree(candidates, -copies * labels.values, copies, copies > 0, rules, 90)
+        )
+    np.testing.assert_allclose(
+        probabilities(rows, training, learner, labels), np.mean(shares, axis=0)
+    )
 
 
 def test_smaller_models_cut_from_larger_ones_equal_those_trained_alone(rows):
@@ -174,14 +181,18 @@ def test_tree_models_rank_held_out_customers_well(spark, awkward_dir, labels, qu
     assert (scored.prediction == (scored.probability > 0.5)).all()
 
 
-def test_models_stored_as_tables_score_as_they_did_before(spark, awkward_dir, state, short_boosters):
+def test_models_stored_as_tables_score_as_they_did_before(
+    spark, awkward_dir, state, short_boosters
+):
     training, scoring = read_customers(spark, awkward_dir)
     before = train(training, short_boosters, state).score(scoring, ["id"])
     after = store_trained_models(spark, awkward_dir, models=list(short_boosters))
     support.assert_same_rows(after.collect(), before.select(after.columns).collect())
 
 
-def test_stored_models_too_large_for_a_task_are_scored_in_parts(spark, awkward_dir, training, state):
+def test_stored_models_too_large_for_a_task_are_scored_in_parts(
+    spark, awkward_dir, training, state
+):
     tables = ModelTables(*(read_table(spark, awkward_dir, name) for name in ModelTables._fields))
     whole, in_parts = (load_stored_models(tables, state, max_bytes=size) for size in (10**6, 1500))
     assert not in_parts.models["forest"].trees
