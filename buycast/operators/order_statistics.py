@@ -21,6 +21,8 @@ from buycast.operators.frames import small_table
 
 # The first pass knows nothing of the range, so it rounds values to this many significant bits.
 _LEADING_BITS = 7
+# With this many, a bucket typically holds under a thousandth of the values.
+_LEADING_BITS_FOR_ONE_PASS = 10
 _SLICES = 2048
 
 
@@ -39,15 +41,19 @@ class _Bucket(NamedTuple):
 
 
 def order_statistics(
-    values: DataFrame, wanted_ranks: Callable[[dict[int, int]], Mapping[int, Iterable[int]]]
+    values: DataFrame,
+    wanted_ranks: Callable[[dict[int, int]], Mapping[int, Iterable[int]]],
+    rank_error: float = 0.0,
 ) -> dict[int, Selection]:
     """Select by rank in ``values``, a frame of an integer ``group`` and a numeric ``value``.
 
     ``wanted_ranks`` gets the size of each non-empty group and names the ranks to find in it.
-    Nulls are skipped and NaN must not occur. Groups are meant to be few: columns, classes, folds.
+    Missing values are skipped. Groups are meant to be few: columns, classes, folds. A value whose
+    rank is off by at most ``rank_error`` of its group may stand in, which saves passes.
     """
     values = values.select(F.col("group").cast("int"), "value").dropna()
-    buckets = _count_buckets(values, "group", [_leading_bits(F.col("value"))])
+    n_bits = _LEADING_BITS_FOR_ONE_PASS if rank_error else _LEADING_BITS
+    buckets = _count_buckets(values, "group", [_leading_bits(F.col("value"), n_bits)])
     sizes = {group: sum(b.n_values for b in found) for group, found in buckets.items()}
     selections = {group: Selection(size, {}) for group, size in sizes.items()}
 
@@ -59,8 +65,11 @@ def order_statistics(
         mixed, unfinished = {}, []
         for rank, key, position in searches:
             bucket, position = _locate(buckets[key], position)
-            if bucket.low == bucket.high:
+            slack = rank_error * sizes[bucket.group]
+            if bucket.low == bucket.high or position - 1 <= slack:
                 selections[bucket.group].at_rank[rank] = bucket.low
+            elif bucket.n_values - position <= slack:
+                selections[bucket.group].at_rank[rank] = bucket.high
             else:
                 unfinished.append((rank, mixed.setdefault(bucket, len(mixed)), position))
         if not unfinished:
@@ -68,11 +77,11 @@ def order_statistics(
         buckets, searches = _refine(values, mixed), unfinished
 
 
-def _leading_bits(value: Column) -> Column:
+def _leading_bits(value: Column, n_bits: int) -> Column:
     """Round by Veltkamp's splitting, which keeps the order and is cheaper than a logarithm."""
     # Scaled down so that nothing finite overflows. Infinities give NaN, and stand for themselves.
     small = value * 2.0**-53
-    stretched = small * (2.0 ** (53 - _LEADING_BITS) + 1)
+    stretched = small * (2.0 ** (53 - n_bits) + 1)
     return F.nanvl(stretched - (stretched - small), small)
 
 

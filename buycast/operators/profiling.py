@@ -1,7 +1,6 @@
 """Summaries of customer tables: classes, medians, modes, levels and gaps."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,43 +31,43 @@ def exact_medians[K](frame: DataFrame, numbers: Mapping[K, Column]) -> dict[K, M
 
     Spark's own ``median`` holds every distinct value of a column in one task.
     """
+    return _middle_values(frame, numbers, lambda n: ((n + 1) // 2, n // 2 + 1))
 
-    def middle(n_values: int) -> tuple[int, int]:
-        return (n_values + 1) // 2, n_values // 2 + 1
 
+def approximate_medians[K](
+    frame: DataFrame, numbers: Mapping[K, Column], rank_error: float = 0.001
+) -> dict[K, Median]:
+    """For each expression, one of its values within ``rank_error`` of the middle.
+
+    This usually takes a single pass, and takes more only where values crowd together.
+    """
+    if not 0 <= rank_error < 1:
+        raise ValueError("rank_error must lie between 0 and 1")
+    return _middle_values(frame, numbers, lambda n: ((n + 1) // 2,), rank_error)
+
+
+def _middle_values[K](
+    frame: DataFrame,
+    numbers: Mapping[K, Column],
+    middle_ranks: Callable[[int], tuple[int, ...]],
+    rank_error: float = 0.0,
+) -> dict[K, Median]:
     medians = dict.fromkeys(numbers, Median(0, None))
     if not numbers:
         return medians
-    cells = F.array(*(present(number.cast("double")) for number in numbers.values()))
+    cells = F.array(*numbers.values()).cast("array<double>")
     selections = order_statistics(
         frame.select(F.posexplode(cells).alias("group", "value")),
-        lambda sizes: {group: middle(size) for group, size in sizes.items()},
+        lambda sizes: {group: middle_ranks(size) for group, size in sizes.items()},
+        rank_error,
     )
     keys = list(numbers)
     for group, (n_values, at_rank) in selections.items():
-        lower, upper = (at_rank[rank] for rank in middle(n_values))
-        medians[keys[group]] = Median(n_values, lower / 2 + upper / 2)
+        mean = sum(value / len(at_rank) for value in at_rank.values())
+        medians[keys[group]] = Median(n_values, mean)
     return medians
 
 
-def approximate_medians(
-    frame: DataFrame, names: Sequence[str], rank_error: float = 0.001
-) -> DataFrame:
-    """``(column_name, n_values, median)`` in one pass, each median within ``rank_error``."""
-    if not 0 < rank_error < 1:
-        raise ValueError("rank_error must lie between 0 and 1")
-    accuracy = math.ceil(2 / rank_error)
-    cells = nan_to_null(frame.select(*names)).unpivot([], list(names), "column_name", "value")
-    found = cells.groupBy("column_name").agg(
-        F.count("value").alias("n_values"),
-        F.percentile_approx("value", 0.5, accuracy).alias("median"),
-    )
-    every_name = frame.sparkSession.range(1).select(
-        F.explode(F.lit(list(names))).alias("column_name")
-    )
-    return every_name.join(found, "column_name", "left").fillna({"n_values": 0})
-
-
 def value_counts(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """``(column_name, number_value, text_value, n_rows)`` for every non-missing value."""
 

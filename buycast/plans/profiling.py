@@ -11,12 +11,15 @@ from buycast.schema import ATTRIBUTES, CATEGORIES, DISCRETE, LABEL, NUMBERS
 from buycast.sources.tables import both, read_customers, read_training
 
 
+def _median_table(spark: SparkSession, medians: dict[str, profiling.Median]) -> DataFrame:
+    rows = [(name, *median) for name, median in medians.items()]
+    return small_table(spark, rows, "column_name string, n_values bigint, median double")
+
+
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median of every numeric attribute: the fill values for imputation."""
     numbers = {name: F.col(name) for name in NUMBERS}
-    medians = profiling.exact_medians(read_training(spark, data_dir), numbers)
-    rows = [(name, *median) for name, median in medians.items()]
-    return small_table(spark, rows, "column_name string, n_values bigint, median double")
+    return _median_table(spark, profiling.exact_medians(read_training(spark, data_dir), numbers))
 
 
 COLUMN_MEDIANS_SQL = f"WITH {sql.CUSTOMERS} " + sql.per_column(
@@ -28,8 +31,10 @@ COLUMN_MEDIANS_SQL = f"WITH {sql.CUSTOMERS} " + sql.per_column(
 def column_medians_approx(
     spark: SparkSession, data_dir: str, rank_error: float = 0.001
 ) -> DataFrame:
-    """Medians from one pass, each a value of its column within ``rank_error`` of the middle."""
-    return profiling.approximate_medians(read_training(spark, data_dir), NUMBERS, rank_error)
+    """Cheaper medians: each is a value of its column within ``rank_error`` of the middle."""
+    numbers = {name: F.col(name) for name in NUMBERS}
+    medians = profiling.approximate_medians(read_training(spark, data_dir), numbers, rank_error)
+    return _median_table(spark, medians)
 
 
 def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:

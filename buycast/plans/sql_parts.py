@@ -86,8 +86,10 @@ areas AS (
     SELECT {groups},
         count(*) FILTER (purchase = 1) AS n_positive,
         count(*) FILTER (purchase = 0) AS n_negative,
-        sum(twice_rank) FILTER (purchase = 1) - n_positive * (n_positive + 1) AS twice_won,
-        twice_won / nullif(2 * n_positive * n_negative, 0) AS auc
+        CASE WHEN n_positive > 0 AND n_negative > 0
+            THEN sum(twice_rank) FILTER (purchase = 1) - n_positive * (n_positive + 1)
+        END AS twice_won,
+        twice_won / (2 * n_positive * n_negative) AS auc
     FROM (
         SELECT *, rank() OVER rising + count(*) OVER rising AS twice_rank FROM {rows}
         WINDOW rising AS (PARTITION BY {groups} ORDER BY {score}))

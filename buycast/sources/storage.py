@@ -13,6 +13,12 @@ from buycast.functions.sql_text import quoted
 from buycast.operators.frames import small_table
 from buycast.session import shared_folder
 
+# These are Spark's defaults, but clusters often change them.
+_WHOLE_AND_MARKED = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """``output``, or else a new folder under the cluster's shared folder."""
@@ -48,8 +54,8 @@ def committed_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def replacing(frame: DataFrame) -> DataFrameWriter:
-    """A writer that replaces an earlier result whole, whatever the session's overwrite mode."""
-    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """A writer that replaces an earlier result whole, and marks the end of the write."""
+    return frame.write.mode("overwrite").options(**_WHOLE_AND_MARKED)
 
 
 def write_table(frame: DataFrame, output: str, name: str, *partition_by: str) -> DataFrame:

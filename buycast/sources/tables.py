@@ -42,8 +42,9 @@ def both(training: DataFrame, scoring: DataFrame) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(path)
+    # By default Spark ignores a file that is a week older than the newest, however late it came.
+    options = {"maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:

@@ -230,7 +230,8 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "stored_models": [
             ("logistic", "logistic", -3.03), ("Logistic", "logistic", 0.25),
             ("forest", "forest", 9.0), ("bare", "forest", 9.0), ("boosted", "boosted", -0.3),
-            ("s.v`m", "svm", -1.01), ("other", "Forest", 0.0),
+            ("s.v`m", "svm", -1.01), ("other", "Forest", 0.0), ("", "svm", 1.0), ("ID", "svm", 0.0),
+            ("vote_any", "boosted", 0.0),
         ],
         "model_weights": [
             ("logistic", "age", 0.06), ("logistic", "area_north", 1.0), ("logistic", "area_", -1.0),

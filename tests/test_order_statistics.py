@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from buycast.operators.frames import small_table
 from buycast.operators.order_statistics import order_statistics
-from buycast.operators.profiling import all_modes, exact_medians
+from buycast.operators.profiling import all_modes, approximate_medians, exact_medians
 from buycast.operators.running_totals import with_running_totals
 from buycast.plans.profiling import column_medians_approx
 from buycast.schema import NUMBERS
@@ -80,6 +80,11 @@ def test_approximate_medians_keep_their_rank_error(spark, awkward_dir):
         assert max(np.sum(values < median), np.sum(values > median)) <= 0.52 * n_values + 1
 
 
+def test_approximate_medians_keep_their_rank_error_where_values_crowd(spark):
+    (median,) = approximate_medians(spark.range(50_001), {"crowded": F.col("id") + 1e12}).values()
+    assert median.n_values == 50_001 and abs(median.value - 1e12 - 25_000) <= 50
+
+
 def test_approximate_medians_of_nothing_are_null(spark, empty_dir):
     rows = column_medians_approx(spark, empty_dir).collect()
     assert_same_rows(rows, [(name, 0, None) for name in NUMBERS])

@@ -1,21 +1,35 @@
 """Every query that has SQL beside it returns what DuckDB makes of that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from buycast.catalog import named_queries
 from tests.support import assert_matches_sql
 
-WITH_SQL = [
-    pytest.param(query, statement, id=name)
+WITH_SQL = {
+    name: (query, statement)
     for name, query in named_queries().items()
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "statement"), WITH_SQL)
-def test_query_matches_its_sql(spark, request, query, statement, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected cases, started side by side: each spends most of its time waiting on Spark."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        query, statement = WITH_SQL[name]
+        assert_matches_sql(query(spark.newSession(), folders[tables]), statement, folders[tables])
+
+    own = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in own}
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from buycast.operators.frames import small_table
 from buycast.plans import loading, streams
+from buycast.session import session_settings
 from buycast.streaming.tables import AppendTable, UpsertTable
 from tests import made_up_tables, support
 
@@ -23,6 +24,12 @@ STREAMED_TABLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
 def test_a_restarted_stream_neither_loses_nor_repeats_rows(spark, tmp_path, output, name, table):
     query, statement = getattr(streams, name), getattr(streams, f"{name.upper()}_SQL")
