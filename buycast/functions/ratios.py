@@ -9,17 +9,13 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def wide(count: Column) -> Column:
-    """A count in a type whose products stay exact: pair counts outgrow 64 bits."""
-    return count.cast("decimal(38,0)")
-
-
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int = 4) -> Column:
     """The exact quotient of two counts, rounded with halves to even; null on a zero denominator.
 
     Rounding the floating-point quotient instead would misplace halves that have no binary form.
     """
-    scaled, denominator = wide(numerator) * 10**decimals, wide(denominator)
+    scaled = numerator.cast("decimal(38,0)") * 10**decimals
+    denominator = denominator.cast("decimal(38,0)")
     whole = F.call_function("div", scaled, denominator)
     twice_rest = 2 * (scaled % denominator)
     round_up = (twice_rest > denominator) | ((twice_rest == denominator) & (whole % 2 == 1))

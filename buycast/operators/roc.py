@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buycast.functions.ratios import wide
 from buycast.operators.running_totals import RANGE, in_ranges, with_running_totals
 from buycast.schema import LABEL
 
@@ -28,41 +27,40 @@ def _tally(
     )
 
 
-def _with_tied_pairs(tallies: DataFrame) -> DataFrame:
-    """Start ``points``: two for each pair that the positive row wins, and one for each tie."""
-    return tallies.withColumn("points", wide(F.col("n_positive")) * F.col("n_negative"))
+def _merge_runs(runs: DataFrame, keys: Sequence[str], order: str, own_points: Column) -> DataFrame:
+    """Join consecutive runs of scores: a run's positives beat the negatives of all earlier runs.
 
-
-def _merge_runs(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Join consecutive runs of scores: a run's positives beat the negatives of all earlier runs."""
+    ``points`` are two for each pair that the positive row wins and one for each tie. They are
+    doubles because they outgrow 64 bits, and exact up to a hundred million rows per group.
+    """
     up_to_here = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     negatives_below = F.sum("n_negative").over(up_to_here) - F.col("n_negative")
-    points = F.col("points") + wide(2 * F.col("n_positive")) * negatives_below
+    runs = runs.withColumn("points", own_points + 2.0 * F.col("n_positive") * negatives_below)
     amounts = [name for name in runs.columns if name not in (*keys, order)]
-    return (
-        runs.withColumn("points", points)
-        .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-    )
+    return runs.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _n_pairs() -> Column:
+    return F.col("n_positive").cast("double") * F.col("n_negative")
 
 
 def count_ranked_pairs(
     scored: DataFrame, groups: Sequence[str], also_count: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Per group: the exact counts behind ``auc``, and the rows meeting each extra condition."""
+    """Per group: the counts behind ``auc``, and the rows that meet each extra condition."""
     ranged = in_ranges(_tally(scored, groups, also_count), groups, [MODEL_SCORE])
-    per_range = _merge_runs(_with_tied_pairs(ranged), [*groups, RANGE], MODEL_SCORE)
-    return _merge_runs(per_range, groups, RANGE)
+    per_range = _merge_runs(ranged, [*groups, RANGE], MODEL_SCORE, own_points=_n_pairs())
+    return _merge_runs(per_range, groups, RANGE, own_points=F.col("points"))
 
 
 def auc_fraction() -> tuple[Column, Column]:
     """Numerator and denominator of the area, over the result of ``count_ranked_pairs``."""
-    return F.col("points"), wide(2 * F.col("n_positive")) * F.col("n_negative")
+    return F.col("points"), 2 * _n_pairs()
 
 
 def auc() -> Column:
     """The share of (positive, negative) pairs ranked rightly, ties counting half; null if none."""
-    return F.try_divide(*(part.cast("double") for part in auc_fraction()))
+    return F.try_divide(*auc_fraction())
 
 
 def exact_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
