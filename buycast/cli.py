@@ -92,6 +92,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif arguments.command == "run":
         _run_query(arguments)
     else:
-        folders = arguments.training, arguments.scoring, arguments.output
+        folders = arguments.training, arguments.scoring, arguments.output.rstrip("/")
         full = {"searches": presets.FULL_SEARCHES} if vars(arguments).get("full_grids") else {}
         _CSV_JOBS[arguments.command](build_session(arguments.local), *folders, **full)

@@ -15,11 +15,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | float) -> str:
-    """Text or a double, exactly. Text goes as its bytes, so that nothing in it needs escaping."""
+def literal(value: str | int | float) -> str:
+    """Text or a number, exactly. Text goes as its bytes, so that nothing in it needs escaping."""
     if isinstance(value, str):
         return f"string(X'{value.encode().hex()}')"
-    return f"double('{float(value)!r}')"
+    return f"bigint('{value}')" if isinstance(value, int) else f"double('{float(value)!r}')"
 
 
 def array_sql(values: Iterable[str | float]) -> str:

@@ -9,8 +9,8 @@ from buycast.learning.bins import Bins
 from buycast.learning.blocks import Block
 from buycast.learning.models import Split, route
 
-# Derivatives are rounded to multiples of 1 / _GRID. Their sums are then exact in any order, so
-# close splits are decided alike under every partitioning.
+# Derivatives are rounded to multiples of 1 / _GRID. Up to two billion rows their sums are then
+# exact in any order, so close splits are decided alike under every partitioning.
 _GRID = 2.0**22
 
 

@@ -126,8 +126,12 @@ class ModelSet:
 
     def prediction_table(self, customers: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per customer: ``keep``, a 0/1 column named after each model, and both votes."""
-        columns = [*map(F.col, keep), *self._predictions(), *map(F.col, VOTE_COLUMNS)]
-        return select_named(self.vote(customers), [*keep, *self.models, *VOTE_COLUMNS], columns)
+        predictions = self._predictions()
+        return select_named(
+            vote_across(self._scored(customers), predictions),
+            names=[*keep, *self.models, *VOTE_COLUMNS],
+            columns=[*keep, *predictions, *VOTE_COLUMNS],
+        )
 
     def to_document(self) -> dict:
         """The set as plain JSON values."""

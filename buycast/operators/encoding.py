@@ -109,22 +109,32 @@ def distinct_ignoring_case(names: Iterable[str]) -> list[str]:
     return result
 
 
-def select_named(frame: DataFrame, names: Sequence[str], columns: Sequence[Column]) -> DataFrame:
+def select_named(
+    frame: DataFrame, names: Sequence[str], columns: Sequence[Column | str]
+) -> DataFrame:
     """Select columns under names made from data.
 
-    Spark cannot tell ``gender_F`` from ``gender_f``, so the later one gets a suffix. Every
-    column keeps its exact name in its metadata, under ``name``.
+    Spark cannot tell ``gender_F`` from ``gender_f``, so the later one gets a suffix and keeps
+    its exact name in its metadata.
     """
     aliases = distinct_ignoring_case(names)
-    return frame.select(
-        *(
-            column.alias(alias, metadata={"name": name})
-            for name, alias, column in zip(names, aliases, columns, strict=True)
-        )
-    )
+    columns = [
+        column if name == alias else _as_column(column).alias(alias, metadata={"name": name})
+        for name, alias, column in zip(names, aliases, columns, strict=True)
+    ]
+    return frame.select(*columns).toDF(*aliases)
+
+
+def _as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def exact_names(frame: DataFrame) -> list[str]:
+    """The column names without the suffixes that ``select_named`` adds."""
+    return [field.metadata.get("name", field.name) for field in frame.schema]
 
 
 def indicator_table(encoded: DataFrame, levels: Levels, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of an encoded frame, followed by one 0/1 column per level."""
     names = [*keep, *indicator_names(levels)]
-    return select_named(encoded, names, [*map(F.col, keep), *indicators(levels)])
+    return select_named(encoded, names, [*keep, *indicators(levels)])

@@ -68,8 +68,9 @@ def quality_report(scored: DataFrame, train_auc_from_test: bool = False) -> Data
     the holdout's area as ``train_auc``; ``train_auc_from_test`` reproduces them.
     """
     counted = count_ranked_pairs(scored, ["model", "split"], also_count=_cells())
-    rates = [F.coalesce(rounded_ratio(*fraction), F.lit(0.0)) for fraction in _rate_fractions()]
-    values = F.array(*rates, rounded_ratio(*auc_fraction()))
+    rates = [(top, F.greatest(bottom, F.lit(1))) for top, bottom in _rate_fractions()]
+    tops, bottoms = zip(*rates, auc_fraction(), strict=True)
+    values = F.zip_with(F.array(*tops), F.array(*bottoms), lambda a, b: rounded_ratio(a, b))
     by_model = (
         counted.select("model", "split", values.alias("values"))
         .groupBy("model")

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buycast.operators.frames import small_table
+from buycast.functions.sql_text import literal
 
 # The first pass knows nothing of the range, so it rounds values to this many significant bits.
 _LEADING_BITS = 7
@@ -110,14 +110,14 @@ def _locate(buckets: list[_Bucket], position: int) -> tuple[_Bucket, int]:
 
 def _refine(values: DataFrame, mixed: Mapping[_Bucket, int]) -> dict[int, list[_Bucket]]:
     """Cut each numbered bucket into equal slices, or into its values once they are few."""
-    value_type = values.schema["value"].dataType.simpleString()
-    # At most one row per wanted rank, whatever the size of the data.
-    ranges = small_table(
-        values.sparkSession,
-        [(*bucket, number) for bucket, number in mixed.items()],
-        f"start {value_type}, stop {value_type}, size bigint, group int, parent int",
-    )
+    by_group = defaultdict(list)
+    for (low, high, n_values, group), number in mixed.items():
+        by_group[group].append(f"struct({', '.join(map(literal, (number, low, high, n_values)))})")
+    entries = ", ".join(f"{group}, array({', '.join(own)})" for group, own in by_group.items())
+    own_buckets = F.inline(F.expr(f"try_element_at(map({entries}), `group`)"))
+
     value, start, stop = F.col("value"), F.col("start"), F.col("stop")
-    inside = values.join(F.broadcast(ranges), "group").where(value.between(start, stop))
+    paired = values.select("*", own_buckets.alias("parent", "start", "stop", "size"))
+    inside = paired.where(value.between(start, stop))
     equal_slice = F.floor((value - start) / (stop - start) * _SLICES)
     return _count_buckets(inside, "parent", [equal_slice, F.when(F.col("size") <= _SLICES, value)])

@@ -5,8 +5,10 @@ turn the wide-ranging ones into z-scores, and number the category levels. Applyi
 is a projection with no shuffle.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import product
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,7 @@ from buycast.operators import encoding
 from buycast.operators.frames import small_table
 from buycast.operators.imputation import NULL_COUNT, flag_name
 from buycast.operators.profiling import Median, exact_medians
-from buycast.operators.scaling import Moments, fit_moments, to_z_scores
+from buycast.operators.scaling import Moments, fit_moments, raised_to, to_z_scores
 from buycast.schema import ATTRIBUTES, CATEGORIES, FLAGGED, ID, LABEL, NUMBERS, SALARY_FLOOR, SCALED
 from buycast.session import concurrently
 
@@ -80,9 +82,9 @@ class FeatureState:
         )
         return encoding.encode_levels(to_z_scores(cleaned, self.moments), self.levels)
 
-    def feature_columns(self) -> list[Column]:
+    def feature_columns(self) -> list[Column | str]:
         """The features of a prepared frame, in the order of ``feature_names``."""
-        return [*map(F.col, self.spec.dense_names), *encoding.indicators(self.levels)]
+        return [*self.spec.dense_names, *encoding.indicators(self.levels)]
 
     def to_document(self) -> dict:
         """The state as plain JSON values."""
@@ -110,14 +112,33 @@ class NumberStatistics(NamedTuple):
 def fit_numbers[K](
     frame: DataFrame, subsets: Mapping[K, Column], spec: FeatureSpec = CUSTOMER_FEATURES
 ) -> NumberStatistics:
-    """Fill and scaling values for each subset of the rows, all in the same passes."""
-    medians = exact_medians(frame, _per_subset(subsets, spec.numbers))
-    cleaned = {
-        (subset, name): F.when(member, spec.cleaned(name, medians[subset, name].fill))
-        for subset, member in subsets.items()
-        for name in spec.scaled
-    }
-    return NumberStatistics(medians, fit_moments(frame, cleaned))
+    """Fill and scaling values for each subset of the rows, all in the same passes.
+
+    The moments after filling follow from those before, so they need not wait for the medians.
+    """
+    measured = {}
+    for subset, member in subsets.items():
+        for name in spec.scaled:
+            raised = raised_to(F.col(name), spec.floors.get(name, -math.inf))
+            measured[subset, name, "values"] = F.when(member, raised)
+            measured[subset, name, "gaps"] = F.when(member, raised.isNull().cast("double"))
+    medians, before = concurrently(
+        frame.sparkSession,
+        [
+            lambda: exact_medians(frame, _per_subset(subsets, spec.numbers)),
+            lambda: fit_moments(frame, measured),
+        ],
+    )
+
+    def after_filling(subset: K, name: str) -> Moments:
+        gap_share = before[subset, name, "gaps"].mean
+        if gap_share is None:
+            return Moments(None, None)
+        fill = max(medians[subset, name].fill, float(spec.floors.get(name, -math.inf)))
+        return before[subset, name, "values"].after_filling(fill, gap_share)
+
+    moments = {key: after_filling(*key) for key in product(subsets, spec.scaled)}
+    return NumberStatistics(medians, moments)
 
 
 def fit_feature_states[K](
@@ -177,7 +198,7 @@ def wide_features(
     prepared: DataFrame, state: FeatureState, keep: Sequence[str] = (ID, LABEL)
 ) -> DataFrame:
     """The ``keep`` columns and then every feature, each indicator as a column of its own."""
-    columns = [*map(F.col, keep), *state.feature_columns()]
+    columns = [*keep, *state.feature_columns()]
     return encoding.select_named(prepared, [*keep, *state.feature_names], columns)
 
 

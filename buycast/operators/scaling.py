@@ -1,5 +1,6 @@
 """Floors and z-scores."""
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -20,6 +21,14 @@ class Moments(NamedTuple):
         """What a z-score divides by: 1 for a constant column, which so becomes all zeros."""
         return self.deviation or 1.0
 
+    def after_filling(self, fill: float, share: float) -> "Moments":
+        """The moments once the gaps, which are ``share`` of the rows, hold ``fill``."""
+        if self.mean is None:
+            return Moments(fill, 0.0)
+        shift = fill - self.mean
+        deviation = math.sqrt(1 - share) * math.hypot(self.deviation, math.sqrt(share) * shift)
+        return Moments(self.mean + share * shift, deviation)
+
 
 def raised_to(number: Column, floor: float) -> Column:
     """``number``, but no less than ``floor``. Unlike with ``greatest``, missing stays missing."""

@@ -12,13 +12,13 @@ from buycast.plans import sql_parts as sql
 from buycast.schema import ID, MODEL_FAMILIES
 from buycast.sources import csv_export
 from buycast.sources.storage import output_folder
-from buycast.sources.tables import read_table, read_training
+from buycast.sources.tables import read_table, read_tables
 
 _GROUPS = ("model", "split")
 
 
-def _log_and_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "model_scores"), read_training(spark, data_dir)
+def _log_and_customers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "model_scores", "training_rows")
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

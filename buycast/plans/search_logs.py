@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buycast.operators import search_logs
 from buycast.plans import sql_parts as sql
-from buycast.sources.tables import read_table, read_training
+from buycast.sources.tables import read_tables
 
 
 def _candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_logs.candidate_scores(
-        read_table(spark, data_dir, "search_candidates"),
-        read_table(spark, data_dir, "fold_scores"),
-        read_training(spark, data_dir),
-    )
+    tables = read_tables(spark, data_dir, "search_candidates", "fold_scores", "training_rows")
+    return search_logs.candidate_scores(*tables)
 
 
 def cv_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +51,8 @@ QUALIFY 1 = row_number() OVER (
 
 def boosting_auc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated AUC after every round of each logged boosting run."""
-    margins = read_table(spark, data_dir, "round_margins")
-    return search_logs.logged_auc_curves(margins, read_training(spark, data_dir))
+    margins, customers = read_tables(spark, data_dir, "round_margins", "training_rows")
+    return search_logs.logged_auc_curves(margins, customers)
 
 
 BOOSTING_AUC_CURVE_SQL = f"""

@@ -24,8 +24,6 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Trees score a batch split by split, which is cheaper per row on larger batches.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "32768",
-    # Training runs many short Python tasks, and loopback TCP stalls each for up to 40 ms.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Jobs are made of many small queries; these settings shorten building and compiling them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -43,6 +41,8 @@ def build_session(
     builder = SparkSession.builder.appName("buycast").config(map=_SETTINGS)
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        # On small data Python tasks are short, and loopback TCP stalls each for up to 40 ms.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

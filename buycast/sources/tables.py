@@ -1,9 +1,12 @@
 """The input tables: ``NAME.parquet``, a file or a folder of files, inside one data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from buycast.operators.frames import rename_by_position, stack
+from buycast.session import concurrently
 from buycast.sources.csv_lines import read_lines
 from buycast.sources.storage import exists
 
@@ -16,6 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, whose files are listed side by side."""
+    return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
+
+
 def read_csv_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A CSV delivery, from its table of numbered lines or else from a folder ``NAME`` of files."""
     if exists(spark, f"{data_dir}/{name}.parquet"):
@@ -30,8 +38,7 @@ def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training table, and the scoring table under the training names by position."""
-    training = read_training(spark, data_dir)
-    scoring = read_table(spark, data_dir, "scoring_rows")
+    training, scoring = read_tables(spark, data_dir, "training_rows", "scoring_rows")
     return training, rename_by_position(scoring, training.columns)
 
 

@@ -16,14 +16,14 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
+        cores=8,
         settings={
             "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
             # Tests are over before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-        }
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

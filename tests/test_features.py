@@ -7,7 +7,6 @@ from buycast.operators import encoding
 from buycast.operators.frames import fingerprint, rename_by_position, small_table
 from buycast.operators.preparation import FeatureSpec, fit_feature_state
 from buycast.plans import features as queries
-from buycast.sources.csv_export import exact_names
 from buycast.sources.saved_features import save_feature_state
 from tests import support
 
@@ -31,7 +30,7 @@ def test_both_feature_tables_get_one_column_per_level(spark, awkward_dir, output
     for source, table in [("training", "training_rows"), ("scoring", "scoring_rows")]:
         expected = support.features(support.load_customers(awkward_dir, table), customers)
         written = spark.read.parquet(f"{output}/{source}_features")
-        assert exact_names(written) == ["id", "purchase", *expected.columns]
+        assert encoding.exact_names(written) == ["id", "purchase", *expected.columns]
         np.testing.assert_allclose(support.by_id(written).iloc[:, 1:], expected, atol=1e-9)
 
 
