@@ -87,8 +87,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("buycast").setLevel(logging.INFO)
     if arguments.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:30}{_summary(query)}")
+        print("\n".join(f"{name:30}{_summary(query)}" for name, query in named_queries().items()))
     elif arguments.command == "run":
         _run_query(arguments)
     else:

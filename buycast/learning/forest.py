@@ -68,8 +68,8 @@ def fit_forests(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
 
 
 def _features_per_split(learner: Forest, n_features: int) -> int:
-    wanted = learner.max_features
-    return min(n_features, wanted if isinstance(wanted, int) else max(1, int(wanted * n_features)))
+    wanted = learner.max_features or n_features
+    return max(1, int(wanted * n_features)) if wanted < 1 else min(int(wanted), n_features)
 
 
 def _rules(learner: Forest, max_depth: int) -> TreeRules:

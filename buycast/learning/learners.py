@@ -55,13 +55,13 @@ class SupportVector:
 class Forest:
     """Gini trees on resamples with replacement.
 
-    ``max_features`` is how many features each split may choose from: a count if it is an
-    integer, a share if it is a float.
+    ``max_features`` is how many features each split may choose from: a count, a share if it is
+    below 1, or None for all.
     """
 
     trees: int = 50
     max_depth: int = 7
-    max_features: int | float = 0.5
+    max_features: float | None = 0.5
     min_leaf_rows: int = 11
     min_split_rows: int = 30
     class_weight: ClassWeight = "none"
@@ -69,7 +69,7 @@ class Forest:
 
     def __post_init__(self) -> None:
         _require(self.trees > 0 and self.max_depth > 0, "trees and max_depth must be positive")
-        _require(self.max_features > 0, "max_features must be positive")
+        _require(self.max_features is None or self.max_features > 0, "max_features must exceed 0")
 
 
 @dataclass(frozen=True)

@@ -103,7 +103,7 @@ def test_boosting_equals_brute_force(rows, training, candidates, labels, learner
 
 
 def test_a_forest_equals_brute_force_on_poisson_resamples(rows, training, candidates, labels):
-    learner = Forest(trees=2, max_depth=3, max_features=1.0, min_leaf_rows=11, min_split_rows=90)
+    learner = Forest(trees=2, max_depth=3, max_features=None, min_leaf_rows=11, min_split_rows=90)
     hashed = training.select("id", row_hash(["id"], 0, "training").alias("lot"))
     lots = support.by_id(hashed).lot[labels.index].to_numpy().astype(np.uint32)
     poisson = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
