@@ -38,6 +38,15 @@ def rename_by_position(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.toDF(*names)
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of ``frames`` uses, in any letter case."""
+    used = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name.lower() in used:
+        name += "_"
+    return name
+
+
 def with_column_once(frame: DataFrame, name: str, column: Column) -> DataFrame:
     """Add a new column so that it is computed once per row.
 
