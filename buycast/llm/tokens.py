@@ -66,10 +66,11 @@ class Tokenizer:
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text. The spellings of special tokens are ordinary text."""
         if len(text) <= PIECE_CHARS:
-            packed = b"".join(map(self._encoded.__getitem__, self._splitter.findall(text)))
+            matches = self._splitter.findall(text, concurrent=False)
+            packed = b"".join(map(self._encoded.__getitem__, matches))
         else:
             packed = bytearray()
-            for match in self._splitter.finditer(text):
+            for match in self._splitter.finditer(text, concurrent=False):
                 packed += self._encoded[match[0]]
         return np.frombuffer(packed, np.int32)
 

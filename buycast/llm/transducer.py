@@ -21,12 +21,16 @@ _PAIRS_REMEMBERED = 2**16
 
 
 class MergeTransducer:
-    """Turns bytes into token ids. At ``max_states`` states it forgets them and starts afresh."""
+    """Turns bytes into token ids. At ``max_states`` states it forgets them and starts afresh.
+
+    The last guess of every state is that a token has just ended. Its tokens are what the state
+    emits at the end of the input.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], max_states: int = 2**17):
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
-        self._beginnings = {token[: end + 1] for token in ranks for end in range(len(token))}
+        self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
         self._max_states = max_states
         self._may_follow = lru_cache(_PAIRS_REMEMBERED)(self._stay_apart)
         self._arcs: dict[int, tuple[Tokens, int]] = {}
@@ -34,11 +38,11 @@ class MergeTransducer:
 
     def encode(self, data: bytes) -> list[int]:
         """The ids of ``data``, in one pass from left to right."""
-        arcs, state, ids = self._arcs, _START, []
+        arc_at, state, ids = self._arcs.get, _START, []
         for byte in data:
-            emitted, state = arcs.get(state << 8 | byte) or self._add_arc(state, byte)
+            emitted, state = arc_at(state << 8 | byte) or self._add_arc(state, byte)
             ids += emitted
-        ids += self._endings[state]
+        ids += self._guesses[state][-1][0]
         return ids
 
     @property
@@ -49,21 +53,18 @@ class MergeTransducer:
     def _forget(self) -> None:
         self._arcs.clear()
         self._states: dict[bytes, int] = {b"": _START}
-        self._guesses: list[tuple[Guess, ...]] = [()]
-        self._endings: list[Tokens] = [()]
+        self._guesses: list[tuple[Guess, ...]] = [(((), b""),)]
 
     def _add_arc(self, state: int, byte: int) -> tuple[Tokens, int]:
         symbol = bytes([byte])
-        guesses = [
-            (tokens, longer)
-            for tokens, begun in (*self._guesses[state], (self._endings[state], b""))
-            if (longer := begun + symbol) in self._beginnings
-        ]
+        extended = [(tokens, begun + symbol) for tokens, begun in self._guesses[state]]
+        guesses = [guess for guess in extended if guess[1] in self._beginnings]
+        guesses.append((self._ending(extended), b""))
         least, greatest = min(guesses)[0], max(guesses)[0]
         agreed = 0
         while agreed < len(least) and least[agreed] == greatest[agreed]:
             agreed += 1
-        remaining = tuple((tokens[agreed:], begun) for tokens, begun in guesses)
+        remaining = tuple([(tokens[agreed:], begun) for tokens, begun in guesses])
         if len(self._states) >= self._max_states:
             self._forget()
             return least[:agreed], self._state_of(remaining)
@@ -72,15 +73,13 @@ class MergeTransducer:
 
     def _state_of(self, guesses: tuple[Guess, ...]) -> int:
         """The state with these guesses. They all spell the same bytes, which identify it."""
-        tokens, begun = guesses[0]
-        pending = b"".join(map(self._spellings.get, tokens)) + begun
+        pending = b"".join(map(self._spellings.get, guesses[-1][0]))
         if pending not in self._states:
             self._states[pending] = len(self._guesses)
             self._guesses.append(guesses)
-            self._endings.append(self._ending(guesses))
         return self._states[pending]
 
-    def _ending(self, guesses: tuple[Guess, ...]) -> Tokens:
+    def _ending(self, guesses: list[Guess]) -> Tokens:
         """The tokens of the only guess that holds if a token ends here."""
         return next(
             (*tokens, self._ranks[begun])
