@@ -1,7 +1,7 @@
 """A character language model of how the corpus spells its words.
 
-Each letter, and the end of the word, is predicted from up to three symbols before it in the same
-word, with Witten-Bell smoothing. A history is packed into one number, 16 bits to the symbol.
+Each letter, and the end of the word, is predicted from up to five symbols before it in the same
+word, with Witten-Bell smoothing. A history is packed into one number, ten bits to the symbol.
 """
 
 import math
@@ -18,21 +18,22 @@ from buycast.llm.training import count_keys
 WORD_BREAK = 0
 WORD_START = 0
 
-_ORDER = 4
-_SYMBOL_BITS = 16
+_ORDER = 6
+_SYMBOL_BITS = 10
 _LAST_SYMBOL = 2**_SYMBOL_BITS - 1
 _MASKS = [2 ** (_SYMBOL_BITS * length) - 1 for length in range(1, _ORDER + 1)]
 
 
 def symbol_of(letter: str) -> int:
-    """A letter's number; the rare letters beyond the basic plane share one."""
-    return min(ord(letter), _LAST_SYMBOL)
+    """A letter's number. Letters share one only if they lie over a thousand code points apart."""
+    return ord(letter) % _LAST_SYMBOL + 1
 
 
 def spelling_grams(text: str) -> Iterator[np.ndarray]:
     """Every letter and word end of ``text`` packed together with its history."""
     for piece in pieces(text):
-        symbols = np.minimum(spelt_words(piece), _LAST_SYMBOL)
+        codes = spelt_words(piece)
+        symbols = (codes % _LAST_SYMBOL + 1) * (codes != WORD_BREAK)
         grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
         for back in range(1, _ORDER):
             in_word[back:] &= symbols[:-back] != WORD_BREAK

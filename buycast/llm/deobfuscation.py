@@ -30,7 +30,9 @@ LOOKALIKES = {
 SPACERS = " .-_*/~"
 
 # What each disguise costs, in nats. A lookalike inside a word is seldom meant as itself.
-_SUBSTITUTED, _LITERAL_INSIDE, _SPACED, _SPLIT, _DOUBLED, _STRETCHED = 1.5, 6.0, 0.1, 4.0, 4.0, 0.2
+_SUBSTITUTED, _LITERAL_INSIDE = 1.5, 6.0
+_SPACED, _SPLIT = 0.1, 4.0
+_DOUBLED, _STRETCHED = 7.0, 0.2
 
 _SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
 _GLYPH = rf"(?:[^\W_]|{_SIGN})"
