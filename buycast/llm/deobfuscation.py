@@ -67,12 +67,12 @@ class Restorer:
     """Restores texts under one character model."""
 
     def __init__(self, model: CharacterModel):
-        self._model = model
+        self.model = model
         self._step = lru_cache(_REMEMBERED)(model.step)
         self._decode_short = lru_cache(_REMEMBERED)(self.decode)
 
     def __reduce__(self):
-        return Restorer, (self._model,)
+        return Restorer, (self.model,)
 
     def restore(self, text: str) -> str:
         """``text`` in lower case, with every ambiguous stretch given its likeliest reading."""

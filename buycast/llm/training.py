@@ -34,7 +34,7 @@ def labelled_texts(
     contradictory ones, other values and null ids are ignored.
     """
     chosen = (
-        labels.where(F.col(label).isin(0, 1))
+        labels.where(F.col(label).isin(0, 1) & F.isnotnull("doc_id"))
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .where(F.col("label").isin(0, 1))
