@@ -5,7 +5,8 @@ Arrow function that scores a batch with all the models at once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -22,6 +23,7 @@ from buycast.operators.preparation import FeatureState
 from buycast.operators.roc import MODEL_SCORE
 from buycast.operators.voting import vote_across
 from buycast.session import ship_package
+from buycast.sources.saved_features import read_level_table, save_level_tables
 from buycast.sources.storage import read_document, write_document
 
 SCORES = "scores"
@@ -111,6 +113,12 @@ class ModelSet:
     state: FeatureState
     models: Mapping[str, Model]
 
+    def only(self, names: Sequence[str]) -> Self:
+        """The set of just these models, in this order."""
+        if unknown := [name for name in names if name not in self.models]:
+            raise ValueError(f"no models named {unknown}; there are {list(self.models)}")
+        return replace(self, models={name: self.models[name] for name in names})
+
     def score(self, customers: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per customer and model: ``keep``, ``model`` and the columns of ``outputs``."""
         rows = [
@@ -139,20 +147,22 @@ class ModelSet:
         return {"features": self.state.to_document(), "models": models}
 
     @classmethod
-    def from_document(cls, document: dict) -> Self:
-        """The inverse of ``to_document``."""
+    def from_document(cls, document: dict, open_table: Callable | None = None) -> Self:
+        """The inverse of ``to_document``; see ``FeatureState.from_document``."""
         models = {name: from_document(model) for name, model in document["models"].items()}
-        return cls(FeatureState.from_document(document["features"]), models)
+        return cls(FeatureState.from_document(document["features"], open_table), models)
 
     def save(self, spark: SparkSession, output: str) -> Self:
         """Write ``output/models`` and return the set as loaded back from there."""
+        save_level_tables(self.state, output)
         write_document(spark, self.to_document(), output, "models")
         return self.load(spark, output)
 
     @classmethod
     def load(cls, spark: SparkSession, output: str) -> Self:
         """The set that ``save`` wrote into ``output``."""
-        return cls.from_document(read_document(spark, output, "models"))
+        document = read_document(spark, output, "models")
+        return cls.from_document(document, partial(read_level_table, spark, output))
 
     def _scored(self, customers: DataFrame) -> DataFrame:
         return with_scores(self.state.apply(customers), self.state, list(self.models.values()))

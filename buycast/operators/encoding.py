@@ -3,25 +3,64 @@
 A category travels through jobs as one level number, ``NAME_index``, which is null for a missing
 or unseen level. It is spread into one 0/1 column per level only where a table is delivered.
 Levels are compared exactly and numbered from 0 in code point order; none is dropped.
+A few thousand levels are held as a list, and any more as a table that stays on the executors.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from buycast.functions.sql_text import quoted, text_array
-from buycast.operators.frames import MAX_BROADCAST_BYTES, small_table
+from buycast.operators.frames import MAX_BROADCAST_BYTES, fingerprint, measured_bytes, small_table
+from buycast.operators.lookups import join_lookup
+from buycast.operators.running_totals import with_rank
 from buycast.session import checkpointed
 
-type Levels = Mapping[str, Sequence[str]]
-
-# Every level becomes a column of its own, which stops making sense long before this many.
-MAX_LEVELS = 100_000
+# Levels are fetched as a list, and can each have a column, only within both of these sizes.
+MAX_LISTED_LEVELS = 10_000
+_MAX_LISTED_BYTES = 8 * 2**20
 # Up to this many levels are searched as a literal list; more are joined as a hash table.
 _MAX_INLINED_LEVELS = 128
 
 
+@dataclass(frozen=True)
+class LevelTable:
+    """Any number of levels as a table of ``level`` and ``index``, named by its content."""
+
+    name: str
+    n_levels: int
+    table: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(cls, distinct: DataFrame) -> Self:
+        """Number the rows of a frame of one ``key`` and distinct values of ``level``."""
+        ranked = with_rank(distinct, ["key"], ["level"], "rank")
+        table = checkpointed(ranked.selectExpr("level", "int(rank - 1) AS index"))
+        return cls(fingerprint(table), table.count(), table)
+
+    def __len__(self) -> int:
+        return self.n_levels
+
+    def __iter__(self) -> Iterator[str]:
+        """All levels, for the few results that name each one. They are measured first."""
+        if measured_bytes(self.table) > MAX_BROADCAST_BYTES:
+            raise ValueError(f"the names of {self.n_levels} levels are too large to list")
+        return iter(self.table.toArrow().sort_by("index")["level"].to_pylist())
+
+    def among(self, wanted: Iterable[str]) -> tuple[str, ...]:
+        """Those of the ``wanted`` texts that are levels, sorted."""
+        asked = small_table(self.table.sparkSession, zip(wanted), "level string")
+        found = self.table.join(F.broadcast(asked), "level", "semi")
+        return tuple(sorted(found.toArrow()["level"].to_pylist()))
+
+
+type Levels = Mapping[str, Sequence[str] | LevelTable]
+
+
 def index_name(name: str) -> str:
     """The name of a category's level-number column."""
     return f"{name}_index"
@@ -38,28 +77,27 @@ def indicator_names(levels: Levels) -> list[str]:
 
 
 def fit_levels[K](
-    frame: DataFrame, categories: Mapping[K, Column], max_levels: int = MAX_LEVELS
-) -> dict[K, tuple[str, ...]]:
-    """The distinct non-null values of each expression, sorted.
-
-    They are measured before they are fetched: free text or keys are refused, never truncated.
-    """
+    frame: DataFrame, categories: Mapping[K, Column]
+) -> dict[K, tuple[str, ...] | LevelTable]:
+    """The distinct non-null values of each expression, sorted, and fetched only if they are few."""
     if not categories:
         return {}
-    keys = list(categories)
     cells = F.array(*(category.cast("string") for category in categories.values()))
     found = frame.select(F.posexplode(cells).alias("key", "level"))
-    distinct = checkpointed(found.dropna().distinct())
-    sizes = distinct.groupBy("key").agg(F.count("*"), F.sum(F.octet_length("level")))
-    for key, n_levels, n_bytes in sizes.collect():
-        if n_levels > max_levels or n_bytes > MAX_BROADCAST_BYTES:
-            raise ValueError(
-                f"{keys[key]} has too many levels to one-hot encode: {n_levels} in {n_bytes} bytes"
-            )
-    levels = {key: [] for key in keys}
-    for key, level in distinct.collect():
-        levels[keys[key]].append(level)
-    return {key: tuple(sorted(known)) for key, known in levels.items()}
+    distinct, key = checkpointed(found.dropna().distinct()), F.col("key")
+    sizes = distinct.groupBy(key).agg(F.count("*"), F.sum(F.octet_length("level")))
+    tables = {
+        number: LevelTable.of(distinct.where(key == number))
+        for number, n_levels, n_bytes in sizes.collect()
+        if n_levels > MAX_LISTED_LEVELS or n_bytes > _MAX_LISTED_BYTES
+    }
+    listed = [[] for _ in categories]
+    for number, level in distinct.where(~key.isin(list(tables))).collect():
+        listed[number].append(level)
+    return {
+        name: tables.get(number) or tuple(sorted(listed[number]))
+        for number, name in enumerate(categories)
+    }
 
 
 def encode_levels(frame: DataFrame, levels: Levels) -> DataFrame:
@@ -75,7 +113,12 @@ def encode_levels(frame: DataFrame, levels: Levels) -> DataFrame:
 
 
 def _with_index(frame: DataFrame, name: str, known: Sequence[str]) -> DataFrame:
-    text = F.col(name).cast("string")
+    frame, text = frame.drop(index_name(name)), F.col(name).cast("string")
+    if isinstance(known, LevelTable):
+        numbers = [quoted(f.name) for f in frame.schema if isinstance(f.dataType, NumericType)]
+        keyed, lookup = frame.withColumn("_level", text), known.table.toDF("_level", "_index")
+        joined = join_lookup(keyed, lookup, ["_level"], spread_by=["_level", *numbers])
+        return joined.withColumnRenamed("_index", index_name(name)).drop("_level")
     if len(known) <= _MAX_INLINED_LEVELS:
         position = F.array_position(text_array(known), text)
         return frame.withColumn(index_name(name), (F.nullif(position, F.lit(0)) - 1).cast("int"))
@@ -87,13 +130,28 @@ def _with_index(frame: DataFrame, name: str, known: Sequence[str]) -> DataFrame:
     )
 
 
-def indicators(levels: Levels) -> list[Column]:
-    """The 0/1 indicators of an encoded frame, in the order of ``indicator_names``."""
-    return [
-        F.expr(f"int({quoted(index_name(name))} <=> {index})")
-        for name, known in levels.items()
-        for index in range(len(known))
-    ]
+def indicators(levels: Levels) -> list[tuple[str, Column]]:
+    """The name and the 0/1 column of each level of an encoded frame, in feature order.
+
+    No table can have a column for each row of a ``LevelTable``. Such a category is delivered in
+    sparse form, as the one column ``NAME_hot`` that names the indicator which is 1.
+    """
+    columns = []
+    for name, known in levels.items():
+        if isinstance(known, LevelTable):
+            columns.append((hot_name(name), F.col(hot_name(name))))
+            continue
+        columns += [
+            (f"{name}_{level}", F.expr(f"int({quoted(index_name(name))} <=> {index})"))
+            for index, level in enumerate(known)
+        ]
+    return columns
+
+
+def indicator_list(name: str, n_levels: int) -> Column:
+    """All indicators of one category of an encoded frame, as one list."""
+    zeros = F.array_repeat(F.lit(0), n_levels)
+    return F.transform(zeros, lambda _, i: i.eqNullSafe(F.col(index_name(name))).cast("double"))
 
 
 def distinct_ignoring_case(names: Iterable[str]) -> list[str]:
@@ -136,5 +194,5 @@ def exact_names(frame: DataFrame) -> list[str]:
 
 def indicator_table(encoded: DataFrame, levels: Levels, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of an encoded frame, followed by one 0/1 column per level."""
-    names = [*keep, *indicator_names(levels)]
-    return select_named(encoded, names, [*keep, *indicators(levels)])
+    named = [*zip(keep, keep, strict=True), *indicators(levels)]
+    return select_named(encoded, *zip(*named, strict=True))

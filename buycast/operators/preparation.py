@@ -2,11 +2,11 @@
 
 In order: count and flag the gaps, fill numbers with their medians, raise them to their floors,
 turn the wide-ranging ones into z-scores, and number the category levels. Applying a fitted state
-is a projection with no shuffle.
+is a projection with no shuffle, unless a category has too many levels to broadcast.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import product
 from typing import NamedTuple, Self
@@ -18,7 +18,8 @@ from buycast.functions.labels import is_labelled
 from buycast.functions.missing import nan_to_null, null_count, null_flag
 from buycast.functions.sql_text import literal, quoted
 from buycast.operators import encoding
-from buycast.operators.frames import small_table
+from buycast.operators.encoding import Levels, LevelTable
+from buycast.operators.frames import small_table, union_by_name
 from buycast.operators.imputation import NULL_COUNT, flag_name
 from buycast.operators.profiling import Median, exact_medians
 from buycast.operators.scaling import Moments, fit_moments, raised_to, to_z_scores
@@ -64,7 +65,7 @@ class FeatureState:
     spec: FeatureSpec
     medians: dict[str, float]
     moments: dict[str, Moments]
-    levels: dict[str, tuple[str, ...]]
+    levels: Levels
 
     @property
     def feature_names(self) -> list[str]:
@@ -82,23 +83,48 @@ class FeatureState:
         )
         return encoding.encode_levels(to_z_scores(cleaned, self.moments), self.levels)
 
-    def feature_columns(self) -> list[Column | str]:
-        """The features of a prepared frame, in the order of ``feature_names``."""
-        return [*self.spec.dense_names, *encoding.indicators(self.levels)]
+    @property
+    def level_tables(self) -> dict[str, LevelTable]:
+        """The levels that are kept as tables, by category."""
+        return {name: own for name, own in self.levels.items() if isinstance(own, LevelTable)}
+
+    def listed(self) -> Self:
+        """The state with all its levels as lists, so that it needs no table."""
+        return replace(self, levels={name: tuple(own) for name, own in self.levels.items()})
+
+    def narrowed_to(self, features: Collection[str]) -> Self:
+        """A state without tables that is equivalent for a model which reads only ``features``."""
+        few = {
+            name: table.among(f[len(name) + 1 :] for f in features if f.startswith(f"{name}_"))
+            for name, table in self.level_tables.items()
+        }
+        return replace(self, levels={**self.levels, **few})
 
     def to_document(self) -> dict:
-        """The state as plain JSON values."""
-        return asdict(self)
+        """The state as plain JSON values, in which a table of levels is only named."""
+        named = {
+            name: {"name": table.name, "n_levels": len(table)}
+            for name, table in self.level_tables.items()
+        }
+        return asdict(replace(self, levels={**self.levels, **named}))
 
     @classmethod
-    def from_document(cls, document: dict) -> Self:
-        """The inverse of ``to_document``."""
+    def from_document(
+        cls, document: dict, open_table: Callable[[str], DataFrame] | None = None
+    ) -> Self:
+        """The inverse of ``to_document``; ``open_table`` finds a table of levels by its name."""
+
+        def levels(known: list | dict) -> tuple[str, ...] | LevelTable:
+            if isinstance(known, dict):
+                return LevelTable(**known, table=open_table(known["name"]))
+            return tuple(known)
+
         roles = {role: tuple(names) for role, names in document["spec"].items()}
         return cls(
             FeatureSpec(**roles | {"floors": document["spec"]["floors"]}),
             document["medians"],
             {name: Moments(*pair) for name, pair in document["moments"].items()},
-            {name: tuple(known) for name, known in document["levels"].items()},
+            {name: levels(known) for name, known in document["levels"].items()},
         )
 
 
@@ -198,13 +224,15 @@ def wide_features(
     prepared: DataFrame, state: FeatureState, keep: Sequence[str] = (ID, LABEL)
 ) -> DataFrame:
     """The ``keep`` columns and then every feature, each indicator as a column of its own."""
-    columns = [*keep, *state.feature_columns()]
-    return encoding.select_named(prepared, [*keep, *state.feature_names], columns)
+    return encoding.indicator_table(prepared, state.levels, [*keep, *state.spec.dense_names])
 
 
 def feature_matrix(prepared: DataFrame, state: FeatureState) -> DataFrame:
     """``(id, label, features)`` per labelled row; the names are in the metadata of ``features``."""
-    features = F.array(*state.feature_columns()).cast("array<double>")
+    features = F.concat(
+        F.array(*state.spec.dense_names).cast("array<double>"),
+        *(encoding.indicator_list(name, len(known)) for name, known in state.levels.items()),
+    )
     return prepared.where(is_labelled()).select(
         ID,
         F.col(LABEL).alias("label"),
@@ -222,9 +250,15 @@ def state_table(spark: SparkSession, state: FeatureState) -> DataFrame:
         *(
             (name, "level", level, float(index))
             for name, known in state.levels.items()
+            if name not in state.level_tables
             for index, level in enumerate(known)
         ),
     ]
-    return small_table(
+    few = small_table(
         spark, rows, "column_name string, statistic string, level string, fitted_value double"
     )
+    many = [
+        own.table.select(F.lit(name), F.lit("level"), "level", "index").toDF(*few.columns)
+        for name, own in state.level_tables.items()
+    ]
+    return union_by_name([few, *many])

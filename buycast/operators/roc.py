@@ -2,17 +2,22 @@
 
 Inputs have a 0/1 ``purchase`` and a non-missing ``model_score``. Rows are first tallied per
 distinct score, so ties shrink before the shuffle, and the tallies are then spread over ordered
-ranges, so no task ever holds all the scores of one model.
+ranges, so no task ever holds all the scores of one model. For an area, each range is summed up
+where it lies, and only those sums are shuffled again.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buycast.operators.running_totals import RANGE, in_ranges, with_running_totals
+from buycast.operators.running_totals import with_running_totals
 from buycast.schema import LABEL
+from buycast.session import ship_package
 
 MODEL_SCORE = "model_score"
 
@@ -27,17 +32,41 @@ def _tally(
     )
 
 
-def _merge_runs(runs: DataFrame, keys: Sequence[str], order: str, own_points: Column) -> DataFrame:
+def _merge_runs(runs: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Join consecutive runs of scores: a run's positives beat the negatives of all earlier runs.
 
     ``points`` are two for each pair that the positive row wins and one for each tie. They are
     doubles because they outgrow 64 bits, and exact up to a hundred million rows per group.
     """
-    up_to_here = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    up_to_here = Window.partitionBy(*groups).orderBy(MODEL_SCORE)
     negatives_below = F.sum("n_negative").over(up_to_here) - F.col("n_negative")
-    runs = runs.withColumn("points", own_points + 2.0 * F.col("n_positive") * negatives_below)
-    amounts = [name for name in runs.columns if name not in (*keys, order)]
-    return runs.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+    runs = runs.withColumn("points", F.col("points") + 2.0 * F.col("n_positive") * negatives_below)
+    amounts = [name for name in runs.columns if name not in (*groups, MODEL_SCORE)]
+    return runs.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
+def _merge_sorted(runs: pa.RecordBatch, groups: Sequence[str]) -> pa.RecordBatch:
+    """``_merge_runs`` on a sorted batch. A merged run keeps its lowest score."""
+    is_start = np.arange(len(runs)) == 0
+    for name in groups:
+        codes = runs[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        is_start[1:] |= codes[1:] != codes[:-1]
+    starts, keys = np.flatnonzero(is_start), [*groups, MODEL_SCORE]
+    amounts = {name: runs[name].to_numpy() for name in runs.schema.names[len(keys) :]}
+    below = np.cumsum(amounts["n_negative"]) - amounts["n_negative"]
+    below -= below[starts][np.cumsum(is_start) - 1]
+    amounts["points"] = amounts["points"] + 2.0 * amounts["n_positive"] * below
+    sums = [np.add.reduceat(amount, starts) for amount in amounts.values()]
+    return pa.record_batch([*runs.select(keys).take(starts).columns, *sums], schema=runs.schema)
+
+
+def _merge_range(groups: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_run = []
+    for batch in batches:
+        merged = _merge_sorted(pa.concat_batches([*last_run, batch]), groups)
+        yield merged[:-1]
+        last_run = [merged[-1:]]
+    yield from last_run
 
 
 def _n_pairs() -> Column:
@@ -48,9 +77,11 @@ def count_ranked_pairs(
     scored: DataFrame, groups: Sequence[str], also_count: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Per group: the counts behind ``auc``, and the rows that meet each extra condition."""
-    ranged = in_ranges(_tally(scored, groups, also_count), groups, [MODEL_SCORE])
-    per_range = _merge_runs(ranged, [*groups, RANGE], MODEL_SCORE, own_points=_n_pairs())
-    return _merge_runs(per_range, groups, RANGE, own_points=F.col("points"))
+    ship_package(scored.sparkSession)
+    runs = _tally(scored, groups, also_count).withColumn("points", _n_pairs())
+    order = [*groups, MODEL_SCORE]
+    ranged = runs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _merge_runs(ranged.mapInArrow(partial(_merge_range, list(groups)), runs.schema), groups)
 
 
 def auc_fraction() -> tuple[Column, Column]:
@@ -107,14 +138,19 @@ def approximate_auc(
     )
 
 
-def roc_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """One curve point per distinct score, from the highest down, after the origin as point 0."""
-    totals = with_running_totals(
+def counts_from_the_top(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per distinct score: its ``point_no``, and ``tp`` and ``fp`` at or above it, with totals."""
+    return with_running_totals(
         _tally(scored, groups),
         groups,
         [F.desc(MODEL_SCORE)],
         {"point_no": F.lit(1), "tp": F.col("n_positive"), "fp": F.col("n_negative")},
     )
+
+
+def roc_points(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One curve point per distinct score, from the highest down, after the origin as point 0."""
+    totals = counts_from_the_top(scored, groups)
     point = F.struct("point_no", F.col(MODEL_SCORE).alias("threshold"), "tp", "fp")
     origin = F.expr("named_struct('point_no', 0L, 'threshold', double(null), 'tp', 0L, 'fp', 0L)")
     points = F.when(F.col("point_no") == 1, F.array(origin, point)).otherwise(F.array(point))

@@ -11,15 +11,7 @@ from pyspark.sql import functions as F
 
 from buycast.session import checkpointed
 
-RANGE = "_range"
-
-
-def in_ranges(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add a ``RANGE`` number that never falls along ``order`` within a group.
-
-    The cuts are drawn anew on each evaluation, so a plan may read the result only once.
-    """
-    return frame.repartitionByRange(*groups, *order).withColumn(RANGE, F.spark_partition_id())
+_RANGE = "_range"
 
 
 def with_running_totals(
@@ -32,11 +24,13 @@ def with_running_totals(
 
     ``order`` must not tie within a group, and the ``groups`` columns must not be null.
     """
-    ranged = checkpointed(in_ranges(frame, groups, order).withColumns(dict(amounts)))
-    keys = [*groups, RANGE]
+    # The cuts are drawn anew on each evaluation, so they are fixed before being read twice.
+    ranged = frame.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id())
+    ranged = checkpointed(ranged.withColumns(dict(amounts)))
+    keys = [*groups, _RANGE]
 
     whole_group = Window.partitionBy(*groups)
-    so_far = whole_group.orderBy(RANGE)
+    so_far = whole_group.orderBy(_RANGE)
     range_sums = ranged.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
     offsets = range_sums.select(
         *keys,
@@ -49,7 +43,7 @@ def with_running_totals(
         ranged.withColumns({name: F.sum(name).over(in_range) for name in amounts})
         .join(offsets, keys)
         .withColumns({name: F.col(name) + F.col(f"{name}_offset") for name in amounts})
-        .drop(RANGE, *(f"{name}_offset" for name in amounts))
+        .drop(_RANGE, *(f"{name}_offset" for name in amounts))
     )
 
 

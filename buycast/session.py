@@ -101,6 +101,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` with some SQL settings changed, which other threads never see."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value and other.conf.isModifiable(key):
+            other.conf.set(key, value)
+    return other
+
+
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so their Spark jobs share the cluster."""
     inherit = inheritable_thread_target(spark)

@@ -1,17 +1,33 @@
 """Saving a fitted feature state, so that later runs prepare rows without the training table."""
 
-from pyspark.sql import SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from buycast.operators.preparation import FeatureState
-from buycast.sources.storage import read_document, write_document
+from buycast.sources.storage import is_committed, read_document, write_document, write_table
+
+
+def save_level_tables(state: FeatureState, output: str) -> None:
+    """Write the tables that the state's document names into ``output/levels``."""
+    for levels in state.level_tables.values():
+        if not is_committed(levels.table.sparkSession, f"{output}/levels/{levels.name}"):
+            write_table(levels.table, f"{output}/levels", levels.name)
+
+
+def read_level_table(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A table that ``save_level_tables`` wrote."""
+    return spark.read.parquet(f"{output}/levels/{name}")
 
 
 def save_feature_state(spark: SparkSession, state: FeatureState, output: str) -> FeatureState:
     """Write ``output/feature_state`` and return the state as loaded back from there."""
+    save_level_tables(state, output)
     write_document(spark, state.to_document(), output, "feature_state")
     return load_feature_state(spark, output)
 
 
 def load_feature_state(spark: SparkSession, output: str) -> FeatureState:
     """The state that ``save_feature_state`` wrote into ``output``."""
-    return FeatureState.from_document(read_document(spark, output, "feature_state"))
+    document = read_document(spark, output, "feature_state")
+    return FeatureState.from_document(document, partial(read_level_table, spark, output))

@@ -1,9 +1,12 @@
+import inspect
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from buycast.operators import encoding
+from buycast.catalog import named_queries
+from buycast.operators import encoding, lookups
 from buycast.operators.frames import fingerprint, rename_by_position, small_table
 from buycast.operators.preparation import FeatureSpec, fit_feature_state
 from buycast.plans import features as queries
@@ -94,9 +97,19 @@ def test_many_levels_are_numbered_like_few(spark):
     support.assert_same_rows(encoded.collect(), [(i, i if i < 300 else None) for i in range(400)])
 
 
-def test_a_column_of_keys_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="too many levels"):
-        encoding.fit_levels(spark.range(50), {"id": F.col("id")}, max_levels=49)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "one_hot", "feature_state", "prepare_features_per_table", "features_and_label",
+        "feature_export", "score_all_models", "stream_prepare_features",
+    ],
+)
+def test_levels_kept_as_tables_give_the_same_results(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(encoding, "MAX_LISTED_LEVELS", 5)
+    monkeypatch.setattr(lookups, "MAX_LOOKUP_BYTES", 0)
+    query = named_queries()[name]
+    statement = getattr(inspect.getmodule(query), f"{name.upper()}_SQL")
+    support.assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
 
 
 def test_a_table_of_another_width_is_refused(spark):
