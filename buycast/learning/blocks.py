@@ -2,34 +2,31 @@
 
 This is the only module that uses RDDs. Boosting runs thousands of short passes over the same
 cached blocks, and planning each as a SQL query would double its time. Blocks are rebuilt from
-their lineage or their last checkpoint when an executor is lost.
+their lineage, and margins from their last checkpoint, when an executor is lost.
 """
 
 import gc
 import math
 import operator
 import pickle
-from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, partial
 from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from buycast.learning.layout import to_values
 from buycast.session import shared_folder, ship_package
 
-# One pass answers requests for about this many numbers; further requests wait for the next.
-MAX_SUMS_PER_PASS = 2**22
-# Partial sums are fetched directly up to this many numbers in all, and else added by a shuffle.
-MAX_FETCHED_SUMS = 2**21
-# The shuffle sends sums in pieces of this length, and no task adds more than _FAN_IN of a piece.
-_PIECE_LENGTH = 2**17
-_FAN_IN = 64
+# One step of the reduction adds about this many numbers, from 4 to 64 partitions.
+MAX_FETCHED_SUMS = 2**24
 _UPDATES_PER_CHECKPOINT = 10
 
+type Margins = dict[int, np.ndarray]
+
 
 class Block(NamedTuple):
     """Some training rows. ``values`` has one row per column; the rest has one entry per row."""
@@ -38,7 +35,7 @@ class Block(NamedTuple):
     label: np.ndarray
     subsets: np.ndarray
     lot: np.ndarray
-    margins: dict[int, np.ndarray]
+    margins: Margins
 
     def in_subset(self, bit: int) -> np.ndarray:
         """Which rows belong to the subset with this bit."""
@@ -54,87 +51,60 @@ def draw_multiplier(*seeds: int) -> int:
     return int(np.random.default_rng(seeds).integers(2**32)) | 1
 
 
-# A request is anything with a ``size``; a measure yields that many numbers for each request.
-type Measure = Callable[[Block, Sequence[Any]], Iterable[np.ndarray]]
-type Training[T] = Generator[Any, np.ndarray, T]
-# A stretch of partial sums, keyed by where it starts and by the partitions it came from.
-type Piece = tuple[tuple[int, int], np.ndarray]
+# A request is anything with a ``size``. A measure adds a block to that many sums per request.
+type Measure = Callable[[Block, Sequence[Any], Sequence[np.ndarray]], None]
 
 
 class Blocks:
-    """A cached, distributed collection of blocks."""
+    """Blocks that are cached once, with their changing margins cached apart beside them."""
 
-    def __init__(self, rdd: RDD, updates: int = 0):
-        self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._n_partitions = rdd.getNumPartitions()
-        self._updates = updates
+    def __init__(self, rows: RDD, margins: RDD | None = None, updates: int = 0):
+        self._rows, self._updates = rows, updates
+        self._cached = (margins or rows).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        # The union of RDDs that share a partitioner is taken partition by partition.
+        self._rdd = rows.union(margins).mapPartitions(_with_margins, True) if margins else rows
+        self._n_partitions = rows.getNumPartitions()
 
     @classmethod
-    def pack(
-        cls, rows: DataFrame, block_rows: int, encode: Callable[[np.ndarray], np.ndarray]
-    ) -> Self:
-        """Pack a frame of the label, the subset bits, a row hash and then the value columns."""
+    def pack(cls, rows: DataFrame, block_rows: int, encode: Callable, updatable: bool) -> Self:
+        """Pack a frame of the label, the subset bits, a row hash and then the value columns.
+
+        Blocks that are to get margins must come out the same each time ``rows`` is computed.
+        """
         shared_folder(rows.sparkSession)
         ship_package(rows.sparkSession)
         packed = rows.mapInArrow(partial(_pack, block_rows, encode), "block binary")
-        return cls(packed.rdd.map(lambda row: pickle.loads(row.block)))
-
-    def updated(self, change: Callable[[Block], Block]) -> "Blocks":
-        """Changed blocks, computed during their first pass. Release these only after it."""
-        rdd = self._rdd
-        if rdd.isCheckpointed():
-            # A fresh handle forgets its ancestors, so that Spark can clean up their checkpoints.
-            rdd = RDD(rdd._jrdd, rdd.context, rdd._jrdd_deserializer)
-        changed = Blocks(rdd.map(change), self._updates + 1)
-        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
-            changed._rdd.checkpoint()
+        keyed = packed.selectExpr("spark_partition_id()", "block").rdd
+        if updatable:
+            keyed = keyed.partitionBy(keyed.getNumPartitions(), int)
+        return cls(keyed.map(lambda pair: pickle.loads(pair[1]), True))
+
+    def updated(self, change: Callable[[Block], Margins]) -> "Blocks":
+        """The blocks with new margins, computed in their first pass. Release these after it."""
+        margins = self._rdd.map(change, True)
+        changed = Blocks(self._rows, margins, self._updates + 1)
+        if changed._updates % _UPDATES_PER_CHECKPOINT == 0:
+            margins.checkpoint()
         return changed
 
     def total(self, measure: Measure, requests: Sequence[Any]) -> list[np.ndarray]:
         """For each request, the sum of ``measure`` over all blocks, in one Spark job."""
         ends = np.cumsum([request.size for request in requests])
-        length = int(ends[-1])
-        sum_partition = partial(_sum_partition, measure, requests, _PIECE_LENGTH)
-        pieces = self._rdd.mapPartitionsWithIndex(sum_partition)
-        n_sources = self._n_partitions
-        while n_sources > 1 and (n_sources > _FAN_IN or n_sources * length > MAX_FETCHED_SUMS):
-            n_sources = math.ceil(n_sources / _FAN_IN)
-            n_keys = n_sources * math.ceil(length / _PIECE_LENGTH)
-            n_tasks = min(n_keys, pieces.context.defaultParallelism)
-            pieces = pieces.map(partial(_join_neighbours, _FAN_IN))
-            pieces = pieces.reduceByKey(operator.add, n_tasks)
-        sums = np.zeros(length)
-        for (start, _), piece in pieces.collect():
-            sums[start : start + len(piece)] += piece
-        return np.split(sums, ends[:-1])
+        fan_in = min(max(MAX_FETCHED_SUMS // ends[-1], 4), 64)
+        depth = max(math.ceil(math.log(self._n_partitions, fan_in)), 1)
+        partial_sums = self._rdd.mapPartitions(partial(_sum_partition, measure, requests, ends))
+        return np.split(partial_sums.treeReduce(operator.add, depth), ends[:-1])
+
+    def to_frame(
+        self, spark: SparkSession, rows_of: Callable[[Block], Iterable[pa.RecordBatch]], ddl: str
+    ) -> DataFrame:
+        """The rows that ``rows_of`` makes from each block."""
+        batches = self._rdd.flatMap(rows_of).map(lambda batch: (pickle.dumps(batch),))
+        return spark.createDataFrame(batches, "batch binary").mapInArrow(_unpack, ddl)
 
     def release(self) -> None:
-        """Free the cache."""
-        self._rdd.unpersist()
-
-
-def train_together[T](
-    trainings: Sequence[Training[T]], answer: Callable[[list], list[np.ndarray]]
-) -> list[T]:
-    """Run generators that yield requests and are sent their sums, sharing passes among them."""
-    results, waiting = {}, {}
-    replies = dict.fromkeys(range(len(trainings)))
-    while True:
-        for number, reply in replies.items():
-            try:
-                waiting[number] = trainings[number].send(reply)
-            except StopIteration as finished:
-                results[number] = finished.value
-                waiting.pop(number, None)
-        if not waiting:
-            return [results[number] for number in range(len(trainings))]
-        served, size = [], 0
-        for number, request in waiting.items():
-            size += request.size
-            if served and size > MAX_SUMS_PER_PASS:
-                break
-            served.append(number)
-        replies = dict(zip(served, answer([waiting[number] for number in served]), strict=True))
+        """Free the cache of the margins, or of the blocks themselves if they have none."""
+        self._cached.unpersist()
 
 
 def _pack(
@@ -147,6 +117,10 @@ def _pack(
         yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pickle.loads(cell.as_py()) for batch in batches for cell in batch["batch"])
+
+
 def _regroup(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     held = []
     for batch in batches:
@@ -159,6 +133,15 @@ def _regroup(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
+def _with_margins(blocks_then_margins: Iterable[Block | Margins]) -> Iterator[Block]:
+    blocks = []
+    for item in blocks_then_margins:
+        if isinstance(item, Block):
+            blocks.append(item)
+        else:
+            yield blocks.pop(0)._replace(margins=item)
+
+
 @cache
 def _exempt_imports_from_collection() -> None:
     """Spark collects garbage after every task; walking the imported modules takes 30 ms."""
@@ -166,20 +149,11 @@ def _exempt_imports_from_collection() -> None:
 
 
 def _sum_partition(
-    measure: Measure,
-    requests: Sequence[Any],
-    piece_length: int,
-    partition: int,
-    blocks: Iterable[Block],
-) -> Iterator[Piece]:
+    measure: Measure, requests: Sequence[Any], ends: np.ndarray, blocks: Iterable[Block]
+) -> Iterator[np.ndarray]:
     _exempt_imports_from_collection()
-    sums = np.zeros(sum(request.size for request in requests))
+    sums = np.zeros(ends[-1])
+    per_request = np.split(sums, ends[:-1])
     for block in blocks:
-        sums += np.concatenate(list(measure(block, requests)))
-    for start in range(0, len(sums), piece_length):
-        yield (start, partition), sums[start : start + piece_length]
-
-
-def _join_neighbours(fan_in: int, piece: Piece) -> Piece:
-    (start, source), sums = piece
-    return (start, source // fan_in), sums
+        measure(block, requests, per_request)
+    yield sums

@@ -1,7 +1,7 @@
 """Training boosted trees. Many boosters advance one tree level in the same pass."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import batched
@@ -10,15 +10,16 @@ from typing import NamedTuple, Self
 import numpy as np
 
 from buycast.learning.bins import Bins
-from buycast.learning.blocks import Block, Blocks, Training, draw_multiplier, train_together
+from buycast.learning.blocks import Block, Blocks, Margins, draw_multiplier
 from buycast.learning.growing import TreeRules, grow, to_tree
 from buycast.learning.histograms import HistogramRequest, measure_histograms
 from buycast.learning.learners import Fit
+from buycast.learning.lockstep import Training, train_together
 from buycast.learning.models import Model, Tree, TreeModel, logistic
 from buycast.learning.training_set import TrainingSet
 
 # Each booster in a run caches four bytes of margin per row.
-MAX_BOOSTERS_PER_RUN = 48
+MAX_BOOSTERS_PER_RUN = 64
 # Tasks apply the newest trees anew in every pass. Writing them into the cached margins costs
 # about as much as applying this many splits, so it is done once that many have been applied.
 _SPLITS_PER_REFRESH = 1500
@@ -52,15 +53,15 @@ def _margin(block: Block, booster: int) -> np.ndarray:
     return block.margins[booster] if known else np.zeros(len(block.label), np.float32)
 
 
-def _add_trees(new_trees: Mapping[int, Sequence[Tree]], block: Block) -> Block:
-    """The block with the margins of just these boosters, brought up to date."""
+def _add_trees(new_trees: Mapping[int, Sequence[Tree]], block: Block) -> Margins:
+    """The block's margins of just these boosters, brought up to date."""
     margins = {}
     for booster, trees in new_trees.items():
         margin = _margin(block, booster)
         for splits, values in trees:
             margin = margin + Tree(splits, values.astype(np.float32)).predict(block.values)
         margins[booster] = margin
-    return block._replace(margins=margins)
+    return margins
 
 
 def _measure(
@@ -68,19 +69,24 @@ def _measure(
     new_trees: Mapping[int, Sequence[Tree]],
     block: Block,
     requests: Sequence[HistogramRequest],
-) -> Iterator[np.ndarray]:
-    return measure_histograms(bins, _add_trees(new_trees, block), requests)
+    sums: Sequence[np.ndarray],
+) -> None:
+    measure_histograms(bins, block._replace(margins=_add_trees(new_trees, block)), requests, sums)
 
 
 class BoostingRun:
-    """Boosters that train side by side and can be continued. Use it in a ``with`` block."""
+    """Boosters of equal ``max_bins`` that train side by side and can be continued.
+
+    Use it in a ``with`` block. ``trees`` holds each booster's trees, which route bin codes.
+    """
 
     def __init__(self, training: TrainingSet, fits: Sequence[Fit]):
         self._training = training
         self._fits = fits
-        self._bins = training.bins()
-        self._blocks = training.codes()
-        self._trees = [[] for _ in fits]
+        self._bins = training.bins(fits[0].learner.max_bins)
+        self._codes = self._blocks = training.codes(fits[0].learner.max_bins)
+        self.trees = [[] for _ in fits]
+        self._decoded = [[] for _ in fits]
         self._n_cached = [0] * len(fits)
         self._splits_applied = 0
 
@@ -95,8 +101,8 @@ class BoostingRun:
         numbers = range(len(self._fits))
         train_together([self._boost(number, up_to) for number in numbers], self._answer)
         return [
-            TreeModel("boosted", self._intercept(fit), tuple(map(self._bins.decode, trees)))
-            for fit, trees in zip(self._fits, self._trees, strict=True)
+            TreeModel("boosted", self._intercept(fit), tuple(trees))
+            for fit, trees in zip(self._fits, self._decoded, strict=True)
         ]
 
     def _intercept(self, fit: Fit) -> float:
@@ -104,7 +110,7 @@ class BoostingRun:
         return math.log(positives / negatives) if fit.learner.from_log_odds else 0.0
 
     def _boost(self, number: int, up_to: float) -> Training[None]:
-        fit, trees = self._fits[number], self._trees[number]
+        fit, trees = self._fits[number], self.trees[number]
         learner, n_features = fit.learner, self._bins.n_features
         rules = TreeRules(
             max_depth=learner.max_depth,
@@ -129,18 +135,19 @@ class BoostingRun:
             features = features.astype(np.min_scalar_type(n_features))
             root = yield from grow(target, rules, self._bins, features)
             trees.append(to_tree(root, rules, learner.rate))
+            self._decoded[number].append(self._bins.decode(trees[-1]))
 
     def _answer(self, requests: list[HistogramRequest]) -> list[np.ndarray]:
         new_trees = {
             number: trees[self._n_cached[number] :]
-            for number, trees in enumerate(self._trees)
+            for number, trees in enumerate(self.trees)
             if len(trees) < self._fits[number].learner.rounds
         }
         self._splits_applied += sum(len(t.values) for trees in new_trees.values() for t in trees)
         before = self._blocks
         if self._splits_applied >= _SPLITS_PER_REFRESH:
             self._blocks = before.updated(partial(_add_trees, new_trees))
-            self._n_cached = [len(trees) for trees in self._trees]
+            self._n_cached = [len(trees) for trees in self.trees]
             self._splits_applied = 0
             new_trees = dict.fromkeys(new_trees, ())
         try:
@@ -150,7 +157,7 @@ class BoostingRun:
                 self._release(before)
 
     def _release(self, blocks: Blocks) -> None:
-        if blocks is not self._training.codes():
+        if blocks is not self._codes:
             blocks.release()
 
 

@@ -1,25 +1,23 @@
 """The one entry point for training: any mix of learners and subsets in, models out."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from buycast.learning.boosting import fit_boosters
 from buycast.learning.forest import fit_forests
-from buycast.learning.learners import Boosting, Fit, Forest, Learner, Logistic, SupportVector
+from buycast.learning.learners import Boosting, Fit, Forest, Learner
 from buycast.learning.linear import fit_linear
 from buycast.learning.models import Model
 from buycast.learning.scoring import ModelSet
 from buycast.learning.training_set import TrainingSet
-from buycast.learning.wide import fit_wide
 from buycast.operators.preparation import FeatureState, fit_feature_state
 from buycast.schema import ID
 from buycast.session import concurrently
 
-# The Hessian over this many features takes 32 MB.
-MAX_NEWTON_FEATURES = 2048
+_TREE_TRAINERS = {Forest: fit_forests, Boosting: fit_boosters}
 
 
 def fit_models[K](training: TrainingSet, fits: Mapping[K, Fit]) -> dict[K, Model]:
@@ -32,10 +30,11 @@ def fit_models[K](training: TrainingSet, fits: Mapping[K, Fit]) -> dict[K, Model
                 f"training needs both classes, but subset {fit.subset!r} has {negatives} rows "
                 f"of class 0 and {positives} of class 1"
             )
-        by_trainer[_trainer(fit.learner, training.layout.n_features)][key] = fit
+        trainer = _TREE_TRAINERS.get(type(fit.learner), fit_linear)
+        by_trainer[trainer, getattr(fit.learner, "max_bins", None)][key] = fit
     trained = concurrently(
         training.spark,
-        [partial(trainer, training, list(own.values())) for trainer, own in by_trainer.items()],
+        [partial(run, training, list(own.values())) for (run, _), own in by_trainer.items()],
     )
     models = {}
     for own, own_models in zip(by_trainer.values(), trained, strict=True):
@@ -43,17 +42,6 @@ def fit_models[K](training: TrainingSet, fits: Mapping[K, Fit]) -> dict[K, Model
     return {key: models[key] for key in fits}
 
 
-def _trainer(learner: Learner, n_features: int) -> Callable[[TrainingSet, list[Fit]], list[Model]]:
-    match learner:
-        case Forest():
-            return fit_forests
-        case Boosting():
-            return fit_boosters
-        case Logistic() | SupportVector(kernel="linear") if n_features > MAX_NEWTON_FEATURES:
-            return fit_wide
-    return fit_linear
-
-
 def train(
     customers: DataFrame,
     learners: Mapping[str, Learner],

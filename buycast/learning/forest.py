@@ -8,10 +8,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from buycast.learning.blocks import Block, Training, draw_multiplier, train_together
+from buycast.learning.blocks import Block, draw_multiplier
 from buycast.learning.growing import Node, TreeRules, grow, to_tree
 from buycast.learning.histograms import measure_histograms
 from buycast.learning.learners import Fit, Forest
+from buycast.learning.lockstep import Training, train_together
 from buycast.learning.models import Model, TreeModel
 from buycast.learning.training_set import TrainingSet
 
@@ -41,8 +42,9 @@ class _Resample(NamedTuple):
 
 
 def fit_forests(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
-    """Train all ``fits``. A forest with fewer or shallower trees is cut from a larger one."""
-    bins = training.bins()
+    """Train ``fits`` of equal ``max_bins``. A smaller or shallower forest is cut from a larger."""
+    max_bins = fits[0].learner.max_bins
+    bins = training.bins(max_bins)
 
     def seedlings(fit: Fit) -> list[tuple[Fit, int]]:
         n_features = _features_per_split(fit.learner, bins.n_features)
@@ -55,7 +57,7 @@ def fit_forests(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
             depths[seedling] = max(depths.get(seedling, 0), fit.learner.max_depth)
     grown = train_together(
         [_grow_tree(training, *seedling, depth) for seedling, depth in depths.items()],
-        partial(training.codes().total, partial(measure_histograms, bins)),
+        partial(training.codes(max_bins).total, partial(measure_histograms, bins)),
     )
     roots = dict(zip(depths, grown, strict=True))
 
@@ -79,7 +81,7 @@ def _rules(learner: Forest, max_depth: int) -> TreeRules:
 
 
 def _grow_tree(training: TrainingSet, fit: Fit, number: int, max_depth: int) -> Training[Node]:
-    learner, bins = fit.learner, training.bins()
+    learner, bins = fit.learner, training.bins(fit.learner.max_bins)
     random = np.random.default_rng([learner.seed, number, 1])
 
     def draw_features(n_nodes: int) -> np.ndarray:

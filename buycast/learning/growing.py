@@ -17,8 +17,8 @@ from typing import NamedTuple
 import numpy as np
 
 from buycast.learning.bins import Bins
-from buycast.learning.blocks import Training
 from buycast.learning.histograms import HistogramRequest, Target
+from buycast.learning.lockstep import Training
 from buycast.learning.models import Split, Tree
 
 # A gain below this share of the parent's score is rounding noise.

@@ -1,6 +1,6 @@
 """What tasks compute for tree learners: sums over the rows that each candidate split would move."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -39,13 +39,13 @@ class HistogramRequest(NamedTuple):
 
 
 def measure_histograms(
-    bins: Bins, block: Block, requests: Sequence[HistogramRequest]
-) -> Iterator[np.ndarray]:
+    bins: Bins, block: Block, requests: Sequence[HistogramRequest], sums: Sequence[np.ndarray]
+) -> None:
     """Runs in tasks."""
     # Flags are nearly always 0, and a column's first bin is never needed.
     mostly_zero = [4 * np.count_nonzero(codes) < len(codes) for codes in block.values]
-    for request in requests:
-        yield _histogram(bins, block, request, mostly_zero).ravel()
+    for request, own_sums in zip(requests, sums, strict=True):
+        own_sums += _histogram(bins, block, request, mostly_zero).ravel()
 
 
 def _histogram(

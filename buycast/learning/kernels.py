@@ -75,6 +75,10 @@ class KernelFeatures(NamedTuple):
         """The number of explicit features."""
         return len(self.whitening)
 
+    def sparse_features(self) -> dict[int, range]:
+        """There are none: every explicit feature is dense."""
+        return {}
+
     def expand(self, values: np.ndarray) -> np.ndarray:
         """The array with one row per explicit feature."""
         return self.whitening @ self.landmarks.similarity(values, self.layout)

@@ -10,6 +10,9 @@ from buycast.functions.sql_text import quoted
 from buycast.operators.encoding import index_name
 from buycast.operators.preparation import FeatureState
 
+# Up to this many levels are cheaper to multiply out as indicators than to sum by level number.
+_FEW_LEVELS = 12
+
 
 class Layout(NamedTuple):
     """An array has one row per *column*: the dense features, then one level number per category.
@@ -48,11 +51,16 @@ class Layout(NamedTuple):
                 return column, feature - span.start
         return feature, None
 
+    def sparse_features(self) -> dict[int, range]:
+        """The ``level_features`` of the categories that are never spread into indicators."""
+        return {c: span for c, span in self.level_features().items() if len(span) > _FEW_LEVELS}
+
     def expand(self, values: np.ndarray) -> np.ndarray:
-        """The array with one row per feature."""
+        """The array with one row per feature that is not sparse."""
         indicators = [
             values[column] == np.arange(len(span))[:, None]
             for column, span in self.level_features().items()
+            if len(span) <= _FEW_LEVELS
         ]
         return np.vstack([values[: self.n_dense], *indicators])
 

@@ -7,6 +7,7 @@ from typing import ClassVar, NamedTuple
 from buycast.operators.weights import ClassWeight
 
 ALL_ROWS = "all"
+MAX_BINS = 64
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
 
 
@@ -56,7 +57,8 @@ class Forest:
     """Gini trees on resamples with replacement.
 
     ``max_features`` is how many features each split may choose from: a count, a share if it is
-    below 1, or None for all.
+    below 1, or None for all. A number with up to ``max_bins`` values can be split between any
+    two. Others are cut into that many equal shares, and both tails a quarter as often again.
     """
 
     trees: int = 50
@@ -64,12 +66,14 @@ class Forest:
     max_features: float | None = 0.5
     min_leaf_rows: int = 11
     min_split_rows: int = 30
+    max_bins: int = MAX_BINS
     class_weight: ClassWeight = "none"
     seed: int = 0
 
     def __post_init__(self) -> None:
         _require(self.trees > 0 and self.max_depth > 0, "trees and max_depth must be positive")
         _require(self.max_features is None or self.max_features > 0, "max_features must exceed 0")
+        _require(self.max_bins > 1, "max_bins must exceed 1")
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,7 @@ class Boosting:
     if ``max_leaves`` is None, and else best leaf first. Each tree sees ``column_share`` of the
     features and ``row_share`` of the rows, which are redrawn every ``redraw_every`` rounds.
     Boosting starts from the unweighted log odds if ``from_log_odds``, and else from even odds.
+    ``max_bins`` is as in ``Forest``.
     """
 
     rate: float = 0.1
@@ -96,6 +101,7 @@ class Boosting:
     redraw_every: int = 1
     column_share: float = 1.0
     from_log_odds: bool = True
+    max_bins: int = MAX_BINS
     class_weight: ClassWeight = "none"
     seed: int = 0
 
@@ -105,6 +111,7 @@ class Boosting:
             "rate, rounds, max_depth and redraw_every must be positive",
         )
         _require(self.max_leaves is None or self.max_leaves > 1, "max_leaves must exceed 1")
+        _require(self.max_bins > 1, "max_bins must exceed 1")
         _require(
             min(self.l1, self.l2, self.min_gain, self.min_leaf_weight) >= 0,
             "l1, l2, min_gain and min_leaf_weight must not be negative",

@@ -9,10 +9,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import functions as F
 
-from buycast.learning.blocks import train_together
 from buycast.learning.kernels import KernelFeatures, Landmarks
 from buycast.learning.layout import value_columns
 from buycast.learning.learners import Fit, SupportVector
+from buycast.learning.lockstep import train_together
 from buycast.learning.models import KernelModel, LinearModel, Model
 from buycast.learning.newton import Loss, Objective, Point, Solution, measure_losses, minimise
 from buycast.learning.training_set import TrainingSet

@@ -16,6 +16,8 @@ from buycast.learning.layout import Layout
 # The leaf that is split, the column tested, a threshold or level, and whether it is a level.
 type Split = tuple[int, int, float, bool]
 
+_SWEPT_SPLITS = 127
+
 
 def logistic(margin: np.ndarray) -> np.ndarray:
     """The probabilities that have these log odds."""
@@ -27,14 +29,22 @@ def route(values: np.ndarray, splits: Sequence[Split]) -> np.ndarray:
     """The leaf of every row.
 
     Rows start in leaf 0. Split k, counted from 1, moves the rows of its leaf that lie above the
-    threshold, or have the level, into the new leaf k.
+    threshold, or have the level, into the new leaf k. The first splits, whose leaves are large,
+    sweep over all rows, which is faster than picking rows out. Later ones touch only their own
+    leaf, so that the cost per row grows with the depth and not with the number of leaves.
     """
     leaves = np.zeros(values.shape[1], np.min_scalar_type(len(splits)))
-    step = leaves.dtype.type
+    step, rows_in = leaves.dtype.type, {}
     for new_leaf, (leaf, column, threshold, is_level) in enumerate(splits, start=1):
-        moves = values[column] == threshold if is_level else values[column] > threshold
-        moves &= leaves == leaf
-        leaves += moves.view(np.uint8) * step(new_leaf - leaf)
+        test = np.equal if is_level else np.greater
+        if new_leaf <= _SWEPT_SPLITS:
+            moves = test(values[column], threshold) & (leaves == leaf)
+            leaves += moves.view(np.uint8) * step(new_leaf - leaf)
+        else:
+            rows = rows_in[leaf] if leaf in rows_in else np.flatnonzero(leaves == leaf)
+            moves = test(values[column].take(rows), threshold)
+            rows_in[leaf], rows_in[new_leaf] = rows[~moves], rows[moves]
+            leaves[rows_in[new_leaf]] = new_leaf
     return leaves
 
 

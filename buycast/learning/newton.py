@@ -1,23 +1,27 @@
 """Newton's method for penalised logistic and hinge loss.
 
 Each step needs one pass, which sums the loss, its gradient and its Hessian; a fit takes five to
-twenty steps however badly the features are scaled. Both losses have the form
+twenty steps however badly the features are scaled. Categories are summed by level number, so a
+pass is linear in the rows and a step linear in the levels. Both losses have the form
 ``softness * log(1 + exp((offset - y * margin) / softness))``. Log loss has offset 0 and softness
 1. Hinge loss has offset 1, and is approached by lowering the softness until the duality gap
 shows that the true hinge objective is nearly minimal.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
-from buycast.learning.blocks import Block, Training
+from buycast.learning.blocks import Block
 from buycast.learning.kernels import KernelFeatures
 from buycast.learning.layout import Layout
+from buycast.learning.lockstep import Training
+from buycast.learning.quadratic import Quadratic
 
-MAX_PASSES = 100
+MAX_PASSES = 300
 # Shares of the objective: what a step must still promise, and the duality gap that is accepted.
 _LOG_LOSS_TOLERANCE = 1e-9
 _HINGE_TOLERANCE = 3e-4
@@ -35,6 +39,14 @@ class Loss(NamedTuple):
     class_weights: tuple[float, float]
     is_hinge: bool
 
+    @property
+    def core(self) -> np.ndarray:
+        """The positions of the weights that are not summed by level number, intercept last."""
+        is_core = np.ones(self.basis.n_features + 1, bool)
+        for span in self.basis.sparse_features().values():
+            is_core[span.start : span.stop] = False
+        return np.flatnonzero(is_core)
+
 
 class Objective(NamedTuple):
     """``c`` times a loss plus a penalty. The last weight is the intercept, and is not penalised."""
@@ -52,9 +64,18 @@ class Objective(NamedTuple):
         """The value of the whole objective."""
         return self.c * point.loss + self.penalty_at(point.weights)
 
+    def promise(self, point: "Point", target: np.ndarray) -> float:
+        """How much lower the objective would be at ``target`` if the loss were linear."""
+        saved = self.penalty_at(point.weights) - self.penalty_at(target)
+        return saved - self.c * point.gradient @ (target - point.weights)
+
 
 class Point(NamedTuple):
-    """A loss with its derivatives at some weights. It serves every objective with that loss."""
+    """A loss with its derivatives at some weights. It serves every objective with that loss.
+
+    ``hessian`` has a row per weight but a column only per core weight. An indicator is its own
+    square, so the intercept's column also holds each level's diagonal entry.
+    """
 
     weights: np.ndarray
     softness: float
@@ -79,35 +100,62 @@ class _Request(NamedTuple):
 
     @property
     def size(self) -> int:
-        return 2 + len(self.weights) * (1 + len(self.weights))
+        return 2 + len(self.weights) * (1 + len(self.loss.core))
+
+
+class _Design(NamedTuple):
+    """A subset's rows of a block: their core features, and the rows sorted by each category."""
+
+    label: np.ndarray
+    core: np.ndarray
+    matrix: np.ndarray
+    by_level: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 
+def _design(block: Block, loss: Loss) -> _Design:
+    rows = np.flatnonzero(block.in_subset(loss.subset_bit))
+    values, by_level = block.values.take(rows, axis=1), []
+    for column, span in loss.basis.sparse_features().items():
+        levels = values[column].astype(np.int32)
+        order = levels.argsort()[np.count_nonzero(levels < 0) :]
+        features = span.start + levels[order]
+        by_level.append((order, features, np.flatnonzero(np.diff(features, prepend=-1))))
+    matrix = np.vstack([loss.basis.expand(values), np.ones(len(rows))])
+    return _Design(block.label[rows], loss.core, matrix, by_level)
 
-def measure_losses(block: Block, requests: Sequence[_Request]) -> Iterator[np.ndarray]:
-    """Runs in tasks. Consecutive requests on the same rows and features share one design matrix."""
-    for _, alike in groupby(requests, lambda r: (id(r.loss.basis), r.loss.subset_bit)):
+
+def measure_losses(block: Block, requests: Sequence[_Request], sums: Sequence[np.ndarray]) -> None:
+    """Runs in tasks. Consecutive requests on the same rows and features share one design."""
+    pairs = zip(requests, sums, strict=True)
+    for _, alike in groupby(pairs, lambda pair: (id(pair[0].loss.basis), pair[0].loss.subset_bit)):
         alike = list(alike)
-        rows = np.flatnonzero(block.in_subset(alike[0].loss.subset_bit))
-        features = alike[0].loss.basis.expand(block.values.take(rows, axis=1))
-        design = np.vstack([features, np.ones(len(rows))])
-        for request in alike:
-            yield _loss_sums(design, block.label[rows], request)
+        design = _design(block, alike[0][0].loss)
+        for request, own_sums in alike:
+            _add_loss(design, request, own_sums)
 
 
-def _loss_sums(design: np.ndarray, label: np.ndarray, request: _Request) -> np.ndarray:
+def _add_loss(design: _Design, request: _Request, sums: np.ndarray) -> None:
     loss, weights, softness = request
-    row_weight, sign = np.take(loss.class_weights, label), 2.0 * label - 1
-    shortfall = float(loss.is_hinge) - sign * (weights @ design)
+    margin = weights[design.core] @ design.matrix
+    for order, features, _ in design.by_level:
+        margin[order] += weights.take(features)
+    row_weight, sign = np.take(loss.class_weights, design.label), 2.0 * design.label - 1
+    shortfall = float(loss.is_hinge) - sign * margin
     tail = np.exp(-np.minimum(np.abs(shortfall) / softness, 100))
     pull = np.where(shortfall > 0, 1, tail) / (1 + tail)
     hinge = np.maximum(shortfall, 0)
-    value = row_weight @ (hinge + softness * np.log1p(tail))
-    gap = row_weight @ (hinge - pull * shortfall)
-    gradient = design @ (-sign * pull * row_weight)
-    curvature = tail / (softness * (1 + tail) ** 2)
+    sums[0] += row_weight @ (hinge + softness * np.log1p(tail))
+    sums[1] += row_weight @ (hinge - pull * shortfall)
+
+    slope, curvature = -sign * pull * row_weight, tail / (softness * (1 + tail) ** 2)
     if loss.is_hinge:
         curvature += _DISTANT_CURVATURE / np.sqrt(softness**2 + shortfall**2)
-    scaled = design * np.sqrt(row_weight * curvature)
-    return np.concatenate([[value, gap], gradient, (scaled @ scaled.T).ravel()])
+    root = np.sqrt(row_weight * curvature)
+    scaled, derivatives = design.matrix * root, sums[2:].reshape(len(weights), -1)
+    derivatives[design.core] += np.column_stack([design.matrix @ slope, scaled @ scaled.T])
+    for order, features, starts in design.by_level:
+        terms = np.vstack([slope, scaled * root]).take(order, axis=1)
+        derivatives[features[starts]] += np.add.reduceat(terms, starts, axis=1).T
 
 
 def minimise(objective: Objective, start: Point | None = None) -> Training[Solution]:
@@ -118,13 +166,11 @@ def minimise(objective: Objective, start: Point | None = None) -> Training[Solut
     length = 1.0
     for _ in range(MAX_PASSES):
         value, gap = objective.value_at(point), objective.c * point.gap
-        target = _quadratic_minimum(objective, point)
-        step = target - point.weights
-        promised = (
-            objective.penalty_at(point.weights)
-            - objective.penalty_at(target)
-            - objective.c * point.gradient @ step
-        )
+        # With several wide categories, the one that promises most moves along with the core.
+        spans = list(loss.basis.sparse_features().values()) or [range(0)]
+        targets = [_quadratic_minimum(objective, point, span) for span in spans]
+        target = max(targets, key=partial(objective.promise, point))
+        step, promised = target - point.weights, objective.promise(point, target)
         if not loss.is_hinge:
             if promised <= _LOG_LOSS_TOLERANCE * value:
                 return Solution(target, True, point)
@@ -146,46 +192,31 @@ def _measure(loss: Loss, weights: np.ndarray, softness: float) -> Training[Point
     sums = yield _Request(loss, weights, softness)
     if not np.isfinite(sums).all():
         raise ValueError("the features hold infinite values, or values too large to square")
-    n = len(weights)
-    return Point(weights, softness, sums[0], sums[1], sums[2 : 2 + n], sums[2 + n :].reshape(n, n))
-
-
-def _quadratic_minimum(objective: Objective, point: Point) -> np.ndarray:
-    """The weights that minimise the penalty plus the loss's second-order expansion."""
-    penalised = np.append(np.ones(len(point.weights) - 1), 0.0)
-    # Indicators add up to the intercept, so the Hessian is singular without a little damping.
-    damping = np.diag(1e-10 * np.diag(point.hessian) + 1e-12)
-    curvature = objective.c * (point.hessian + damping)
-    pull = curvature @ point.weights - objective.c * point.gradient
+    derivatives = sums[2:].reshape(len(weights), -1)
+    return Point(weights, softness, sums[0], sums[1], derivatives[:, 0], derivatives[:, 1:])
+
+
+def _quadratic_minimum(objective: Objective, point: Point, span: range) -> np.ndarray:
+    """The minimum of the penalty and the loss's expansion, if only the core and ``span`` move."""
+    core, levels, c = objective.loss.core, slice(span.start, span.stop), objective.c
+
+    def damping(diagonal: np.ndarray) -> np.ndarray:
+        # Indicators add up to the intercept, so the Hessian is singular without a little of it.
+        return 1e-10 * diagonal + 1e-12
+
+    inner, cross = c * point.hessian[core], c * point.hessian[levels]
+    inner += np.diag(damping(inner.diagonal()))
+    diagonal = cross[:, -1] + damping(cross[:, -1])
+    weights = point.weights.copy()
+    quadratic = Quadratic(
+        inner,
+        cross,
+        diagonal,
+        inner @ weights[core] + weights[levels] @ cross - c * point.gradient[core],
+        cross @ weights[core] + diagonal * weights[levels] - c * point.gradient[levels],
+    )
     if objective.penalty == "l2":
-        return np.linalg.solve(curvature + np.diag(penalised), pull)
-    return _sparse_minimum(curvature, pull, penalised, point.weights)
-
-
-def _sparse_minimum(
-    curvature: np.ndarray, pull: np.ndarray, penalised: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Minimise ``w'Aw / 2 - b'w + |w|`` by feature-sign search (Lee et al., 2006).
-
-    With the signs of the weights fixed the problem is a linear system. A weight that would
-    change sign is set to 0 instead, and the zero weight that most wants to move is let in.
-    """
-    weights, signs = start.copy(), np.sign(start) * penalised
-    for _ in range(20 * len(weights)):
-        active = (signs != 0) | (penalised == 0)
-        target = np.zeros_like(weights)
-        target[active] = np.linalg.solve(curvature[np.ix_(active, active)], (pull - signs)[active])
-        crossing = np.flatnonzero(target * signs < 0)
-        if len(crossing):
-            reach = weights[crossing] / (weights[crossing] - target[crossing])
-            weights += reach.min() * (target - weights)
-            first = crossing[reach.argmin()]
-            weights[first] = signs[first] = 0
-            continue
-        weights = target
-        urge = np.where(active, 0, pull - curvature @ weights)
-        keenest = np.abs(urge).argmax()
-        if abs(urge[keenest]) <= 1 + 1e-6:
-            break
-        signs[keenest] = np.sign(urge[keenest])
+        weights[core], weights[levels] = quadratic.ridge_minimum()
+    else:
+        weights[core], weights[levels] = quadratic.sparse_minimum(weights[core])
     return weights

@@ -3,7 +3,8 @@
 import math
 import threading
 from collections.abc import Callable, Hashable, Mapping, Sequence
-from typing import Self
+from functools import partial
+from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from buycast.functions.hashing import row_hash, unit_interval
 from buycast.functions.labels import is_labelled
-from buycast.functions.sql_text import array_sql
+from buycast.functions.sql_text import quoted
 from buycast.learning.bins import Bins
 from buycast.learning.blocks import Blocks
 from buycast.learning.layout import Layout, value_columns
 from buycast.learning.learners import ALL_ROWS, Fit
-from buycast.operators.folds import other_folds
+from buycast.operators.order_statistics import thresholds
 from buycast.operators.preparation import FeatureState
 from buycast.operators.weights import weights_for
 from buycast.schema import CLASSES, ID, LABEL
@@ -25,9 +26,7 @@ from buycast.schema import CLASSES, ID, LABEL
 _MIN_TASK_ROWS = 16_000
 _MAX_TASK_ROWS = 1_000_000
 _CODES_BLOCK_ROWS = 2**16
-_VALUES_BLOCK_ROWS = 2**10
-# Bin edges are quantiles of about this many seeded rows; all rows count in the bins.
-_EDGE_ROWS = 2**14
+_VALUES_BLOCK_ROWS = 2**11
 
 
 class TrainingSet:
@@ -43,7 +42,6 @@ class TrainingSet:
         state: FeatureState,
         subsets: Mapping[Hashable, Column] | None = None,
         keys: Sequence[str] = (ID,),
-        max_bins: int = 64,
     ):
         subsets = {ALL_ROWS: F.lit(True), **(subsets or {})}
         self.spark = prepared.sparkSession
@@ -53,7 +51,6 @@ class TrainingSet:
         self.subsets = subsets
         self.bits = {subset: 2**position for position, subset in enumerate(subsets)}
         self._keys = keys
-        self._max_bins = max_bins
         self._membership = sum(
             F.when(member, self.bits[subset]).otherwise(0) for subset, member in subsets.items()
         ).alias("_subsets")
@@ -101,48 +98,59 @@ class TrainingSet:
 
     def values(self) -> Blocks:
         """The blocks of feature values, for linear and kernel learners."""
-        return self._once("values", lambda: self._pack(_VALUES_BLOCK_ROWS, np.asarray))
+        return self._once("values", partial(self._pack, _VALUES_BLOCK_ROWS, np.asarray, False))
 
-    def bins(self) -> Bins:
-        """The bins of the tree learners."""
-        return self._once("bins", self._find_bins)
+    def bins(self, max_bins: int) -> Bins:
+        """The bins of the tree learners, found from all rows."""
+        return self._once(("bins", max_bins), partial(self._find_bins, max_bins))
 
-    def codes(self) -> Blocks:
+    def codes(self, max_bins: int) -> Blocks:
         """The blocks of bin codes, for tree learners."""
-        return self._once("codes", lambda: self._pack(_CODES_BLOCK_ROWS, self.bins().encode))
+        encode = self.bins(max_bins).encode
+        return self._once(("codes", max_bins), partial(self._pack, _CODES_BLOCK_ROWS, encode, True))
 
-    def _once[T](self, name: str, make: Callable[[], T]) -> T:
+    def _once[T](self, name: Hashable, make: Callable[[], T]) -> T:
         with self._lock:
             if name not in self._made:
                 self._made[name] = make()
             return self._made[name]
 
-    def _pack(self, block_rows: int, encode: Callable[[np.ndarray], np.ndarray]) -> Blocks:
+    def _pack(self, block_rows: int, encode: Callable, updatable: bool) -> Blocks:
         lot = row_hash(self._keys, 0, "training").alias("_lot")
         narrow = self.rows.select("*", self._membership, lot).selectExpr(
             LABEL, "_subsets", "_lot", *value_columns(self.state)
         )
-        return Blocks.pack(narrow.repartition(self._n_tasks, "_lot"), block_rows, encode)
+        spread = narrow.repartition(self._n_tasks, "_lot")
+        if updatable:
+            spread = spread.sortWithinPartitions("_lot", F.struct(*map(quoted, narrow.columns)))
+        return Blocks.pack(spread, block_rows, encode, updatable)
 
-    def _find_bins(self) -> Bins:
-        shares = F.expr(array_sql(np.linspace(0, 1, self._max_bins - 1, endpoint=False)))
+    def _find_bins(self, max_bins: int) -> Bins:
         cells = F.array(*self.state.spec.dense_names).cast("array<double>")
-        quantiles = (
-            self.random_rows(ALL_ROWS, _EDGE_ROWS)
-            .select(F.posexplode(cells).alias("column", "value"))
-            .groupBy("column", "value")
-            .count()
-            .groupBy("column")
-            .agg(F.percentile("value", shares, F.col("count")))
-        )
-        return Bins([np.unique(edges) for _, edges in sorted(quantiles.collect())], self.layout)
+        found = thresholds(self.rows.select(F.posexplode(cells).alias("group", "value")), max_bins)
+        return Bins([np.array(found[column]) for column in sorted(found)], self.layout)
+
+
+class Fold(NamedTuple):
+    """The subset of the rows outside fold ``number`` of ``n_folds``."""
+
+    n_folds: int
+    number: int
 
 
 class FoldedSet(TrainingSet):
-    """A training set with a ``fold`` column. Subset k holds the rows outside fold k."""
+    """A training set cut into folds. ``fold_columns`` gives a row's fold for each fold count."""
 
     def __init__(
-        self, folded: DataFrame, state: FeatureState, n_folds: int, keys: Sequence[str] = (ID,)
+        self,
+        prepared: DataFrame,
+        state: FeatureState,
+        fold_columns: Mapping[int, Column],
+        keys: Sequence[str] = (ID,),
     ):
-        super().__init__(folded, state, other_folds(n_folds), keys)
-        self.folds = range(n_folds)
+        self.fold_columns = fold_columns
+        self.folds = {n: [Fold(n, number) for number in range(n)] for n in fold_columns}
+        subsets = {
+            fold: fold_columns[n] != fold.number for n in fold_columns for fold in self.folds[n]
+        }
+        super().__init__(prepared, state, subsets, keys)

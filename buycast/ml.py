@@ -7,6 +7,7 @@ candidate at a time; these stages are for combining the library with other MLlib
 import json
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from buycast.functions.sql_text import quoted
 from buycast.learning.fitting import train
 from buycast.learning.learners import Learner
 from buycast.learning.scoring import ModelSet
-from buycast.learning.wide import with_feature_vector
+from buycast.operators.encoding import index_name
 from buycast.operators.preparation import (
     CUSTOMER_FEATURES,
     FeatureSpec,
@@ -26,6 +27,26 @@ from buycast.operators.preparation import (
 from buycast.operators.roc import MODEL_SCORE
 
 
+def with_feature_vector(prepared: DataFrame, state: FeatureState) -> DataFrame:
+    """Add ``features``, an MLlib vector in the order of ``state.feature_names``."""
+    inputs, helpers = list(state.spec.dense_names), []
+    for name, known in state.levels.items():
+        if not known:
+            continue
+        # No level becomes one extra, last category, which the encoder drops. With the number of
+        # categories declared, fitting the encoder reads no data.
+        declared = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
+        category, vector = f"_{name}_category", f"_{name}_vector"
+        number = F.coalesce(index_name(name), F.lit(len(known)))
+        prepared = prepared.select("*", number.alias(category, metadata=declared))
+        encoder = OneHotEncoder(inputCol=category, outputCol=vector)
+        prepared = encoder.fit(prepared).transform(prepared)
+        inputs.append(vector)
+        helpers += [category, vector]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return assembler.transform(prepared).drop(*helpers)
+
+
 class _Fitted(Model, DefaultParamsReadable, DefaultParamsWritable):
     document = Param(Params._dummy(), "document", "everything that was fitted, as JSON")
 
@@ -56,7 +77,7 @@ class FeaturePreparer(Estimator):
 
     def _fit(self, dataset: DataFrame) -> PreparedFeatures:
         state = fit_feature_state(dataset, self.getOrDefault(self.spec))
-        return PreparedFeatures(state.to_document())
+        return PreparedFeatures(state.listed().to_document())
 
 
 class PurchaseModel(_Fitted):
@@ -82,5 +103,5 @@ class PurchaseClassifier(Estimator):
 
     def _fit(self, dataset: DataFrame) -> PurchaseModel:
         state = fit_feature_state(dataset, self.getOrDefault(self.spec))
-        trained = train(dataset, {"model": self.getOrDefault(self.learner)}, state)
+        trained = train(dataset, {"model": self.getOrDefault(self.learner)}, state.listed())
         return PurchaseModel(trained.to_document())

@@ -1,7 +1,8 @@
 """Cross-validation folds of exactly even sizes.
 
 Only the values at the fold boundaries are looked up. A row's fold is then the number of
-boundaries below it, so assigning folds neither sorts nor shuffles the table.
+boundaries below it, so assigning folds neither sorts nor shuffles the table. ``keys``
+identify a row; they decide among rows that share an id.
 """
 
 from collections.abc import Sequence
@@ -11,16 +12,23 @@ from pyspark.sql import functions as F
 
 from buycast.functions.hashing import row_hash
 from buycast.functions.labels import is_labelled
-from buycast.operators.order_statistics import order_statistics
+from buycast.operators.order_statistics import Selection, order_statistics
 from buycast.schema import ID, LABEL
 
 
-def stratified_fold_columns(frame: DataFrame, fold_counts: Sequence[int]) -> dict[int, Column]:
-    """For each k, a labelled row's fold when each class is cut by ascending id into k runs.
+def stratified_fold_columns(
+    frame: DataFrame, fold_counts: Sequence[int], keys: Sequence[str] = (ID,)
+) -> dict[int, Column]:
+    """For each k, a labelled row's fold when each class is cut by ascending id into k runs."""
+    tie_break = None if tuple(keys) == (ID,) else row_hash(keys, 0, "ties")
+    return _runs(frame.where(is_labelled()), F.col(LABEL), F.col(ID), fold_counts, tie_break)
+
 
-    Rows that share an id share a fold, so a repeated customer never validates its own fit.
-    """
-    return _runs(frame.where(is_labelled()), F.col(LABEL), F.col(ID), fold_counts)
+def shuffled_fold_columns(
+    frame: DataFrame, fold_counts: Sequence[int], seed: int = 0, keys: Sequence[str] = (ID,)
+) -> dict[int, Column]:
+    """For each k, a labelled row's random fold out of k, whatever its class."""
+    return _runs(frame.where(is_labelled()), F.lit(0), row_hash(keys, seed, "folds"), fold_counts)
 
 
 def with_stratified_folds(frame: DataFrame, n_folds: int) -> DataFrame:
@@ -33,9 +41,8 @@ def with_shuffled_folds(
     frame: DataFrame, n_folds: int = 5, seed: int = 0, keys: Sequence[str] = (ID,)
 ) -> DataFrame:
     """The labelled rows with a random ``fold`` from 0 that ignores the class."""
-    labelled = frame.where(is_labelled())
-    fold = _runs(labelled, F.lit(0), row_hash(keys, seed, "folds"), [n_folds])[n_folds]
-    return labelled.withColumn("fold", fold)
+    fold = shuffled_fold_columns(frame, [n_folds], seed, keys)[n_folds]
+    return frame.where(is_labelled()).withColumn("fold", fold)
 
 
 def other_folds(n_folds: int) -> dict[int, Column]:
@@ -50,23 +57,49 @@ def _run_ends(n_rows: int, n_runs: int) -> list[int]:
 
 
 def _runs(
-    frame: DataFrame, group: Column, order: Column, run_counts: Sequence[int]
+    frame: DataFrame,
+    group: Column,
+    order: Column,
+    run_counts: Sequence[int],
+    tie_break: Column | None = None,
 ) -> dict[int, Column]:
     if min(run_counts) < 2:
         raise ValueError("cross-validation needs at least 2 folds")
+    ordered = group.alias("group"), order.alias("value")
     selections = order_statistics(
-        frame.select(group.alias("group"), order.alias("value")),
+        frame.select(*ordered),
         lambda sizes: {
             key: [end for n_runs in run_counts for end in _run_ends(size, n_runs)]
             for key, size in sizes.items()
         },
     )
+    last_ties = {}
+    if tie_break is not None and selections:
+        last_ties = _last_ties(frame.select(*ordered, tie_break.alias("tie")), selections)
+
+    def is_after(key: int, end: int) -> Column:
+        last = selections[key].at_rank[end]
+        if not last_ties:
+            return order > last
+        return (order > last) | (order == last) & (tie_break > last_ties[key, end])
 
     def run_number(n_runs: int) -> Column:
         number = F.lit(None).cast("int")
-        for key, (size, at_rank) in selections.items():
-            passed = sum((order > at_rank[end]).cast("int") for end in _run_ends(size, n_runs))
+        for key, (size, _) in selections.items():
+            passed = sum(is_after(key, end).cast("int") for end in _run_ends(size, n_runs))
             number = F.when(group == key, passed).otherwise(number)
         return number
 
     return {n_runs: run_number(n_runs) for n_runs in run_counts}
+
+
+def _last_ties(rows: DataFrame, selections: dict[int, Selection]) -> dict[tuple[int, int], int]:
+    """By group and selected rank, the ``tie`` of that row among those that share its value."""
+    ends = [(key, *end) for key, found in selections.items() for end in found.at_rank.items()]
+    group, value = F.col("group"), F.col("value")
+    n_below = rows.agg(*(F.count_if((group == key) & (value < at)) for key, _, at in ends)).first()
+    ties = F.array(*(F.when((group == key) & (value == at), F.col("tie")) for key, _, at in ends))
+    ranks = {number: [rank - n_below[number]] for number, (_, rank, _) in enumerate(ends)}
+    per_end = rows.select(F.posexplode(ties).alias("group", "value"))
+    tied = order_statistics(per_end, lambda _: ranks)
+    return {end[:2]: tied[number].at_rank[ranks[number][0]] for number, end in enumerate(ends)}

@@ -5,7 +5,7 @@ rank is cut finer in the next pass, until it holds a single value. Only bucket c
 shuffled, so a value shared by a third of the rows costs no more than any other. Two or three
 passes serve millions of rows, and each further pass two thousand times as many.
 
-Medians, exact-size draws and fold boundaries are all found this way.
+Medians, exact-size draws, fold boundaries and the thresholds of trees are all found this way.
 """
 
 from bisect import bisect_left
@@ -77,6 +77,50 @@ def order_statistics(
         buckets, searches = _refine(values, mixed), unfinished
 
 
+def thresholds(values: DataFrame, max_bins: int) -> dict[int, list[float]]:
+    """Where to cut each group of ``values``, halfway between neighbours, judged from all rows.
+
+    A group of up to ``max_bins`` distinct values is cut between every two, however rare they are.
+    Any other is cut into that many about equal shares, and each tail at a quarter as many ranks
+    again, down to the very last row, so that a handful of extreme rows can be split off.
+    """
+    values = values.select(F.col("group").cast("int"), "value").dropna()
+    by_leading_bits = [_leading_bits(F.col("value"), _LEADING_BITS_FOR_ONE_PASS)]
+    buckets = _count_buckets(values, "group", by_leading_bits)
+    while True:
+        cuts = {group: _cuts(found, max_bins) for group, found in buckets.items()}
+        coarse = [bucket for _, too_coarse in cuts.values() for bucket in too_coarse]
+        if not coarse:
+            return {group: found for group, (found, _) in cuts.items()}
+        numbers = {bucket: number for number, bucket in enumerate(coarse)}
+        finer = _refine(values, numbers)
+        buckets = {
+            group: [part for b in found for part in (finer[numbers[b]] if b in numbers else [b])]
+            for group, found in buckets.items()
+        }
+
+
+def _cuts(buckets: list[_Bucket], max_bins: int) -> tuple[list[float], set[_Bucket]]:
+    """The thresholds that these buckets allow, and the buckets that are too coarse for them."""
+    ends = list(accumulate(bucket.n_values for bucket in buckets))
+    after, coarse = set(range(len(buckets))), set(buckets)
+    if len(buckets) > max_bins:
+        size, n_tail = ends[-1], max_bins // 4
+        depths = [(step / n_tail) ** 1.5 for step in range(1, n_tail + 1)]
+        tail = [round((size / max_bins) ** (1 - depth)) for depth in depths]
+        even = [size * step // max_bins for step in range(1, max_bins)]
+        after, coarse = set(), set()
+        for rank in (*tail, *even, *(size - rank for rank in tail)):
+            index = bisect_left(ends, rank)
+            n_values, overshoot = buckets[index].n_values, ends[index] - rank
+            after.add(index - (2 * overshoot > n_values))
+            if 8 * min(overshoot, n_values - overshoot) > min(rank, size - rank, size / max_bins):
+                coarse.add(buckets[index])
+    gaps = [(buckets[i].high, buckets[i + 1].low) for i in sorted(after - {-1, len(buckets) - 1})]
+    halfway = [mid if (mid := below / 2 + above / 2) < above else below for below, above in gaps]
+    return halfway, {bucket for bucket in coarse if bucket.low != bucket.high}
+
+
 def _leading_bits(value: Column, n_bits: int) -> Column:
     """Round by Veltkamp's splitting, which keeps the order and is cheaper than a logarithm."""
     # Scaled down so that nothing finite overflows. Infinities give NaN, and stand for themselves.

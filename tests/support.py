@@ -130,8 +130,8 @@ def hinge_lower_bound(gram: np.ndarray, labels, c: float) -> float:
 
 def auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
-    differences = scores[labels == 1][:, None] - scores[labels == 0]
-    return (np.sign(differences).mean() + 1) / 2
+    negatives = scores[labels == 0]
+    return (np.mean([np.sign(score - negatives).mean() for score in scores[labels == 1]]) + 1) / 2
 
 
 def f1(labels, predictions) -> float:

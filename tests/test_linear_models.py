@@ -1,11 +1,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LinearSVC
+from pyspark.sql import functions as F
 
-from buycast.learning import fitting, newton
+from buycast.learning import newton
 from buycast.learning.fitting import train
 from buycast.learning.learners import Boosting, Forest, Logistic, SupportVector
+from buycast.learning.models import LinearModel
 from buycast.learning.scoring import ModelSet
+from buycast.ml import with_feature_vector
 from buycast.plans import training as queries
 from buycast.plans.sampling import balance_then_split, split_then_balance
 from buycast.schema import NUMBERS
@@ -66,7 +70,7 @@ def hinge_objective(model, matrix, labels, c):
 
 
 def test_the_linear_svm_is_as_good_as_mllib_finds(
-    spark, awkward_dir, training, state, matrix, labels, output, monkeypatch
+    spark, awkward_dir, training, state, matrix, labels, output
 ):
     scored = support.by_id(
         queries.linear_svm(spark, awkward_dir, output).where("source = 'training'")
@@ -77,24 +81,31 @@ def test_the_linear_svm_is_as_good_as_mllib_finds(
     )
     assert (scored.prediction == (scored.margin > 0)).all()
 
-    monkeypatch.setattr(fitting, "MAX_NEWTON_FEATURES", 0)
-    other = train(training, {"svm": SupportVector(c=0.8)}, state).models["svm"]
+    vectors = with_feature_vector(state.apply(training.where("purchase IN (0, 1)")), state)
+    settings = {"regParam": 1 / (0.8 * len(labels)), "standardization": False, "maxIter": 500}
+    fitted = LinearSVC(labelCol="purchase", **settings).fit(vectors)
+    other = LinearModel("svm", fitted.intercept, fitted.coefficients.toArray())
     assert hinge_objective(model, matrix, labels, 0.8) == pytest.approx(
         hinge_objective(other, matrix, labels, 0.8), rel=0.005
     )
 
 
-def test_very_wide_logistic_models_agree_with_narrow_ones(
-    training, state, matrix, labels, monkeypatch
-):
-    monkeypatch.setattr(fitting, "MAX_NEWTON_FEATURES", 0)
-    model = train(training, {"m": Logistic(c=0.5, class_weight=(0.3, 0.7))}, state).models["m"]
-    expected = support.ridge_logistic(matrix, labels, 0.5, (0.3, 0.7))
-    np.testing.assert_allclose(
-        support.probabilities(matrix, np.append(model.weights, model.intercept)),
-        support.probabilities(matrix, expected),
-        rtol=0.01,
-    )
+def test_models_with_two_wide_categories_reach_the_optimum(training):
+    customers = training.withColumn("gender", F.expr("string(pmod(hash(id), 40))"))
+    learners = {"l2": Logistic(c=0.5, class_weight=(0.3, 0.7)), "l1": Logistic(c=2, penalty="l1")}
+    trained = train(customers, learners).models
+    ridge, sparse = (np.append(model.weights, model.intercept) for model in trained.values())
+    everyone = support.by_id(customers)
+    rows = support.labelled(everyone)
+    matrix, labels = support.features(rows, everyone), rows.purchase.to_numpy()
+
+    optimum = support.ridge_logistic(matrix, labels, 0.5, (0.3, 0.7))
+    expected = support.probabilities(matrix, optimum)
+    np.testing.assert_allclose(support.probabilities(matrix, ridge), expected, rtol=1e-3)
+    slopes = 2 * matrix.to_numpy().T @ (support.probabilities(matrix, sparse) - labels)
+    signs = np.sign(sparse[:-1])
+    np.testing.assert_allclose(slopes[signs != 0], -signs[signs != 0], atol=0.01)
+    assert (abs(slopes) <= 1.01).all() and all(model.converged for model in trained.values())
 
 
 def test_with_every_row_a_landmark_kernel_models_are_the_exact_ones(

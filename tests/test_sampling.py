@@ -112,6 +112,16 @@ def test_shuffled_folds_are_even_and_not_in_id_order(spark, awkward_dir, custome
     assert sizes.sum() == len(customers) and folded.fold[:60].nunique() == 5
 
 
+def test_folds_stay_even_when_one_id_is_on_a_third_of_the_lines(people):
+    lines = people.selectExpr("if(id % 3 = 0, 20000, id) AS id", "purchase", "id AS line_no")
+    for n_folds, fold in folds.stratified_fold_columns(lines, [4, 5], ["line_no"]).items():
+        folded = lines.withColumn("fold", fold).toPandas()
+        for _, own in folded.groupby("purchase"):
+            sizes = own.fold.value_counts()
+            assert len(sizes) == n_folds and sizes.max() - sizes.min() <= 1
+            assert own.sort_values(["id", "fold"]).fold.is_monotonic_increasing
+
+
 def test_a_class_smaller_than_the_fold_count_leaves_the_last_folds_empty(people):
     folded = by_id(folds.with_stratified_folds(people.where("id < 8"), 4))
     assert folded.fold.tolist() == [0, 0, 0, 1, 1, 1, 2, 3]

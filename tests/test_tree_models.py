@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buycast.functions.hashing import row_hash
-from buycast.learning import blocks, boosting, training_set
+from buycast.learning import blocks, boosting, lockstep, models, training_set
 from buycast.learning.blocks import draw_multiplier
 from buycast.learning.fitting import fit_models, train
 from buycast.learning.learners import Boosting, Fit, Forest
@@ -20,6 +20,7 @@ from buycast.sources.stored_models import ModelTables, load_stored_models
 from buycast.sources.tables import read_customers, read_table
 from tests import support
 
+MAX_BINS = 12
 RANDOMISED = {
     "forest": Forest(trees=3, max_depth=3, class_weight="balanced"),
     "boosted": Boosting(rounds=5, max_depth=2, row_share=0.7, column_share=0.6),
@@ -58,7 +59,7 @@ def brute_force_tree(candidates, first, second, counted, rules: Boosting, min_sp
 
 @pytest.fixture(scope="module")
 def rows(training, state):
-    with TrainingSet(state.apply(training), state, max_bins=12) as cached:
+    with TrainingSet(state.apply(training), state) as cached:
         yield cached
 
 
@@ -71,14 +72,15 @@ def labels(awkward_dir):
 def candidates(awkward_dir, rows):
     everyone = support.load_customers(awkward_dir)
     matrix = support.features(support.labelled(everyone), everyone).to_numpy().T
-    edges = rows.bins().edges
+    edges = rows.bins(MAX_BINS).edges
     thresholds = [matrix[i] > edge + 1e-12 for i, own in enumerate(edges) for edge in own]
     return thresholds + list(matrix[len(edges) :] == 1)
 
 
 def probabilities(rows, training, learner, labels):
-    models = ModelSet(rows.state, fit_models(rows, {"model": Fit(learner)}))
-    return support.by_id(models.score(training, ["id"])).probability[labels.index]
+    learner = replace(learner, max_bins=MAX_BINS)
+    trained = ModelSet(rows.state, fit_models(rows, {"model": Fit(learner)}))
+    return support.by_id(trained.score(training, ["id"])).probability[labels.index]
 
 
 @pytest.mark.parametrize(
@@ -138,14 +140,12 @@ def test_smaller_models_cut_from_larger_ones_equal_those_trained_alone(rows):
 
 def test_models_do_not_depend_on_how_the_work_is_cut_up(training, state, monkeypatch):
     expected = train(training, RANDOMISED, state).to_document()
-    monkeypatch.setattr(training_set, "_MAX_TASK_ROWS", 150)
+    monkeypatch.setattr(training_set, "_MAX_TASK_ROWS", 80)
     monkeypatch.setattr(training_set, "_CODES_BLOCK_ROWS", 37)
     monkeypatch.setattr(boosting, "_SPLITS_PER_REFRESH", 1)
     monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(blocks, "MAX_SUMS_PER_PASS", 2000)
+    monkeypatch.setattr(lockstep, "MAX_SUMS_PER_PASS", 2000)
     monkeypatch.setattr(blocks, "MAX_FETCHED_SUMS", 1)
-    monkeypatch.setattr(blocks, "_FAN_IN", 3)
-    monkeypatch.setattr(blocks, "_PIECE_LENGTH", 500)
     assert train(training.orderBy(F.desc("salary")), RANDOMISED, state).to_document() == expected
 
 
@@ -163,6 +163,29 @@ def test_boosting_survives_the_loss_of_every_cached_block(spark, training, state
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_boosting_stores_the_codes_once_and_only_margins_anew(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_SPLITS_PER_REFRESH", 1)
+    learner = replace(RANDOMISED["boosted"], max_bins=MAX_BINS)
+    with boosting.BoostingRun(rows, [Fit(learner)]) as run:
+        run.train(up_to=3)
+        stored = run._blocks._cached.collect()
+        assert run._blocks._rows is rows.codes(MAX_BINS)._cached
+    assert sum(margins[0].nbytes for margins in stored) == 4 * sum(rows.class_sizes["all"])
+
+
+def test_rows_reach_the_same_leaves_whether_splits_sweep_or_pick(monkeypatch):
+    random = np.random.default_rng(0)
+    values = random.integers(8, size=(6, 5000))
+    splits = [
+        (int(random.integers(new)), int(random.integers(6)), int(random.integers(7)), new % 5 == 0)
+        for new in range(1, 301)
+    ]
+    expected = models.route(values, splits)
+    for n_swept in (0, 300):
+        monkeypatch.setattr(models, "_SWEPT_SPLITS", n_swept)
+        assert (models.route(values, splits) == expected).all()
+
+
 @pytest.mark.parametrize(
     ("query", "settings"),
     [
