@@ -66,6 +66,20 @@ def write_table(frame: DataFrame, output: str, name: str, *partition_by: str) ->
     return written.select(*map(quoted, frame.columns)) if partition_by else written
 
 
+def write_bucketed(frame: DataFrame, output: str, name: str, key: str) -> DataFrame:
+    """``write_table`` in buckets of ``key``, so that joins on it never shuffle this side.
+
+    Spark keeps the bucketing in its catalog, where the table gets a name made from its path.
+    """
+    spark = frame.sparkSession
+    path = qualified(spark, f"{output}/{name}")
+    entry = f"buycast_{name}_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = replacing(frame.repartition(n_buckets, key)).bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(entry, "parquet", path=path)
+    return spark.table(entry)
+
+
 def write_document(spark: SparkSession, document: object, output: str, name: str) -> None:
     """Write plain Python values as the JSON document ``output/name``."""
     text = small_table(spark, [(json.dumps(document),)], "value string")

@@ -1,6 +1,6 @@
 """Jobs on the feed of changed customer records, whose events come late, repeated and unordered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,9 +12,10 @@ from buycast.schema import ATTRIBUTES, CATEGORIES, ID, SALARY_FLOOR
 from buycast.sources.storage import write_table
 from buycast.streaming.deduplication import first_arrivals
 from buycast.streaming.running import StreamJob, start
-from buycast.streaming.tables import AppendTable, UpsertTable
+from buycast.streaming.tables import AppendTable, TotalsTable, UpsertTable
 
 EVENT_ID = "event_id"
+_DAY = "change_date"
 # Of a customer's events the greatest by these columns is the latest; null sorts first.
 _RECENCY = ("changed_at", EVENT_ID)
 
@@ -26,10 +27,14 @@ def prepare_events(
     feed: DataFrame, state: FeatureState, output: str, every: str | None = None
 ) -> StreamJob:
     """Append each event once to the table ``features``, prepared with a frozen state."""
-    prepared = state.apply(first_arrivals(feed, [EVENT_ID]))
-    features = prepared.select(EVENT_ID, ID, *state.spec.compact_names)
-    table = AppendTable(f"{output}/features", features.schema)
-    return StreamJob(start(features, table.append, output, every), table)
+    columns = [EVENT_ID, ID, *state.spec.compact_names]
+    schema = state.narrowed_to(()).apply(feed).select(columns).schema
+    table = AppendTable(f"{output}/features", schema)
+
+    def write_batch(events: DataFrame, batch_id: int) -> None:
+        table.append(state.apply(events).select(columns), batch_id)
+
+    return StreamJob(start(first_arrivals(feed, [EVENT_ID]), write_batch, output, every), table)
 
 
 def vote_on_events(
@@ -68,31 +73,49 @@ def track_latest_predictions(
     return StreamJob(start(feed, write_batch, output, every), predictions)
 
 
+def daily_checks(events: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per day, how many events have gaps, low pay, or a level that is not among ``levels``.
+
+    Events are counted per day and level before they meet the levels, so a common one is one row.
+    """
+    conditions = {
+        "n_events": F.lit(1),
+        "n_missing_values": F.col(NULL_COUNT),
+        "n_incomplete": F.col(NULL_COUNT) > 0,
+        "n_below_floor": F.col("salary") < SALARY_FLOOR,
+    }
+    counted = with_null_count(events, ATTRIBUTES).select(
+        F.col("changed_at").cast("date").alias(_DAY),
+        *(condition.cast("long").alias(name) for name, condition in conditions.items()),
+        *CATEGORIES,
+    )
+    per_level = (
+        counted.unpivot([_DAY, *conditions], list(CATEGORIES), "column_name", "level")
+        .groupBy(_DAY, "column_name", "level")
+        .agg(*(F.sum(name).alias(name) for name in conditions))
+        .join(levels.withColumn("is_known", F.lit(True)), ["column_name", "level"], "left")
+    )
+
+    def total(amount: Column, category: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("column_name") == category, amount)), F.lit(0))
+
+    n_unseen = F.when(F.isnotnull("level") & F.isnull("is_known"), F.col("n_events"))
+    return per_level.groupBy(_DAY).agg(
+        *(total(F.col(name), CATEGORIES[0]).alias(name) for name in conditions),
+        *(total(n_unseen, name).alias(f"n_unseen_{name}") for name in CATEGORIES),
+    )
+
+
 def check_inputs(
     feed: DataFrame, training: DataFrame, output: str, every: str | None = None
 ) -> StreamJob:
-    """Keep in ``daily_checks`` how many events of each day have gaps, low pay or unseen levels."""
+    """Keep the table ``daily_checks`` up to date, against the levels of ``training``."""
     levels = training.unpivot([], list(CATEGORIES), "column_name", "level").dropna().distinct()
-    levels = write_table(levels, output, "training_levels")
-
+    levels = broadcast_if_small(write_table(levels, output, "training_levels"))
     events = first_arrivals(feed.dropna(subset="changed_at"), [EVENT_ID])
-    unseen = []
-    for name in CATEGORIES:
-        known = levels.where(F.col("column_name") == name).select(F.col("level").alias(f"_{name}"))
-        events = events.join(broadcast_if_small(known), F.col(name) == F.col(f"_{name}"), "left")
-        is_unseen = F.isnotnull(name) & F.isnull(f"_{name}")
-        unseen.append(F.count_if(is_unseen).alias(f"n_unseen_{name}"))
-
-    daily = (
-        with_null_count(events, ATTRIBUTES)
-        .groupBy(F.col("changed_at").cast("date").alias("change_date"))
-        .agg(
-            F.count("*").alias("n_events"),
-            F.sum(NULL_COUNT).alias("n_missing_values"),
-            F.count_if(F.col(NULL_COUNT) > 0).alias("n_incomplete"),
-            F.count_if(F.col("salary") < SALARY_FLOOR).alias("n_below_floor"),
-            *unseen,
-        )
-    )
-    table = UpsertTable(f"{output}/daily_checks", daily.schema, ["change_date"])
-    return StreamJob(start(daily, table.upsert, output, every), table)
+    table = TotalsTable(f"{output}/daily_checks", daily_checks(events, levels).schema, [_DAY])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(daily_checks(batch, levels), batch_id)
+
+    return StreamJob(start(events, write_batch, output, every), table)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buycast.functions.labels import predicted_class
+from buycast.functions.labels import is_labelled, predicted_class
 from buycast.operators.metrics import confusion
-from buycast.operators.score_logs import succeeded, with_labels
+from buycast.operators.score_logs import succeeded
 from buycast.operators.voting import tally_ballots
-from buycast.schema import ID
+from buycast.schema import ID, LABEL
+from buycast.sources.storage import write_bucketed
 from buycast.streaming.deduplication import first_arrivals
 from buycast.streaming.running import StreamJob, start
 from buycast.streaming.tables import UpsertTable
@@ -20,7 +21,9 @@ def _predictions_once(log: DataFrame, split: str) -> DataFrame:
         F.col("scored_at").cast("date").alias("score_date"),
         predicted_class("probability").alias("prediction"),
     )
-    return first_arrivals(predictions, [ID, "model"])
+    # A failed score must not use up the key of a later one that succeeds.
+    marked = predictions.withColumn("failed", F.isnull("prediction"))
+    return first_arrivals(marked, [ID, "model", "failed"]).drop("failed")
 
 
 def track_votes(log: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -33,9 +36,13 @@ def track_votes(log: DataFrame, output: str, every: str | None = None) -> Stream
 def track_daily_metrics(
     log: DataFrame, customers: DataFrame, output: str, every: str | None = None
 ) -> StreamJob:
-    """Keep in ``daily_metrics`` each model's holdout quality by the day it scored."""
+    """Keep in ``daily_metrics`` each model's holdout quality by the day it scored.
+
+    The labels are stored once, bucketed by id, so that no batch has to shuffle them.
+    """
     predictions = _predictions_once(succeeded(log).dropna(subset="scored_at"), "test")
     keys = ["model", "score_date"]
-    metrics = confusion(with_labels(predictions, customers), keys)
+    labels = write_bucketed(customers.where(is_labelled()).select(ID, LABEL), output, "labels", ID)
+    metrics = confusion(predictions.join(labels, ID), keys)
     table = UpsertTable(f"{output}/daily_metrics", metrics.schema, keys)
     return StreamJob(start(metrics, table.upsert, output, every), table)

@@ -77,7 +77,17 @@ class UpsertTable:
         snapshot = self._snapshots.batch_ids(spark)[-1:]
         since = [i for i in self._changes.batch_ids(spark) if i > max(snapshot, default=-1)]
         versions = self._snapshots.read(spark, snapshot).union(self._changes.read(spark, since))
+        return self._combined(versions).select(*self._names, _BATCH)
+
+    def _combined(self, versions: DataFrame) -> DataFrame:
         others = [name for name in self._names if name not in (*self._keys, *self._version)]
         current = F.max(F.struct(*self._version, _BATCH, *others)).alias("current")
-        merged = versions.groupBy(*self._keys).agg(current).select(*self._keys, "current.*")
-        return merged.select(*self._names, _BATCH)
+        return versions.groupBy(*self._keys).agg(current).select(*self._keys, "current.*")
+
+
+class TotalsTable(UpsertTable):
+    """A table with one row of counts per key, to which each batch adds its own."""
+
+    def _combined(self, versions: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in self._names if name not in self._keys]
+        return versions.groupBy(*self._keys).agg(*totals, F.max(_BATCH).alias(_BATCH))

@@ -1,15 +1,23 @@
 """The properties of physical plans that let queries scale."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from buycast.catalog import named_queries
+from buycast.operators import lookups
 from buycast.operators.frames import broadcast_if_small
 from buycast.operators.sampling import mark_holdout_then_balanced
-from buycast.session import session_settings, shared_folder
-from buycast.sources.csv_lines import accepted_rows, judge_lines
+from buycast.session import checkpointed, session_settings, shared_folder
+from buycast.sources import stored_models
+from buycast.sources.csv_lines import accepted_rows, judge_lines, read_lines
+from buycast.sources.storage import write_bucketed
+from buycast.sources.stored_models import ModelTables, load_stored_models
 from buycast.sources.tables import read_table
+from buycast.streaming.feed import daily_checks
+from tests import made_up_tables, support
 
 QUERIES = named_queries()
 AS_IF_LARGE = {
@@ -31,7 +39,7 @@ def plan_of(frame) -> str:
         "early_stopping_round", "roc_auc_approx", "roc_curve", "vote_metrics",
     ],
 )
-def test_no_step_gathers_all_rows_or_leaves_the_jvm(spark, awkward_dir, name):
+def test_no_step_gathers_all_rows_or_calls_python_per_row(spark, awkward_dir, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
     for step in ("SinglePartition", "CartesianProduct", "NestedLoopJoin", "Python"):
         assert step not in plan
@@ -72,6 +80,51 @@ def test_a_join_side_is_broadcast_only_if_it_measures_small(training):
     assert "Broadcast" not in plan_of(training.join(broadcast_if_small(ids, max_bytes=99), "id"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "anti"])
+def test_a_large_lookup_deals_a_hot_key_over_many_tasks(spark, monkeypatch, how):
+    rows = spark.range(9000).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 1000), 1) AS key")
+    lookup = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS _salt")
+    monkeypatch.setattr(lookups, "MAX_LOOKUP_BYTES", 0)
+    joined = lookups.join_lookup(rows, lookup, ["key"], ["id"], how)
+    support.assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
+    with session_settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        sizes = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.max() < 1.5 * sizes.mean()
+
+
+def test_an_area_is_summed_inside_its_ranges(spark, awkward_dir):
+    plan = plan_of(QUERIES["roc_auc"](spark, awkward_dir))
+    steps = re.findall(r"Exchange \w+|MapInArrow", plan)
+    assert steps[:3] == ["Exchange hashpartitioning", "MapInArrow", "Exchange rangepartitioning"]
+
+
+def test_numbering_lines_neither_copies_nor_shuffles_them(spark, tmp_path):
+    folder = made_up_tables.write_csv_files(tmp_path / "files", made_up_tables.scoring_files())
+    plan = plan_of(read_lines(spark, folder))
+    assert plan.count("FileScan text") == 1 and "hashpartitioning" not in plan
+
+
+def test_stored_labels_join_without_a_shuffle_of_their_own(training, output):
+    labels = write_bucketed(training.select("id", "purchase"), output, "labels", "id")
+    assert plan_of(training.select("id").join(labels, "id")).count("Exchange") == 1
+
+
+def test_events_are_counted_before_they_meet_the_levels(spark, awkward_dir, training):
+    levels = training.selectExpr("'area' AS column_name", "area AS level")
+    plan = plan_of(daily_checks(read_table(spark, awkward_dir, "scoring_feed"), levels))
+    assert "partial_sum(n_events" in plan[plan.index("SortMergeJoin") :]
+
+
+def test_models_in_parts_copy_the_rows_only_once(spark, awkward_dir, training, state, monkeypatch):
+    copies = []
+    monkeypatch.setattr(
+        stored_models, "checkpointed", lambda frame: copies.append(frame) or checkpointed(frame)
+    )
+    tables = ModelTables(*(read_table(spark, awkward_dir, name) for name in ModelTables._fields))
+    plan = plan_of(load_stored_models(tables, state, max_bytes=1500).score(training, ["id"]))
+    assert plan.count("ArrowEvalPython") > 1 == len(copies)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

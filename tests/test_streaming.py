@@ -73,6 +73,14 @@ def test_events_without_an_id_are_set_aside_once(spark, awkward_dir, output):
     assert sorted(row.event_id for row in set_aside.collect()) == expected != []
 
 
+def test_a_score_counts_after_an_earlier_attempt_failed(spark, tmp_path, output):
+    for delivery, probability in enumerate([None, 0.9]):
+        path = tmp_path / "model_scores.parquet" / f"{delivery}.parquet"
+        made_up_tables.write_file(path, "model_scores", [(1, "svm", "scoring", probability, None)])
+        (votes,) = streams.stream_votes(spark, str(tmp_path), output).collect()
+        assert (votes.n_models, votes.n_yes) == (delivery, delivery)
+
+
 def test_without_the_model_predictions_are_null(spark, awkward_dir):
     latest = streams.stream_latest_predictions(spark, awkward_dir, model="forest")
     _, rows = support.run_sql(streams.STREAM_LATEST_PREDICTIONS_SQL, awkward_dir)
