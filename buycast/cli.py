@@ -9,7 +9,11 @@ from collections.abc import Sequence
 from buycast import presets
 from buycast.catalog import named_queries
 from buycast.jobs import from_csv
+from buycast.jobs.deliveries import score_delivery
 from buycast.session import build_session
+from buycast.sources.csv_export import SUBMISSION_HEADER
+from buycast.sources.csv_headers import load_by_header
+from buycast.sources.csv_lines import read_lines
 from buycast.sources.storage import write_table
 
 _CSV_JOBS = {
@@ -67,6 +71,24 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["predict"].add_argument(
         "--full-grids", action="store_true", help="search the full grids, not only their corners"
     )
+
+    score = commands.add_parser("score", help=_summary(score_delivery))
+    score.add_argument("saved", help="output folder of the run that saved the models")
+    score.add_argument("delivery", help="folder of CSV files to score")
+    score.add_argument("output", help="folder for the results")
+    score.add_argument("--models", nargs="+", metavar="NAME", help="use only these models")
+    for name in ("submit", "predict", "score"):
+        commands.choices[name].add_argument(
+            "--header",
+            nargs=2,
+            default=SUBMISSION_HEADER,
+            metavar=("ID", "PREDICTION"),
+            help="the column names of the submission",
+        )
+
+    load = commands.add_parser("load", help=_summary(load_by_header))
+    load.add_argument("delivery", help="folder of CSV files with any columns")
+    load.add_argument("output", help="folder for the results")
     return parser
 
 
@@ -81,6 +103,20 @@ def _run_query(arguments: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _run_job(arguments: argparse.Namespace) -> None:
+    spark, output = build_session(arguments.local), arguments.output.rstrip("/")
+    options = {name: vars(arguments)[name] for name in ("header", "models") if name in arguments}
+    if vars(arguments).get("full_grids"):
+        options["searches"] = presets.FULL_SEARCHES
+    if arguments.command == "load":
+        load_by_header(read_lines(spark, arguments.delivery), output)
+    elif arguments.command == "score":
+        score_delivery(spark, arguments.saved.rstrip("/"), arguments.delivery, output, **options)
+    else:
+        job = _CSV_JOBS[arguments.command]
+        job(spark, arguments.training, arguments.scoring, output, **options)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     arguments = _parser().parse_args(argv)
@@ -91,6 +127,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif arguments.command == "run":
         _run_query(arguments)
     else:
-        folders = arguments.training, arguments.scoring, arguments.output.rstrip("/")
-        full = {"searches": presets.FULL_SEARCHES} if vars(arguments).get("full_grids") else {}
-        _CSV_JOBS[arguments.command](build_session(arguments.local), *folders, **full)
+        _run_job(arguments)

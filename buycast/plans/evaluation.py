@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buycast.functions.labels import predicted_class
-from buycast.operators import metrics, roc, voting
+from buycast.operators import cutoffs, metrics, roc, voting
 from buycast.operators.score_logs import labelled_scores
 from buycast.plans import sql_parts as sql
 from buycast.schema import ID, MODEL_FAMILIES
 from buycast.sources import csv_export
-from buycast.sources.storage import output_folder
+from buycast.sources.storage import output_folder, write_table
 from buycast.sources.tables import read_table, read_tables
 
 _GROUPS = ("model", "split")
@@ -113,6 +113,44 @@ LEFT JOIN ({METRICS_REPORT_SQL}) USING (metric)
 GROUP BY metric"""
 
 
+def tune_decision_threshold(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Each model's cut-off with the best training F1 score, checked on the holdout and applied.
+
+    The tables ``thresholds`` and, for every logged new customer, ``predictions`` are written.
+    """
+    output = output_folder(spark, output)
+    log, customers = _log_and_customers(spark, data_dir)
+    train, test = (labelled_scores(log, customers, [split]) for split in metrics.REPORT_SPLITS)
+    chosen = write_table(cutoffs.best_thresholds(train), output, "thresholds")
+    predictions = write_table(cutoffs.predict_new_customers(log, chosen), output, "predictions")
+    return cutoffs.threshold_report(chosen, test, predictions)
+
+
+_F1 = """coalesce(2 * count(*) FILTER (purchase = 1 AND {0})
+    / nullif(count(*) FILTER (purchase = 1) + count(*) FILTER ({0}), 0), 0)"""
+TUNE_DECISION_THRESHOLD_SQL = f"""
+WITH {LABELLED_SCORES_SQL},
+tried AS (
+    SELECT model, probability AS threshold,
+        2 * sum(purchase) OVER falling
+            / (count(*) OVER falling + sum(purchase) OVER (PARTITION BY model)) AS train_f1
+    FROM scores WHERE split = 'train'
+    WINDOW falling AS (PARTITION BY model ORDER BY probability DESC)),
+chosen AS (SELECT DISTINCT ON (model) * FROM tried ORDER BY train_f1 DESC, threshold DESC),
+tested AS (
+    SELECT model, threshold, train_f1, {_F1.format("probability >= threshold")} AS test_f1,
+        {_F1.format("probability > 0.5")} AS default_test_f1
+    FROM chosen LEFT JOIN (SELECT * FROM scores WHERE split = 'test') USING (model)
+    GROUP BY ALL)
+SELECT tested.*, count(id) AS n_scoring, count(*) FILTER (probability >= threshold) AS n_buyers
+FROM tested LEFT JOIN (
+    SELECT DISTINCT model, id, probability FROM model_scores
+    WHERE split = 'scoring' AND NOT isnan(probability)) USING (model)
+GROUP BY ALL"""
+
+
 def ensemble_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's majority vote and any-model vote over the logged predictions."""
     return voting.logged_votes(read_table(spark, data_dir, "model_scores"))

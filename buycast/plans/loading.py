@@ -1,5 +1,7 @@
 """Queries that load CSV deliveries, and that select, stack and join customer tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from buycast.operators.frames import stack
 from buycast.operators.score_logs import attach_predictions
 from buycast.plans import sql_parts as sql
 from buycast.schema import ATTRIBUTES, CUSTOMER_SCHEMA, ID, LABEL, NUMBERS
+from buycast.session import concurrently
+from buycast.sources.csv_headers import load_by_header
 from buycast.sources.csv_lines import judge_lines, load_aligned_lines, load_lines, write_quarantine
 from buycast.sources.csv_schema import infer_columns
 from buycast.sources.storage import output_folder
@@ -84,11 +88,16 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_columns(lines, ("source", "file_name"))
 
 
-CSV_INFER_SCHEMA_SQL = f"""
-WITH records AS (
+_RECORDS = f"""records AS (
     SELECT *, {_FIELDS} AS fields
     FROM ({sql.per_column("SELECT '{0}' AS source, * FROM {0}_csv", ["training", "scoring"])})
-    WHERE line <> ''),
+    WHERE line <> '')"""
+_TYPE_OF_CELLS = f"""CASE WHEN count(cell) = 0 THEN 'double'
+    WHEN count(cell) = count({_number("cell", _INTEGER, "BIGINT")}) THEN 'bigint'
+    WHEN bool_and(regexp_full_match(cell, {_DECIMAL})) THEN 'double'
+    ELSE 'string' END"""
+CSV_INFER_SCHEMA_SQL = f"""
+WITH {_RECORDS},
 headers AS (
     SELECT source, file_name, len(fields) AS width, unnest(fields) AS column_name,
         generate_subscripts(fields, 1)::INT AS column_no
@@ -98,15 +107,42 @@ cells AS (
         CASE WHEN r.fields[column_no] NOT IN {_NULL_TOKENS} THEN r.fields[column_no] END AS cell
     FROM headers h LEFT JOIN records r ON r.source = h.source AND r.file_name = h.file_name
         AND r.line_no <> 1 AND len(r.fields) <= h.width)
-SELECT source, file_name, column_no, column_name,
-    CASE WHEN count(cell) = 0 THEN 'double'
-        WHEN count(cell) = count({_number("cell", _INTEGER, "BIGINT")}) THEN 'bigint'
-        WHEN bool_and(regexp_full_match(cell, {_DECIMAL})) THEN 'double'
-        ELSE 'string' END AS inferred_type,
+SELECT source, file_name, column_no, column_name, {_TYPE_OF_CELLS} AS inferred_type,
     count(cell) AS n_values, count(line_no) - count(cell) AS n_missing
 FROM cells GROUP BY source, file_name, column_no, column_name"""
 
 
+def csv_load_by_header(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every cell of the training and scoring files, loaded by header name with inferred types."""
+    output, sources = output_folder(spark, output), ("training", "scoring")
+
+    def cells(source: str) -> DataFrame:
+        lines = read_csv_lines(spark, data_dir, f"{source}_csv")
+        return load_by_header(lines, f"{output}/{source}").cells()
+
+    loaded = concurrently(spark, [partial(cells, source) for source in sources])
+    return stack(dict(zip(sources, loaded, strict=True)))
+
+
+CSV_LOAD_BY_HEADER_SQL = f"""
+WITH {_RECORDS},
+cells AS (
+    SELECT *, CASE WHEN field NOT IN {_NULL_TOKENS} THEN field END AS cell
+    FROM (
+        SELECT source, file_name, r.line_no, unnest(h.fields) AS column_name,
+            unnest(r.fields) AS field
+        FROM records h JOIN records r USING (source, file_name)
+        WHERE h.line_no = 1 AND NOT list_contains(h.fields, '')
+            AND list_unique(h.fields) = len(h.fields)
+            AND r.line <> h.line AND len(r.fields) <= len(h.fields))),
+types AS (SELECT source, column_name, {_TYPE_OF_CELLS} AS column_type FROM cells GROUP BY ALL)
+SELECT source, file_name, line_no, column_name, column_type,
+    CASE column_type WHEN 'bigint' THEN try_cast(cell AS BIGINT) END AS bigint_value,
+    CASE column_type WHEN 'double' THEN try_cast(cell AS DOUBLE) END AS double_value,
+    CASE column_type WHEN 'string' THEN cell END AS string_value
+FROM cells JOIN types USING (source, column_name)"""
+
+
 def filter_by_class(spark: SparkSession, data_dir: str, wanted: int = 1) -> DataFrame:
     """The training customers of one class, with null in place of NaN."""
     return nan_to_null(read_training(spark, data_dir).where(F.col(LABEL) == wanted))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buycast.operators import search_logs
+from buycast.operators import idle_candidates, search_logs
 from buycast.plans import sql_parts as sql
 from buycast.sources.tables import read_tables
 
@@ -49,6 +49,31 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY search_name ORDER BY round(mean_f1, 10) DESC NULLS LAST, r.candidate_id)"""
 
 
+def idle_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which logged candidates have settings that do nothing, or score just like an earlier one."""
+    candidates, fold_scores = read_tables(spark, data_dir, "search_candidates", "fold_scores")
+    return idle_candidates.idle_report(candidates, fold_scores)
+
+
+_SETTING = """CASE WHEN json_type(parsed, '$.{0}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+    THEN (parsed ->> '$.{0}')::DOUBLE END AS {0}"""
+IDLE_SETTINGS_SQL = f"""
+WITH sets AS (
+    SELECT candidate_id, list([id::TEXT, fold::TEXT, probability::TEXT] ORDER BY id) AS scores
+    FROM (SELECT DISTINCT * FROM fold_scores WHERE NOT isnan(probability)) GROUP BY candidate_id),
+known AS (
+    SELECT *, try_cast(settings AS JSON) AS parsed, {sql.each(_SETTING, idle_candidates.SETTINGS)}
+    FROM search_candidates LEFT JOIN sets USING (candidate_id))
+SELECT candidate_id, search_name,
+    coalesce(depth > 0 AND leaves > pow(2, depth), false) AS idle_leaves,
+    coalesce(bagging_fraction < 1 AND coalesce(bagging_freq, 0) = 0, false) AS idle_bagging,
+    cat_smooth IS NOT NULL AS idle_smoothing, coalesce(len(scores), 0) AS n_scores,
+    (SELECT min(candidate_id) FROM known earlier
+        WHERE earlier.search_name = known.search_name AND earlier.scores = known.scores
+            AND earlier.candidate_id < known.candidate_id) AS same_as
+FROM known"""
+
+
 def boosting_auc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated AUC after every round of each logged boosting run."""
     margins, customers = read_tables(spark, data_dir, "round_margins", "training_rows")

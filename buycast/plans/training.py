@@ -12,6 +12,7 @@ from buycast.learning.fitting import train
 from buycast.learning.learners import Learner, Logistic
 from buycast.operators.frames import small_table
 from buycast.schema import ID, LABEL, MODEL_FAMILIES
+from buycast.sources.csv_export import SUBMISSION_HEADER
 from buycast.sources.storage import output_folder, write_document
 from buycast.sources.tables import both, read_customers, read_training
 
@@ -141,13 +142,14 @@ def train_and_vote(
     data_dir: str,
     output: str | None = None,
     models: Sequence[str] = MODEL_FAMILIES,
+    header: tuple[str, str] = SUBMISSION_HEADER,
 ) -> DataFrame:
     """Train the model families, predict every customer with each, and combine them by voting."""
     output = output_folder(spark, output)
     training, scoring = read_customers(spark, data_dir)
     holdout = Holdout.of(training)
     trained = holdout.train({name: presets.LEARNERS[name] for name in models}, output)
-    return predict_and_vote(trained, holdout, scoring, output)
+    return predict_and_vote(trained, holdout, scoring, output, header)
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:

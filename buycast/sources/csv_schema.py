@@ -1,6 +1,6 @@
 """Inferring each CSV file's columns and types from all of its lines."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -11,6 +11,21 @@ from buycast.operators.frames import with_column_once
 _TYPES = ("bigint", "double", "string")
 
 
+def needed_type(text: Column) -> Column:
+    """The number of the narrowest type that holds a field's text; null for a missing one."""
+    return (
+        F.when(text.isNull(), None)
+        .when(strict_number(text, LongType()).isNotNull(), _TYPES.index("bigint"))
+        .when(strict_number(text, DoubleType()).isNotNull(), _TYPES.index("double"))
+        .otherwise(_TYPES.index("string"))
+    )
+
+
+def type_name(widest: Column) -> Column:
+    """The name of a column's greatest ``needed_type``; a column without values is 'double'."""
+    return F.get(F.lit(list(_TYPES)), F.coalesce(widest, F.lit(_TYPES.index("double"))))
+
+
 def infer_columns(lines: DataFrame, file_keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """One row per header field of each file, with its type and its counts of values and gaps.
 
@@ -28,12 +43,6 @@ def infer_columns(lines: DataFrame, file_keys: tuple[str, ...] = ("file_name",))
     )
 
     text = field_text(F.col("field"))
-    needed_type = (
-        F.when(text.isNull(), None)
-        .when(strict_number(text, LongType()).isNotNull(), _TYPES.index("bigint"))
-        .when(strict_number(text, DoubleType()).isNotNull(), _TYPES.index("double"))
-        .otherwise(_TYPES.index("string"))
-    )
     evidence = (
         records.where(F.col("line_no") != 1)
         .select(
@@ -45,7 +54,7 @@ def infer_columns(lines: DataFrame, file_keys: tuple[str, ...] = ("file_name",))
         .agg(
             F.count("*").alias("n_fields"),
             F.count(text).alias("n_values"),
-            F.max(needed_type).alias("type"),
+            F.max(needed_type(text)).alias("type"),
         )
     )
 
@@ -60,7 +69,7 @@ def infer_columns(lines: DataFrame, file_keys: tuple[str, ...] = ("file_name",))
             F.sum(if_line_fits("n_values")).alias("n_values"),
             F.max(if_line_fits("type")).alias("type"),
         )
-        .fillna({"n_fields": 0, "n_values": 0, "type": _TYPES.index("double")})
+        .fillna({"n_fields": 0, "n_values": 0})
     )
     # Every line has a first field, so the largest count of fields is the count of lines.
     n_lines = F.max("n_fields").over(Window.partitionBy(*file_keys))
@@ -68,7 +77,7 @@ def infer_columns(lines: DataFrame, file_keys: tuple[str, ...] = ("file_name",))
         *file_keys,
         (F.col("position") + 1).alias("column_no"),
         "column_name",
-        F.get(F.lit(list(_TYPES)), "type").alias("inferred_type"),
+        type_name(F.col("type")).alias("inferred_type"),
         "n_values",
         (n_lines - F.col("n_values")).alias("n_missing"),
     )

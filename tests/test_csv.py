@@ -7,7 +7,9 @@ from pathlib import Path
 import pandas as pd
 from pyspark.sql import functions as F
 
+from buycast import cli
 from buycast.functions.csv_fields import split_record
+from buycast.operators.encoding import exact_names
 from buycast.operators.frames import small_table
 from buycast.plans import loading
 from buycast.plans.evaluation import SUBMISSION_EXPORT_SQL, submission_export
@@ -77,6 +79,30 @@ def test_refused_files_are_reported_with_their_widths(spark, awkward_dir, output
     }
 
 
+def test_files_of_any_layout_load_by_their_header_names(spark, tmp_path, output):
+    files = {
+        "first.csv": ["id,pay,Name", "1,10,Ann", "id,pay,Name", "", "2,?", "3,1,x,y", '4,"open'],
+        "reordered.csv": ['pay,name,"a.b, c",id,line_no', " 2.5 ,Bo,, 5 ,7"],
+        "repeated.csv": ["id,id", "word,word"],
+        "unnamed.csv": ["id,", "word,word"],
+    }
+    cli.main(["load", made_up_tables.write_csv_files(tmp_path / "files", files), output])
+    rows = spark.read.parquet(f"{output}/rows")
+    assert exact_names(rows)[2:] == ["Name", "a.b, c", "id", "line_no", "name", "pay"]
+    support.assert_same_rows(
+        rows.collect(),
+        [
+            ("first.csv", 2, "Ann", None, 1, None, None, 10.0),
+            ("first.csv", 5, None, None, 2, None, None, None),
+            ("reordered.csv", 2, None, None, 5, 7, "Bo", 2.5),
+        ],
+    )
+    quarantine = spark.read.parquet(f"{output}/quarantine").select("line_no", "reason")
+    assert dict(quarantine.collect()) == {6: "too_many_fields", 7: "bad_quoting"}
+    refused = dict(spark.read.parquet(f"{output}/refused_files").collect())
+    assert refused == {"repeated.csv": "repeated_name", "unnamed.csv": "empty_name"}
+
+
 def test_a_rerun_replaces_submissions_and_nothing_else(spark, sample_dir, awkward_dir, output):
     submission_export(spark, sample_dir, output)
     Path(output, "notes.txt").write_text("keep")

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -6,7 +7,9 @@ import pytest
 
 from buycast import cli, presets
 from buycast.jobs import from_csv
+from buycast.learning.fitting import train
 from buycast.learning.scoring import ModelSet
+from buycast.learning.training_set import TrainingSet
 from buycast.plans import training as queries
 from buycast.plans import whole_jobs
 from buycast.plans.loading import ALIGN_COLUMNS_SQL, CSV_SCAN_SQL
@@ -100,17 +103,20 @@ def test_holdout_labels_influence_no_score(spark, awkward_dir, tmp_path):
 
 
 def test_the_shortest_job_submits_the_optimal_logistic_model(spark, awkward_dir, output):
-    scored = whole_jobs.csv_to_submission(spark, awkward_dir, output).toPandas().sort_values("id")
+    scored = whole_jobs.csv_to_submission(spark, awkward_dir, output, header=("id", "buys"))
+    scored = scored.toPandas().sort_values("id")
     past, new = accepted(CSV_SCAN_SQL, awkward_dir), accepted(ALIGN_COLUMNS_SQL, awkward_dir)
     rows = support.labelled(past)
     weights = support.ridge_logistic(support.features(rows, past), rows.purchase)
     expected = support.probabilities(support.features(new, past), weights)
     np.testing.assert_allclose(scored.probability, expected, rtol=1e-4)
     submitted = support.read_csv_parts(f"{output}/submission").sort_values("id")
-    assert submitted.values.tolist() == scored[["id", "prediction"]].values.tolist()
+    assert submitted[["id", "buys"]].values.tolist() == scored[["id", "prediction"]].values.tolist()
 
 
-def test_the_whole_job_and_its_resumption(spark, awkward_dir, folders, output, monkeypatch):
+def test_the_whole_job_its_resumption_and_later_deliveries(
+    spark, awkward_dir, folders, output, monkeypatch
+):
     result = whole_jobs.purchase_prediction_run(spark, awkward_dir, output, SMALL_SEARCHES)
     rows, predicted = result.collect(), result.toPandas()
     n_labelled = len(support.labelled(accepted(CSV_SCAN_SQL, awkward_dir)))
@@ -126,6 +132,29 @@ def test_the_whole_job_and_its_resumption(spark, awkward_dir, folders, output, m
     from_files = from_csv.predict_purchases(spark, *folders, output, SMALL_SEARCHES)
     support.assert_same_rows(from_files.collect(), rows)
 
+    monkeypatch.delattr(TrainingSet, "__init__")
+    later = whole_jobs.score_new_deliveries(spark, awkward_dir, f"{output}/later", saved=output)
+    original = from_files.where("source = 'scoring'").select(later.columns[1:])
+    again = later.where("source = 'csv'").drop("source")
+    support.assert_same_rows(again.collect(), original.collect())
+    counts = dict(later.groupBy("source").count().collect())
+    assert counts == {"csv": original.count(), "scoring": 81, "training": 620}
+
+
+def test_saved_kernel_models_score_a_delivery_from_the_command_line(
+    spark, training, state, folders, tmp_path, output
+):
+    learners = {"rbf": replace(presets.SVM, kernel="rbf"), "logistic": presets.LOGISTIC}
+    saved = train(training, learners, state).save(spark, str(tmp_path))
+    cli.main(["score", str(tmp_path), folders[1], output, "--models", "rbf", "--header", "A", "B"])
+    delivered = spark.read.parquet(f"{output}/lines/status=accepted")
+    expected = saved.only(["rbf"]).score(delivered, ["id"]).select("id", "prediction").collect()
+    submitted = support.read_csv_parts(f"{output}/submission_vote_majority")
+    assert list(submitted.columns) == ["A", "B"]
+    support.assert_same_rows(submitted.values.tolist(), expected)
+    with pytest.raises(ValueError, match="no models named"):
+        saved.only(["forest"])
+
 
 def test_features_are_exported_from_the_command_line(spark, folders, output):
     cli.main(["features", *folders, output])

@@ -1,6 +1,7 @@
 """Every query that has SQL beside it returns what DuckDB makes of that SQL."""
 
 import inspect
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,20 +17,24 @@ WITH_SQL = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, awkward_dir, empty_dir):
     """The selected cases, started side by side: each spends most of its time waiting on Spark."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("sample_dir")
 
     def compare(name, tables):
         query, statement = WITH_SQL[name]
         assert_matches_sql(query(spark.newSession(), folders[tables]), statement, folders[tables])
 
     own = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own = [case for case in own if case["tables"] in folders]
     with ThreadPoolExecutor(6) as pool:
         yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in own}
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(comparisons, name, tables):
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    request.getfixturevalue(f"{tables}_dir")
     comparisons[name, tables].result()
