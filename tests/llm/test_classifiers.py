@@ -57,7 +57,9 @@ def profiles(bilingual):
 def test_n_grams_are_those_of_padded_words():
     text = "Kari, kari-to ü 12 a"
     padded = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
-    grams = Counter(w[i : i + n] for w in padded for n in range(1, 5) for i in range(len(w) - n + 1))
+    grams = Counter(
+        word[i : i + n] for word in padded for n in range(1, 5) for i in range(len(word) - n + 1)
+    )
     del grams[" "]
     (hashes,) = language.letter_grams(text)
     assert sorted(Counter(hashes.tolist()).values()) == sorted(grams.values())
@@ -100,7 +102,8 @@ def discriminant(spark, graded):
 
 
 def test_densities_equal_those_of_shrunk_covariances(graded, discriminant):
-    points, labels = np.array(list(map(text_statistics, graded[0][:300]))), np.array(graded[1][:300])
+    points = np.array([text_statistics(text) for text in graded[0][:300]])
+    labels = np.array(graded[1][:300])
     classes = [points[labels == label] for label in (0, 1)]
     pooled = sum(np.cov(own.T, ddof=0) * len(own) for own in classes) / 300
     for own, density in zip(classes, (discriminant.poor, discriminant.good), strict=True):

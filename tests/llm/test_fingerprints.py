@@ -10,7 +10,7 @@ from tests.llm import corpus
 @pytest.mark.parametrize("method", [Fingerprinter(), Fingerprinter(width=2, bins=128, bits=1)])
 def test_likeness_estimates_the_overlap_of_short_and_long_texts_without_bias(spark, method):
     def pair(number: int, size: int, shared: int) -> tuple:
-        words = [f"{number}-{size}-{place}" for place in range(2 * size - shared + method.width - 1)]
+        words = [f"{number}-{size}-{i}" for i in range(2 * size - shared + method.width - 1)]
         one, other = words[: size + method.width - 1], words[size - shared :]
         return size, shared / (2 * size - shared), " ".join(one), " ".join(other).upper()
 

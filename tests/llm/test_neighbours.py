@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from buycast.llm import voronoi
 from buycast.llm.neighbours import JoinSizes, quantised, top_neighbours
@@ -23,7 +22,8 @@ def brute_force(vectors, queries, k):
 def searched(spark, rows, k, every=1, sizes=JoinSizes()):
     vectors = small_table(spark, rows, "vec_id long, vector array<long>")
     vectors = vectors.selectExpr("*", "1 AS cell", "1 AS score")
-    return sorted(top_neighbours(vectors.where(f"vec_id % {every} = 0"), vectors, k, sizes).collect())
+    queries = vectors.where(f"vec_id % {every} = 0")
+    return sorted(top_neighbours(queries, vectors, k, sizes).collect())
 
 
 def clustered(n_vectors: int) -> np.ndarray:

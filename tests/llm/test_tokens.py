@@ -54,7 +54,8 @@ def test_lookahead_does_not_grow_with_the_input(tokenizer):
 
 def test_forgetting_states_changes_nothing(tokenizer, expected_ids):
     word = "".join(random.Random(0).choices("etaoinshr", k=2000))
-    assert MergeTransducer(tokenizer.ranks, max_states=3).encode(word.encode()) == expected_ids(word)
+    forgetful = MergeTransducer(tokenizer.ranks, max_states=3)
+    assert forgetful.encode(word.encode()) == expected_ids(word)
 
 
 @settings(max_examples=400, database=None)
