@@ -1,14 +1,17 @@
 """Confirming clusters of candidate documents on their full shingle sets.
 
 A task compares one block of a cluster, or two, and reports a spanning forest of the true links.
-Most clusters fit one block. All blocks of a larger cluster share a hub, and two documents that
-are connected to the hub need no comparison, so a family of near copies costs linear work. Only
-the documents left over are compared with the other blocks.
+Most clusters fit one block. In a larger one, two kinds of document need no comparison with their
+own kind: those connected to the cluster's hub, and those with so many shingles of their own that
+no two can be similar. So a family of near copies, or of pages on one template, costs linear work.
+Only the pairs of blocks that these two facts leave open are compared.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +21,15 @@ from pyspark.sql import functions as F
 from buycast.llm.arrays import pairs_in_runs, runs, smallest_connected, whole_groups
 from buycast.llm.components import smallest_reachable
 from buycast.llm.shingles import shingle_set
-from buycast.llm.texts import whole_text
-from buycast.operators.frames import broadcast_if_small
-from buycast.operators.lookups import MAX_LOOKUP_BYTES, join_lookup
-from buycast.session import checkpointed
+from buycast.llm.texts import whole_text, with_computed
+from buycast.operators.lookups import join_lookup
+from buycast.session import checkpointed, ship_package
 
 # A document of more shingles than this takes up several places in its block.
 _SHINGLES_PER_PLACE = 1024
-_PANEL_PLACES = 32
 _MATRIX_CELLS = 2**22
+_KINDS = _OPEN, _ALOOF, _AT_HUB = range(3)
+_MEMBER = ("doc_id", "cluster", "n_shingles", "text")
 
 
 def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
@@ -69,15 +72,12 @@ def _similar(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
     return np.array([scale * shared >= own + needed for shared, own in overlaps])
 
 
-def _solve_tile(tile: pa.Table, width: int, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """For documents in order of id: the smallest id each is connected to, and if to the hub."""
+def _solve_tile(tile: pa.Table, width: int, threshold: Fraction) -> tuple[np.ndarray, ...]:
+    """Per document, by id: the least id it is connected to, its links, and if it reaches a hub."""
     similar = _similar([shingle_set(text.as_py(), width) for text in tile["text"]], threshold)
     roots = smallest_connected(len(tile), *np.nonzero(np.triu(similar)))
-    panel = np.flatnonzero(tile["on_panel"].to_numpy())
-    hub_root = -1
-    if len(panel):
-        hub_root = roots[panel[similar[np.ix_(panel, panel)].sum(axis=1).argmax()]]
-    return tile["doc_id"].to_numpy()[roots], roots == hub_root
+    hub_root = roots[tile["is_hub"].to_numpy()].max(initial=-1)
+    return tile["doc_id"].to_numpy()[roots], similar.sum(axis=1), roots == hub_root
 
 
 def _solve_tiles(
@@ -85,86 +85,111 @@ def _solve_tiles(
 ) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "tile"):
         tiles = map(table.slice, *runs(table["tile"].to_numpy()))
-        roots, at_hub = zip(*(_solve_tile(tile, width, threshold) for tile in tiles), strict=True)
-        solved = table.select(["doc_id", "cluster", "places", "is_split"])
-        solved = solved.append_column("root", [np.concatenate(roots)])
-        yield from solved.append_column("at_hub", [np.concatenate(at_hub)]).to_batches()
-
-
-def _solved(placed: DataFrame, docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Send each document's text to its ``tiles`` and solve them."""
-    placed = broadcast_if_small(checkpointed(placed), MAX_LOOKUP_BYTES)
-    return checkpointed(
-        docs.join(placed, "doc_id")
-        .withColumn("tile", F.explode("tiles"))
-        .withColumns({"tile": F.xxhash64("cluster", "tile"), "text": whole_text()})
-        .drop("tiles")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "doc_id")
-        .mapInArrow(
-            partial(_solve_tiles, width=width, threshold=threshold),
-            "doc_id long, cluster long, places long, is_split boolean, root long, at_hub boolean",
+        results = zip(*(_solve_tile(tile, width, threshold) for tile in tiles), strict=True)
+        for name, parts in zip(("root", "n_links", "at_hub"), results, strict=True):
+            table = table.append_column(name, [np.concatenate(parts)])
+        yield from table.to_batches()
+
+
+def _shingle_list(text: str, width: int) -> tuple[np.ndarray]:
+    return (shingle_set(text, width).view(np.int64),)
+
+
+def _between(start: Column, stop: Column) -> Column:
+    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+
+@dataclass(frozen=True)
+class Confirmation:
+    """The exact check of ``width``-word shingles against ``threshold``, in blocks."""
+
+    width: int
+    threshold: Fraction
+    block_size: int
+
+    def roots(self, clusters: DataFrame, docs: DataFrame) -> DataFrame:
+        """``node`` and ``root`` for each member that links in its cluster lead to a smaller id.
+
+        ``clusters`` has ``doc_id``, ``cluster`` and ``n_shingles``; ``docs`` has one text per id.
+        """
+        ship_package(docs.sparkSession)
+        sizes = clusters.groupBy("cluster").agg(self._blocks_for(F.lit(True)).alias("n_blocks"))
+        sized = checkpointed(join_lookup(clusters, checkpointed(sizes), ["cluster"], ["doc_id"]))
+        texts = docs.select("doc_id", whole_text().alias("text"))
+        members = join_lookup(texts, sized, ["doc_id"], ["doc_id"], "inner")
+
+        is_split = F.col("n_blocks") > 1
+        within = self._within_blocks(members, is_hub=F.lit(False))
+        within = checkpointed(within.withColumn("text", F.when(is_split, F.col("text"))))
+        roots = within.where(~is_split).where("root < doc_id").selectExpr("doc_id AS node", "root")
+        split = within.where(is_split)
+        best_linked = F.max(F.struct("n_links", "doc_id"))["doc_id"].alias("hub")
+        hubs = checkpointed(split.groupBy("cluster").agg(best_linked))
+        if not hubs.count():
+            return roots
+
+        with_hubs = join_lookup(split, hubs, ["cluster"], ["doc_id"])
+        around = checkpointed(self._within_blocks(with_hubs, F.col("doc_id") == F.col("hub")))
+        across = self._across_blocks(self._with_kinds(around.where("copy = 0")))
+        links = around.select("doc_id", "root").union(across.select("doc_id", "root"))
+        return roots.union(smallest_reachable(links))
+
+    def _blocks_for(self, member: Column) -> Column:
+        """An aggregate: the number of blocks that the documents meeting a condition fill."""
+        places = F.when(member, F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)).otherwise(0)
+        return F.ceil(F.sum(places) / self.block_size)
+
+    def _solved(self, members: DataFrame, tiles: Column, is_hub: Column) -> DataFrame:
+        """Send a numbered ``copy`` of each member to each of its ``tiles``, and solve them."""
+        copies = members.select(
+            *_MEMBER, "n_blocks", is_hub.alias("is_hub"), F.posexplode(tiles).alias("copy", "tile")
+        ).withColumn("tile", F.xxhash64("cluster", "tile"))
+        return (
+            copies.repartition("tile")
+            .sortWithinPartitions("tile", "doc_id")
+            .mapInArrow(
+                partial(_solve_tiles, width=self.width, threshold=self.threshold),
+                f"{copies.schema.toDDL()}, root long, n_links long, at_hub boolean",
+            )
         )
-    )
-
-
-def _below(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
-def _in_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Each member in one block of its cluster, and a small panel of them in all blocks."""
-    totals = checkpointed(members.groupBy("cluster").agg(F.sum("places").alias("total")))
-    n_blocks = F.ceil(F.col("total") / block_size)
-    on_panel = (n_blocks > 1) & (F.pmod(F.xxhash64("doc_id", "cluster"), "total") < _PANEL_PLACES)
-    own_block = F.array(F.pmod(F.xxhash64("doc_id"), n_blocks))
-    return join_lookup(members, totals, ["cluster"], ["doc_id"]).select(
-        *members.columns,
-        (n_blocks > 1).alias("is_split"),
-        on_panel.alias("on_panel"),
-        F.when(on_panel, _below(n_blocks)).otherwise(own_block).alias("tiles"),
-    )
-
-
-def _in_block_pairs(solved: DataFrame, block_size: int) -> DataFrame:
-    """Tiles that set each block of leftover documents beside every block of its cluster."""
-    members = solved.groupBy("doc_id", "cluster", "places").agg(F.max("at_hub").alias("at_hub"))
-
-    def blocks(kind: Column) -> Column:
-        return F.ceil(F.sum(F.when(kind, F.col("places")).otherwise(0)) / block_size)
-
-    counts = members.groupBy("cluster").agg(
-        blocks(~F.col("at_hub")).alias("n_leftover"), blocks(F.col("at_hub")).alias("n_settled")
-    )
-    counts = checkpointed(counts.where("n_leftover > 0"))
-    n_leftover, n_settled, lot = F.col("n_leftover"), F.col("n_settled"), F.xxhash64("doc_id")
-    at_hub = F.col("at_hub")
-    own = F.when(at_hub, n_leftover + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_leftover))
-    others = _below(F.when(at_hub, n_leftover).otherwise(n_leftover + n_settled))
-    tiles = F.transform(others, lambda other: F.array(F.least(own, other), F.greatest(own, other)))
-    return join_lookup(members, counts, ["cluster"], ["doc_id"], "inner").select(
-        "doc_id",
-        "cluster",
-        "places",
-        F.lit(True).alias("is_split"),
-        F.lit(False).alias("on_panel"),
-        tiles.alias("tiles"),
-    )
-
-
-def confirmed_roots(
-    members: DataFrame, docs: DataFrame, width: int, threshold: float, block_size: int
-) -> DataFrame:
-    """``node`` and ``root`` for each member that true links in its cluster lead to a smaller id.
-
-    ``members`` has ``doc_id``, ``cluster`` and ``n_shingles``; ``docs`` has one text per id.
-    """
-    solve = partial(_solved, docs=docs, width=width, threshold=Fraction(f"{threshold:.6f}"))
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    within = solve(_in_blocks(members.select("doc_id", "cluster", places), block_size))
-    roots = within.where("NOT is_split AND root < doc_id").selectExpr("doc_id AS node", "root")
-    split = within.where("is_split")
-    if not split.count():
-        return roots
-    across = solve(_in_block_pairs(split, block_size))
-    return roots.union(smallest_reachable(split.union(across).select("doc_id", "root")))
+
+    def _within_blocks(self, members: DataFrame, is_hub: Column) -> DataFrame:
+        """Each member in one block of its cluster, but a hub in all of them."""
+        own = F.array(F.pmod(F.xxhash64("doc_id"), "n_blocks"))
+        blocks = F.when(is_hub, _between(F.lit(0), F.col("n_blocks"))).otherwise(own)
+        return self._solved(members, blocks, is_hub)
+
+    def _with_kinds(self, members: DataFrame) -> DataFrame:
+        """Add each member's ``kind``.
+
+        At threshold t, two linked sets differ in at most (1 - t) / t times what they share. A
+        set is aloof if the shingles that it alone holds use up more than half of that.
+        """
+        shingles = partial(_shingle_list, width=self.width)
+        unique = (
+            with_computed(members.where("NOT at_hub"), F.col("text"), shingles, "set array<long>")
+            .select("cluster", "doc_id", F.explode("set").alias("shingle"))
+            .groupBy("cluster", "shingle")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
+            .where("n_holders = 1")
+            .groupBy("doc_id")
+            .count()
+        )
+        top, bottom, own = *self.threshold.as_integer_ratio(), F.col("count")
+        is_aloof = 2 * top * own > (bottom - top) * (F.col("n_shingles") - own)
+        kind = F.when(F.col("at_hub"), _AT_HUB).when(is_aloof, _ALOOF).otherwise(_OPEN)
+        judged = members.join(unique, "doc_id", "left")
+        return checkpointed(judged.select(*_MEMBER, kind.alias("kind")))
+
+    def _across_blocks(self, members: DataFrame) -> DataFrame:
+        """Deal each kind into blocks of its own, and solve the pairs of blocks that may link."""
+        kind = F.col("kind")
+        bounds = F.array(F.lit(0), *accumulate(self._blocks_for(kind == each) for each in _KINDS))
+        layouts = checkpointed(members.groupBy("cluster").agg(bounds.alias("bounds")))
+        start, stop, end = (F.get("bounds", place) for place in (kind, kind + 1, len(_KINDS)))
+        own = start + F.pmod(F.xxhash64("doc_id"), stop - start)
+        later = _between(F.when(kind == _OPEN, start).otherwise(stop), end)
+        others = F.concat(_between(F.lit(0), start), later)
+        tiles = F.transform(others, lambda other: F.sort_array(F.array(own, other)))
+        placed = join_lookup(members, layouts, ["cluster"], ["doc_id"]).withColumn("n_blocks", end)
+        return self._solved(placed, tiles, is_hub=F.lit(False))

@@ -1,11 +1,12 @@
 """Near-duplicate detection: groups of documents with nearly the same word shingles.
 
 Documents with equal sets collapse into one first. Chosen-path trees over MinHash signatures then
-gather the rest into clusters of candidates, and links are confirmed on the full sets. Only the
-texts of candidates are shuffled, and no step lists the pairs of a group.
+gather the rest into clusters of candidates, and links are confirmed on the full sets. No step
+lists the pairs of a group, and no group has to fit in one task.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from buycast.functions.sql_text import quoted
 from buycast.llm.chosen_path import candidate_edges
 from buycast.llm.components import smallest_reachable
-from buycast.llm.confirmation import confirmed_roots
+from buycast.llm.confirmation import Confirmation
 from buycast.llm.shingles import summarise
 from buycast.llm.texts import whole_text, with_computed
 from buycast.operators.lookups import join_lookup
@@ -76,8 +77,9 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("digest", "signature", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    check = similarity.width, similarity.threshold, similarity.block_size
-    roots = confirmed_roots(_candidates(sets, similarity), docs, *check)
+    threshold = Fraction(similarity.threshold).limit_denominator()
+    check = Confirmation(similarity.width, threshold, similarity.block_size)
+    roots = check.roots(_candidates(sets, similarity), docs)
     grouped = checkpointed(
         sets.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         .where("copies > 1 OR root IS NOT NULL")
