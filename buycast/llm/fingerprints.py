@@ -53,18 +53,20 @@ class Fingerprinter:
         """The Jaccard similarity that two fingerprints suggest, from 0 to 1; null if one is."""
         lowest_bits = sum(1 << shift for shift in range(0, _WORD_BITS, self.bits))
 
-        def word(digits: Column, index: Column) -> Column:
-            part = F.substring(digits, index * _WORD_DIGITS + 1, _WORD_DIGITS)
-            return F.conv(part, 16, 10).cast("long")
+        def words(digits: Column) -> Column:
+            def word(index: Column) -> Column:
+                part = F.substring(digits, index * _WORD_DIGITS + 1, _WORD_DIGITS)
+                return F.conv(part, 16, 10).cast("long")
+
+            return F.transform(_below(self._n_words), word)
 
         def unequal_bins(difference: Column) -> Column:
             shifted = (F.shiftright(difference, shift) for shift in range(self.bits))
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(lowest_bits))
 
-        def add_word(total: Column, index: Column) -> Column:
-            return total + let(word(first, index).bitwiseXOR(word(second, index)), unequal_bins)
-
-        unequal = F.aggregate(_below(self._n_words), F.lit(0), add_word)
+        pairs = let(first, words), let(second, words)
+        differences = F.zip_with(*pairs, lambda one, other: one.bitwiseXOR(other))
+        unequal = F.aggregate(differences, F.lit(0), lambda total, own: total + unequal_bins(own))
         estimate = 1 - unequal / (self.bins * (1 - 2.0**-self.bits))
         return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
