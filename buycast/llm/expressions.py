@@ -1,10 +1,13 @@
-"""A building block for the operators that are written as column expressions."""
+"""Building blocks for the operators that are written as column expressions."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where a lambda reads it per element."""

@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buycast.llm.expressions import let
-from buycast.llm.texts import WORD
+from buycast.llm.expressions import WORD, let
 
 _HASH_BITS = 62
 _WORD_BITS = 32

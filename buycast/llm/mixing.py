@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from buycast.functions.hashing import row_hash, unit_interval
 from buycast.functions.sql_text import quoted
-from buycast.llm.texts import WORD
+from buycast.llm.expressions import WORD
 from buycast.operators.frames import spare_name
 from buycast.operators.running_totals import with_rank, with_running_totals
 from buycast.session import checkpointed

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buycast.llm import language, mixing, neighbours, quality, tokens, toxicity
 from buycast.llm.near_duplicates import Similarity, near_duplicate_groups
 from buycast.llm.training import held_out, labelled_texts
-from buycast.sources.tables import read_table
+from buycast.sources.tables import read_table, read_tables
 
 # The number of folds, and the one that is kept from training.
 LANGUAGE_HOLDOUT = (4, 2)
@@ -20,16 +20,16 @@ MIXTURE = mixing.Mixture(mixing.weights_in_turn([3, 1, 2]), scale=1.5, max_epoch
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
-def with_languages(docs: DataFrame) -> DataFrame:
-    """``identify_languages`` with profiles learnt from the documents that are not held out."""
-    profiles = language.fit_profiles(docs.where(~held_out(*LANGUAGE_HOLDOUT)))
-    return language.identify_languages(docs, profiles)
+def language_profiles(docs: DataFrame) -> language.LanguageProfiles:
+    """The profiles learnt from those of ``docs`` that are not held out."""
+    return language.fit_profiles(docs.where(~held_out(*LANGUAGE_HOLDOUT)))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``score_quality`` with a model learnt from the labels that are not held out."""
-    examples = labelled_texts(docs, labels.where(~held_out(*QUALITY_HOLDOUT)), "quality")
-    return quality.score_quality(docs, quality.fit_quality(examples))
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier learnt from the folder's labelled documents that are not held out."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    usable = labels.where(~held_out(*QUALITY_HOLDOUT))
+    return quality.fit_quality(labelled_texts(docs, usable, "quality"))
 
 
 def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -45,21 +45,23 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, and whether it was held out from learning."""
-    identified = with_languages(read_table(spark, data_dir, "documents"))
+    docs = read_table(spark, data_dir, "documents")
+    identified = language.identify_languages(docs, language_profiles(docs))
     is_held_out = held_out(*LANGUAGE_HOLDOUT).alias("held_out")
     return identified.select("doc_id", is_held_out, "lang_pred", "score")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good, and whether it was held out from learning."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs = read_table(spark, data_dir, "documents")
+    scored = quality.score_quality(docs, quality_model(spark, data_dir))
     is_held_out = held_out(*QUALITY_HOLDOUT).alias("held_out")
-    return with_quality(docs, labels).select("doc_id", is_held_out, "score", "predicted")
+    return scored.select("doc_id", is_held_out, "score", "predicted")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, and whether it was held out from learning."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
     is_held_out = held_out(*TOXICITY_HOLDOUT)
     model = toxicity.fit_toxicity(docs, labelled_texts(docs, labels.where(~is_held_out), "toxic"))
     scored = toxicity.score_toxicity(docs, model)

@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from buycast.operators.frames import spare_name, with_column_once
 from buycast.session import ship_package
 
-WORD = r"[^\x20\x09-\x0D]+"
 PIECE_CHARS = 2**18
 
 _RESULT_ROWS = 128

@@ -74,6 +74,11 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, output, token
     )
 
 
+def test_without_any_known_language_no_document_is_dropped(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == odd_docs.count()
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path, tokenizer):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
