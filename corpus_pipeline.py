@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from buycast.functions.sql_text import quoted
 from buycast.llm import queries
-from buycast.llm.language import is_identified
+from buycast.llm.language import identify_languages, is_identified
 from buycast.llm.mixing import mix_sources
 from buycast.llm.near_duplicates import drop_near_duplicates
+from buycast.llm.quality import score_quality
 from buycast.sources.storage import output_folder, write_table
 from buycast.sources.tables import read_table
 
@@ -24,24 +25,35 @@ def _packed(docs: DataFrame, *needed: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier learnt from ``labels`` rejects, and texts without a word."""
-    labels = read_table(spark, sf_dir, "labels")
-    scored = queries.with_quality(_packed(docs, "doc_id", "text"), labels)
+    scored = score_quality(_packed(docs, "text"), queries.quality_model(spark, sf_dir))
     return scored.where("predicted = 1").select("row.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble no language of the corpus. A null ``lang`` drops no document."""
-    identified = queries.with_languages(_packed(docs, "doc_id", "text", "lang"))
+    """Drop texts that resemble none of the languages in ``docs``.
+
+    A null ``lang`` only teaches nothing. If no language can be learnt, no document is dropped.
+    """
+    profiles = queries.language_profiles(docs)
+    if not profiles.languages:
+        return docs
+    identified = identify_languages(_packed(docs, "text"), profiles)
     return identified.where(is_identified()).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked at 80% of five-word shingles, once."""
+    """Keep the smallest id of each group linked at 80% of five-word shingles.
+
+    Rows that repeat an id stay once, rows without an id go, and texts without a word all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop and cut documents until each source has its share of the words."""
+    """Repeat, drop and cut documents until each source has its share of the words.
+
+    A null source is a source of its own. Texts without a word go, and ``n_chars`` is renewed.
+    """
     rows = _packed(docs, "doc_id", "source", "text")
     mixed = mix_sources(rows.withColumn("row", F.col("row").dropFields("text")), queries.MIXTURE)
     mixed = mixed.select("row.*", "text").withColumn("n_chars", F.length("text").cast("long"))
@@ -49,7 +61,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids, with digests of them and of their decoding."""
+    """Replace each row's text by its token ids, with digests of them and of their decoding.
+
+    Every row stays, repeated ones too; a null or empty text has no tokens.
+    """
     return queries.with_tokens(docs).drop("text")
 
 
