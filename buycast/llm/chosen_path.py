@@ -7,12 +7,12 @@ while others drift apart. Small nodes are compared exhaustively; crowded ones br
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buycast.llm.arrays import pairs_in_runs, runs, scramble, smallest_connected, whole_groups
@@ -23,8 +23,10 @@ from buycast.session import checkpointed
 
 _LEVELS_PER_SHUFFLE = 5
 _PANEL_SIZE = 32
+_SCOUTS_PER_LEAF = 16
 _DOCUMENTS_PER_STEP = 1024
 
+_MEMBERS = "doc_id long, node long"
 _FINDINGS = "doc_id long, partner long, node long"
 
 
@@ -120,17 +122,30 @@ def _examine(batches: Iterable[pa.RecordBatch], tolerance: int) -> Iterator[pa.R
             yield _judge_crowd(crowds.slice(start, length), tolerance)
 
 
-def _in_shares(members: DataFrame, signatures: DataFrame, leaf_size: int) -> DataFrame:
-    """The nodes with several members, crowded ones dealt into shares of about ``leaf_size``.
+def _shared_nodes(walkers: DataFrame, descend: Callable, leaf_size: int) -> DataFrame:
+    """``doc_id`` and ``node`` wherever a document is not alone, with its ``own_share`` of the node.
 
-    Only members of leaves and of a crowded node's panel take their signatures along.
+    A few documents scout ahead to find the crowded nodes and their rough ``size``. All documents
+    can then be gathered in one shuffle, a crowded node's in ``n_shares`` of about ``leaf_size``.
     """
-    sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    shared = join_lookup(members, checkpointed(sizes), ["node"], ["doc_id"], "inner")
-    n_shares = F.ceil(F.col("size") / leaf_size)
+    stride = max(leaf_size // _SCOUTS_PER_LEAF, 1)
+    scouts = walkers.where(F.xxhash64("doc_id") % stride == 0).mapInArrow(descend, _MEMBERS)
+    sizes = scouts.groupBy("node").agg((F.count("*") * stride).alias("size"))
+    crowded = checkpointed(sizes.where(F.col("size") > leaf_size))
+    return (
+        join_lookup(walkers.mapInArrow(descend, _MEMBERS), crowded, ["node"], ["doc_id"])
+        .withColumn("n_shares", F.ceil(F.coalesce("size", F.lit(1)) / leaf_size))
+        .withColumn("own_share", F.pmod(F.xxhash64("node", "doc_id"), "n_shares"))
+        .withColumn("company", F.count("*").over(Window.partitionBy("node", "own_share")))
+        .where("company > 1 OR n_shares > 1")
+    )
+
+
+def _in_shares(shared: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The rows of each share together. Only members of leaves and panels bring signatures."""
+    n_shares = F.col("n_shares")
     is_compared = (n_shares == 1) | (F.pmod(F.xxhash64("doc_id", "node"), "size") < _PANEL_SIZE)
-    own_share = F.array(F.pmod(F.xxhash64("node", "doc_id"), n_shares))
-    shares = F.when(is_compared, F.sequence(F.lit(0), n_shares - 1)).otherwise(own_share)
+    shares = F.when(is_compared, F.sequence(F.lit(0), n_shares - 1)).otherwise(F.array("own_share"))
     return (
         shared.join(signatures, "doc_id")
         .withColumn("share", F.explode(shares))
@@ -161,8 +176,7 @@ def candidate_edges(
 
     edges, walkers = [], signatures.withColumn("nodes", F.array(*roots))
     while True:
-        members = walkers.mapInArrow(descend, "doc_id long, node long")
-        shares = _in_shares(members, signatures, leaf_size)
+        shares = _in_shares(_shared_nodes(walkers, descend, leaf_size), signatures)
         findings = checkpointed(shares.mapInArrow(examine, _FINDINGS))
         edges.append(findings.where("partner IS NOT NULL").select("doc_id", "partner"))
         unfinished = findings.where("node IS NOT NULL")
