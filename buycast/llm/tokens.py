@@ -2,10 +2,10 @@
 
 import base64
 import os
-from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import islice
 
 import numpy as np
 import regex
@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from buycast.llm import utf8
 from buycast.llm.texts import PIECE_CHARS, whole_text, with_computed
-from buycast.llm.transducer import MergeTransducer
+from buycast.llm.transducer import MergeTransducer, packed
 
 # The split pattern of the 50,000-token byte-level vocabularies; each match is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _MATCHES_REMEMBERED = 2**18
 _LONGEST_REMEMBERED = 32
+_STEPS_REMEMBERED = 2**15
 
 
 class _EncodedMatches(dict):
@@ -33,13 +34,15 @@ class _EncodedMatches(dict):
     def __missing__(self, match: str) -> bytes:
         data = match.encode()
         # A match that is a token stands for itself, even if no merge leads to it.
-        ids = [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)
-        packed = array("i", ids).tobytes()
+        ids = packed((self._ranks[data],)) if data in self._ranks else self._transducer.encode(data)
         if len(self) >= _MATCHES_REMEMBERED:
+            # The matches that were met first are mostly the frequent ones.
+            frequent = list(islice(self.items(), _MATCHES_REMEMBERED // 2))
             self.clear()
+            self.update(frequent)
         if len(data) <= _LONGEST_REMEMBERED:
-            self[match] = packed
-        return packed
+            self[match] = ids
+        return ids
 
 
 @dataclass(frozen=True)
@@ -67,29 +70,39 @@ class Tokenizer:
         """The ids of a whole text. The spellings of special tokens are ordinary text."""
         if len(text) <= PIECE_CHARS:
             matches = self._splitter.findall(text, concurrent=False)
-            packed = b"".join(map(self._encoded.__getitem__, matches))
+            ids = b"".join(map(self._encoded.__getitem__, matches))
         else:
-            packed = bytearray()
+            ids = bytearray()
             for match in self._splitter.finditer(text, concurrent=False):
-                packed += self._encoded[match[0]]
-        return np.frombuffer(packed, np.int32)
+                ids += self._encoded[match[0]]
+        return np.frombuffer(ids, np.int32)
 
-    def decode_stream(self, ids: Iterable[int | None]) -> Iterator[str]:
+    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
         """The text that each id completes, as soon as it arrives.
 
         Unknown ids, and bytes that make no character, become replacement characters.
         """
-        state, between_characters = None, self._between_characters
+        state = None
         for token in ids:
-            step = None if state else between_characters.get(token)
-            text, state = step or utf8.advance(state, self._spellings.get(token, b"\xff"))
+            text, state = self._step(state, token)
             yield text
         if state:
             yield utf8.REPLACEMENT
 
-    def decode(self, ids: Iterable[int | None]) -> str:
-        """The text of all ``ids``."""
-        return "".join(self.decode_stream(ids))
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text of all ``ids``. The machine is stepped only from where it leaves its rest."""
+        known, stays_at_rest = self._from_rest
+        ids = np.asarray(ids, np.int64)
+        ids = np.where((ids >= 0) & (ids < len(known)), ids, -1)
+        texts, done = known.take(ids).tolist(), 0
+        for start in np.flatnonzero(~stays_at_rest.take(ids)).tolist():
+            state, done = None, max(start, done)
+            while done == start or state and done < len(texts):
+                texts[done], state = self._step(state, ids.item(done))
+                done += 1
+            if state:
+                texts[-1] += utf8.REPLACEMENT
+        return "".join(texts)
 
     @cached_property
     def _splitter(self) -> regex.Pattern:
@@ -100,13 +113,21 @@ class Tokenizer:
         return _EncodedMatches(self.ranks)
 
     @cached_property
-    def _spellings(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def _step(self) -> Callable:
+        """The decoder's text and state after one more token."""
+        spellings = {rank: token for token, rank in self.ranks.items()}
+
+        @lru_cache(_STEPS_REMEMBERED)
+        def step(state: utf8.Unfinished | None, token: int) -> tuple:
+            return utf8.advance(state, spellings.get(token, b"\xff"))
+
+        return step
 
     @cached_property
-    def _between_characters(self) -> dict[int, tuple[str, utf8.Unfinished | None]]:
-        """What each token does to the decoder in its resting state."""
-        return {rank: utf8.advance(None, token) for token, rank in self.ranks.items()}
+    def _from_rest(self) -> tuple[np.ndarray, np.ndarray]:
+        """By id, the last being unknown: the text a resting decoder emits, and if it rests on."""
+        steps = [self._step(None, token) for token in range(max(self.ranks.values()) + 2)]
+        return np.array([text for text, _ in steps], object), np.array([not s for _, s in steps])
 
 
 @dataclass(frozen=True)
@@ -118,12 +139,12 @@ class _Rows:
     def encoded(self, text: str) -> tuple[np.ndarray]:
         return (self.tokenizer.encode(text),)
 
-    def decoded(self, ids: list[int | None] | None) -> tuple[str]:
+    def decoded(self, ids: list[int] | None) -> tuple[str]:
         return (self.tokenizer.decode(ids or ()),)
 
     def round_trip(self, text: str) -> tuple[np.ndarray, str]:
         ids = self.tokenizer.encode(text)
-        return ids, self.tokenizer.decode(ids.data)
+        return ids, self.tokenizer.decode(ids)
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -133,7 +154,8 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``decoded`` text of each row's ``token_ids``; a null list gives the empty text."""
-    return with_computed(encoded, F.col("token_ids"), _Rows(tokenizer).decoded, "decoded string")
+    ids = F.transform("token_ids", lambda token: F.coalesce(token, F.lit(-1)))
+    return with_computed(encoded, ids, _Rows(tokenizer).decoded, "decoded string")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -8,6 +8,8 @@ emitted once all guesses agree on them, so the lookahead depends on the vocabula
 length of the input.
 """
 
+import marshal
+from array import array
 from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
@@ -17,67 +19,86 @@ type Tokens = tuple[int, ...]
 type Guess = tuple[Tokens, bytes]
 
 _START = 0
-_PAIRS_REMEMBERED = 2**16
+_PAIRS_REMEMBERED = 2**17
+# An arc is one number: the state it leads to, room for the next byte, and above them its output.
+_STATE_STEP = 256
+_OUTPUT_SHIFT = 32
+_STATE_MASK = 2**_OUTPUT_SHIFT - 1
+
+
+def packed(ids: Tokens) -> bytes:
+    """Token ids as 32-bit integers in the machine's byte order."""
+    return array("i", ids).tobytes()
 
 
 class MergeTransducer:
     """Turns bytes into token ids. At ``max_states`` states it forgets them and starts afresh.
 
     The last guess of every state is that a token has just ended. Its tokens are what the state
-    emits at the end of the input.
+    emits at the end of the input. A state is kept as one byte string and an arc as one number,
+    which together take under half a kilobyte per state.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 2**17):
+    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 400_000):
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
         self._max_states = max_states
         self._may_follow = lru_cache(_PAIRS_REMEMBERED)(self._stay_apart)
-        self._arcs: dict[int, tuple[Tokens, int]] = {}
+        self._arcs: dict[int, int] = {}
         self._forget()
 
-    def encode(self, data: bytes) -> list[int]:
-        """The ids of ``data``, in one pass from left to right."""
-        arc_at, state, ids = self._arcs.get, _START, []
+    def encode(self, data: bytes) -> bytes:
+        """The ``packed`` ids of ``data``, in one pass from left to right."""
+        arc_at, state, emitted = self._arcs.get, _START, []
         for byte in data:
-            emitted, state = arc_at(state << 8 | byte) or self._add_arc(state, byte)
-            ids += emitted
-        ids += self._guesses[state][-1][0]
-        return ids
+            state = arc_at(state + byte) or self._add_arc(state, byte)
+            if state > _STATE_MASK:
+                emitted.append(self._outputs[state >> _OUTPUT_SHIFT])
+                state &= _STATE_MASK
+        emitted.append(self._endings[state // _STATE_STEP])
+        return b"".join(emitted)
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any present state has read and not yet emitted."""
-        return max(map(len, self._states))
+        return max(sum(len(self._spellings[t]) for t in array("i", own)) for own in self._endings)
 
     def _forget(self) -> None:
         self._arcs.clear()
-        self._states: dict[bytes, int] = {b"": _START}
-        self._guesses: list[tuple[Guess, ...]] = [(((), b""),)]
+        self._outputs, self._endings, self._guesses = [b""], [], []
+        self._states: dict[bytes, int] = {}
+        self._state_of([((), b"")], 0)
 
-    def _add_arc(self, state: int, byte: int) -> tuple[Tokens, int]:
-        symbol = bytes([byte])
-        extended = [(tokens, begun + symbol) for tokens, begun in self._guesses[state]]
+    def _add_arc(self, state: int, byte: int) -> int:
+        symbol, before = bytes([byte]), marshal.loads(self._guesses[state // _STATE_STEP])
+        extended = [(tokens, begun + symbol) for tokens, begun in before]
         guesses = [guess for guess in extended if guess[1] in self._beginnings]
         guesses.append((self._ending(extended), b""))
         least, greatest = min(guesses)[0], max(guesses)[0]
         agreed = 0
         while agreed < len(least) and least[agreed] == greatest[agreed]:
             agreed += 1
-        remaining = tuple([(tokens[agreed:], begun) for tokens, begun in guesses])
-        if len(self._states) >= self._max_states:
+
+        if max(len(self._states), len(self._arcs) // 3) >= self._max_states:
             self._forget()
-            return least[:agreed], self._state_of(remaining)
-        arc = self._arcs[state << 8 | byte] = least[:agreed], self._state_of(remaining)
+            state = self._state_of(before, 0)
+        arc = self._state_of(guesses, agreed)
+        if agreed:
+            arc += len(self._outputs) << _OUTPUT_SHIFT
+            self._outputs.append(packed(least[:agreed]))
+        self._arcs[state + byte] = arc
         return arc
 
-    def _state_of(self, guesses: tuple[Guess, ...]) -> int:
-        """The state with these guesses. They all spell the same bytes, which identify it."""
-        pending = b"".join(map(self._spellings.get, guesses[-1][0]))
-        if pending not in self._states:
-            self._states[pending] = len(self._guesses)
-            self._guesses.append(guesses)
-        return self._states[pending]
+    def _state_of(self, guesses: list[Guess], n_emitted: int) -> int:
+        """The state that is left of these guesses. All spell the same, so one identifies it."""
+        ending = packed(guesses[-1][0][n_emitted:])
+        if ending not in self._states:
+            self._states[ending] = len(self._endings) * _STATE_STEP
+            self._endings.append(ending)
+            remaining = [(tokens[n_emitted:], begun) for tokens, begun in guesses]
+            self._guesses.append(marshal.dumps(remaining))
+        return self._states[ending]
 
     def _ending(self, guesses: list[Guess]) -> Tokens:
         """The tokens of the only guess that holds if a token ends here."""

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from buycast.llm import tokens, utf8
-from buycast.llm.transducer import MergeTransducer
+from buycast.llm.transducer import MergeTransducer, packed
 from buycast.operators.frames import small_table
 from tests.llm import corpus
 
@@ -55,13 +55,14 @@ def test_lookahead_does_not_grow_with_the_input(tokenizer):
 def test_forgetting_states_changes_nothing(tokenizer, expected_ids):
     word = "".join(random.Random(0).choices("etaoinshr", k=2000))
     forgetful = MergeTransducer(tokenizer.ranks, max_states=3)
-    assert forgetful.encode(word.encode()) == expected_ids(word)
+    assert forgetful.encode(word.encode()) == packed(expected_ids(word))
 
 
 @settings(max_examples=400, database=None)
 @given(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe1\xed\xf0\xf4\xf5")))
 def test_broken_bytes_decode_as_the_standard_says(ids):
-    assert tokens.Tokenizer(BYTES).decode(ids) == bytes(ids).decode(errors="replace")
+    own = tokens.Tokenizer(BYTES)
+    assert own.decode(ids) == "".join(own.decode_stream(ids)) == bytes(ids).decode(errors="replace")
 
 
 def test_a_character_is_emitted_with_its_last_byte():
