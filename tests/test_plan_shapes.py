@@ -112,7 +112,8 @@ def test_stored_labels_join_without_a_shuffle_of_their_own(training, output):
 def test_events_are_counted_before_they_meet_the_levels(spark, awkward_dir, training):
     levels = training.selectExpr("'area' AS column_name", "area AS level")
     plan = plan_of(daily_checks(read_table(spark, awkward_dir, "scoring_feed"), levels))
-    assert "partial_sum(n_events" in plan[plan.index("SortMergeJoin") :]
+    below_join = re.sub(r"#\d+", "", plan[plan.index("SortMergeJoin") :])
+    assert "keys=[change_date, column_name, level], functions=[partial_sum" in below_join
 
 
 def test_models_in_parts_copy_the_rows_only_once(spark, awkward_dir, training, state, monkeypatch):
