@@ -42,6 +42,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` has run to its end."""
     return exists(spark, f"{path}/_SUCCESS")

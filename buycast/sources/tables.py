@@ -8,10 +8,12 @@ from pyspark.sql.types import StructType
 from buycast.operators.frames import rename_by_position, stack
 from buycast.session import concurrently
 from buycast.sources.csv_lines import read_lines
-from buycast.sources.storage import exists
+from buycast.sources.storage import exists, stored_bytes
 
 # Bounds what one micro-batch, and so any one key in it, can bring.
 MAX_BATCH_BYTES = 8 * 2**30
+# Spark gives a task no less than this of a table, and never part of a row group.
+_LEAST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """A table whose rows are costly to process, dealt by ``key`` if too small to busy all cores."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _LEAST_SPLIT_BYTES
+    return table.repartition(cores, key) if is_small else table
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables, whose files are listed side by side."""
     return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names])
