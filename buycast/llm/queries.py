@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from buycast.llm import language, mixing, neighbours, quality, tokens, toxicity
 from buycast.llm.near_duplicates import Similarity, near_duplicate_groups
 from buycast.llm.training import held_out, labelled_texts
-from buycast.sources.tables import read_table, read_tables
+from buycast.sources.tables import read_spread, read_table
 
 # The number of folds, and the one that is kept from training.
 LANGUAGE_HOLDOUT = (4, 2)
@@ -20,6 +20,11 @@ MIXTURE = mixing.Mixture(mixing.weights_in_turn([3, 1, 2]), scale=1.5, max_epoch
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's documents."""
+    return read_spread(spark, data_dir, "documents", "doc_id")
+
+
 def language_profiles(docs: DataFrame) -> language.LanguageProfiles:
     """The profiles learnt from those of ``docs`` that are not held out."""
     return language.fit_profiles(docs.where(~held_out(*LANGUAGE_HOLDOUT)))
@@ -27,7 +32,7 @@ def language_profiles(docs: DataFrame) -> language.LanguageProfiles:
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The classifier learnt from the folder's labelled documents that are not held out."""
-    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     usable = labels.where(~held_out(*QUALITY_HOLDOUT))
     return quality.fit_quality(labelled_texts(docs, usable, "quality"))
 
@@ -45,7 +50,7 @@ def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, and whether it was held out from learning."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     identified = language.identify_languages(docs, language_profiles(docs))
     is_held_out = held_out(*LANGUAGE_HOLDOUT).alias("held_out")
     return identified.select("doc_id", is_held_out, "lang_pred", "score")
@@ -53,7 +58,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being good, and whether it was held out from learning."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     scored = quality.score_quality(docs, quality_model(spark, data_dir))
     is_held_out = held_out(*QUALITY_HOLDOUT).alias("held_out")
     return scored.select("doc_id", is_held_out, "score", "predicted")
@@ -61,7 +66,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's chance of being toxic, and whether it was held out from learning."""
-    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     is_held_out = held_out(*TOXICITY_HOLDOUT)
     model = toxicity.fit_toxicity(docs, labelled_texts(docs, labels.where(~is_held_out), "toxic"))
     scored = toxicity.score_toxicity(docs, model)
@@ -70,7 +75,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, judged on pairs of words."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(width=2))
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(width=2))
 
 
 NEAR_DUPLICATES_SQL = r"""
@@ -130,11 +135,11 @@ QUALIFY rank <= 20
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests that show its round trip."""
-    encoded = with_tokens(read_table(spark, data_dir, "documents"))
+    encoded = with_tokens(read_documents(spark, data_dir))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the production mix takes from every document."""
-    plan = mixing.plan_mixture(read_table(spark, data_dir, "documents"), MIXTURE)
+    plan = mixing.plan_mixture(read_documents(spark, data_dir), MIXTURE)
     return plan.select("doc_id", "size", "source_size", "target", "taken")
