@@ -15,7 +15,6 @@ from buycast.llm.mixing import mix_sources
 from buycast.llm.near_duplicates import drop_near_duplicates
 from buycast.llm.quality import score_quality
 from buycast.sources.storage import output_folder, write_table
-from buycast.sources.tables import read_table
 
 
 def _packed(docs: DataFrame, *needed: str) -> DataFrame:
@@ -80,7 +79,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run all stages on ``documents``, writing each result under its stage's name in ``output``."""
     output = output_folder(spark, output)
-    docs = read_table(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output, name)
     return docs
