@@ -2,13 +2,18 @@
 
 Every written character has a few readings, each with the cost of a writer having disguised it
 so. The Viterbi algorithm finds the path through these readings with the least cost of disguise
-plus cost under the character model. Words with only one reading are passed over.
+plus cost under the character model. Words with only one reading are passed over, and so are those
+whose only oddity is a repeated letter that the model finds unsurprising.
 """
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+
 from buycast.llm.character_model import WORD_BREAK, WORD_START, CharacterModel, symbol_of
+from buycast.llm.texts import character_classes, code_points
 
 # Digits and signs, and the letters that they commonly stand for.
 LOOKALIKES = {
@@ -34,11 +39,11 @@ _SUBSTITUTED, _LITERAL_INSIDE = 1.5, 6.0
 _SPACED, _SPLIT = 0.1, 4.0
 _DOUBLED, _STRETCHED = 7.0, 0.2
 
-_SIGN = f"[{re.escape(''.join(LOOKALIKES))}]"
-_GLYPH = rf"(?:[^\W_]|{_SIGN})"
-_SPACED_OUT = rf"{_GLYPH}(?:[{re.escape(SPACERS)}]{{1,3}}{_GLYPH}(?![^\W_])){{2,}}+"
-_PLAIN_START = r"(?:([^\W\d_])(?!\1))*+"
-_AMBIGUOUS = re.compile(rf"(?<!{_GLYPH})(?:{_SPACED_OUT}|{_PLAIN_START}{_GLYPH}++)")
+_SIGNS = re.escape("".join(LOOKALIKES))
+_GLYPH = rf"(?:[^\W_]|[{_SIGNS}])"
+_SPACED_OUT = re.compile(rf"{_GLYPH}(?:[{re.escape(SPACERS)}]{{1,3}}{_GLYPH}(?![^\W_])){{2,}}+")
+_CLASSES = r"\p{L}", rf"[\p{{N}}{_SIGNS}]"
+_LETTER, _SIGN = 1, 2
 
 _REMEMBERED = 2**17
 _LONGEST_REMEMBERED = 40
@@ -63,25 +68,48 @@ def readings(span: str, place: int) -> list[Reading]:
     return found
 
 
+def ambiguous_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Where the words with a sign or a repeated letter are, and the rows of single letters."""
+    codes = code_points(f" {text} ")
+    classes = character_classes(*_CLASSES).take(codes)
+    edges = np.flatnonzero((classes[1:] == 0) != (classes[:-1] == 0))
+    starts, ends = edges[::2], edges[1::2]
+    is_odd = (classes[1:] == _SIGN) | (classes[1:] == _LETTER) & (codes[1:] == codes[:-1])
+    is_single = np.append(ends - starts == 1, False)
+    is_suspect = is_single[:-1] & is_single[1:]
+    is_suspect[np.searchsorted(ends, np.flatnonzero(is_odd))] = True
+
+    done = 0
+    for start, end in zip(starts[is_suspect].tolist(), ends[is_suspect].tolist(), strict=True):
+        if start >= done:
+            spaced = end == start + 1 and _SPACED_OUT.match(text, start)
+            done = spaced.end() if spaced else end
+            yield start, done
+
+
 class Restorer:
     """Restores texts under one character model."""
 
     def __init__(self, model: CharacterModel):
         self.model = model
         self._step = lru_cache(_REMEMBERED)(model.step)
-        self._decode_short = lru_cache(_REMEMBERED)(self.decode)
+        self._restore_short = lru_cache(_REMEMBERED)(self._restore_span)
 
     def __reduce__(self):
         return Restorer, (self.model,)
 
     def restore(self, text: str) -> str:
         """``text`` in lower case, with every ambiguous stretch given its likeliest reading."""
-        return _AMBIGUOUS.sub(self._replacement, text.lower())
+        text, parts, done = text.lower(), [], 0
+        for start, end in ambiguous_spans(text):
+            is_short = end - start <= _LONGEST_REMEMBERED
+            restore_span = self._restore_short if is_short else self._restore_span
+            parts += text[done:start], restore_span(text[start:end])
+            done = end
+        return "".join([*parts, text[done:]])
 
     def decode(self, span: str) -> str:
-        """The cheapest reading of ``span``. One without a letter, such as a number, stays."""
-        if not any(map(str.isalpha, span)):
-            return span
+        """The cheapest reading of ``span``."""
         step, best = self._step, {WORD_START: (0.0, None)}
         for place in range(len(span)):
             reached = {}
@@ -99,6 +127,17 @@ class Restorer:
             backwards.append(text)
         return "".join(reversed(backwards))
 
-    def _replacement(self, match: re.Match) -> str:
-        span = match[0]
-        return self._decode_short(span) if len(span) <= _LONGEST_REMEMBERED else self.decode(span)
+    def _restore_span(self, span: str) -> str:
+        """A span without a letter, such as a number, stays. Closing marks of emphasis do too."""
+        word = span.rstrip("!") if span.endswith("!!") else span
+        if not any(map(str.isalpha, word)) or word.isalpha() and self._is_plausible(word):
+            return span
+        return self.decode(word) + span[len(word) :]
+
+    def _is_plausible(self, word: str) -> bool:
+        history = WORD_START
+        for symbol in (*map(symbol_of, word), WORD_BREAK):
+            cost, history = self._step(history, symbol)
+            if cost > _DOUBLED:
+                return False
+        return True

@@ -21,50 +21,59 @@ from buycast.session import checkpointed
 
 _SHORTEST_CUE, _LONGEST_CUE = 3, 12
 _LEAST_SUPPORT = 2
+_SIEVE_MASK = 2**18 - 1
 # Before any evidence, a cue counts as seen in this many documents of average toxicity.
 _PRIOR_DOCUMENTS = 2.0
 
 
-def cues(restored: str) -> np.ndarray:
-    """Distinct hashes of the beginnings of all words; the end of a word counts as a letter."""
-    found = [np.empty(0, np.uint64)]
+def cues(restored: str) -> Iterator[np.ndarray]:
+    """Hashes of the beginnings of all words, piece by piece; a word's end counts as a letter."""
     for piece in pieces(restored):
-        codes = spelt_words(piece)
-        places = np.flatnonzero(codes[:-1] == 0) + 1
+        codes, found = spelt_words(piece), []
+        places = np.flatnonzero(codes[:-1] == 0)
         hashes = np.zeros(len(places), np.uint64)
         for length in range(1, _LONGEST_CUE + 1):
-            letters = codes[places]
+            letters = codes[length:].take(places)
             hashes = hashes * GOLDEN + letters
-            if length >= _SHORTEST_CUE:
-                found.append(hashes)
-            goes_on = letters != 0
-            places, hashes = places[goes_on] + 1, hashes[goes_on]
-        found = [tally(np.concatenate(found))[0]]
-    return found[0].view(np.int64)
+            found.append(hashes)
+            (going_on,) = letters.nonzero()
+            places, hashes = places.take(going_on), hashes.take(going_on)
+        yield np.concatenate(found[_SHORTEST_CUE - 1 :]).view(np.int64)
 
 
 def _cues_once(restored: str) -> Iterator[np.ndarray]:
-    yield cues(restored)
+    distinct = np.empty(0, np.int64)
+    for hashes in cues(restored):
+        distinct, _ = tally(np.concatenate((distinct, hashes)))
+    yield distinct
 
 
 @dataclass(frozen=True)
 class DecisionList:
-    """Cues in ascending order of hash with their ranks; the last rank stands for no cue."""
+    """Cues in ascending order of hash with their ranks; the last rank stands for no cue.
+
+    ``sieve`` marks the low bits that some cue has, which rules out most hashes without a search.
+    """
 
     hashes: np.ndarray
     ranks: np.ndarray
+    sieve: np.ndarray
     chance_by_rank: np.ndarray | None = None
 
     @classmethod
     def of(cls, strongest_first: np.ndarray) -> "DecisionList":
         """The list of these cues."""
-        ranks = np.argsort(strongest_first)
-        return cls(strongest_first[ranks], np.append(ranks, len(ranks)))
+        ranks, sieve = np.argsort(strongest_first), np.zeros(_SIEVE_MASK + 1, bool)
+        sieve[strongest_first & _SIEVE_MASK] = True
+        return cls(strongest_first[ranks], np.append(ranks, len(ranks)), sieve)
 
     def decide(self, restored: str) -> tuple[int]:
         """The rank of the strongest cue in a restored text."""
-        held = self.ranks[positions_in(self.hashes, cues(restored))]
-        return (int(held.min(initial=len(self.hashes))),)
+        rank = len(self.hashes)
+        for hashes in cues(restored):
+            possible = hashes[self.sieve.take(hashes & _SIEVE_MASK)]
+            rank = self.ranks[positions_in(self.hashes, possible)].min(initial=rank)
+        return (int(rank),)
 
 
 @dataclass(frozen=True)
@@ -116,11 +125,11 @@ def fit_toxicity(docs: DataFrame, examples: DataFrame, max_cues: int = 50_000) -
 
     The ``max_cues`` strongest candidates are tried on the examples. Those that decide next to
     none of them only ever stood beside a stronger cue, and are pruned. Each remaining cue scores
-    the toxic share of the examples that it decides. Equal examples count once.
+    the toxic share of the examples that it decides. Repeated examples each count.
     """
     model = ToxicityModel(Restorer(fit_character_model(docs)))
     restored = with_computed(examples, F.col("text"), model.restore, "text string")
-    restored = checkpointed(restored.distinct())
+    restored = checkpointed(restored)
     base_rate = restored.agg(F.avg("label")).first()[0] or 0.0
 
     candidates = _candidate_cues(restored, base_rate, max_cues)

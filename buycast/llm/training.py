@@ -15,7 +15,7 @@ from buycast.session import ship_package
 
 MAX_LABELS = 500_000
 
-_KEYS_PER_SORT = 2**20
+_KEYS_PER_SORT = 2**22
 _KEYS_PER_TASK = 2**20
 
 
