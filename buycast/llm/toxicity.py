@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from buycast.session import checkpointed
 
 _SHORTEST_CUE, _LONGEST_CUE = 3, 12
 _LEAST_SUPPORT = 2
+# In a much-copied toxic text every rare word looks like a cue. Other texts hold only a few.
+_FEW_CUES, _LEAST_WITNESSES = 64, 5
 _SIEVE_MASK = 2**18 - 1
 # Before any evidence, a cue counts as seen in this many documents of average toxicity.
 _PRIOR_DOCUMENTS = 2.0
@@ -67,13 +70,18 @@ class DecisionList:
         sieve[strongest_first & _SIEVE_MASK] = True
         return cls(strongest_first[ranks], np.append(ranks, len(ranks)), sieve)
 
-    def decide(self, restored: str) -> tuple[int]:
-        """The rank of the strongest cue in a restored text."""
-        rank = len(self.hashes)
+    def ranks_in(self, restored: str) -> np.ndarray:
+        """The ranks of a restored text's cues, strongest first, and last the one for no cue."""
+        found = [self.ranks[-1:]]
         for hashes in cues(restored):
             possible = hashes[self.sieve.take(hashes & _SIEVE_MASK)]
-            rank = self.ranks[positions_in(self.hashes, possible)].min(initial=rank)
-        return (int(rank),)
+            found.append(self.ranks[positions_in(self.hashes, possible)])
+        return tally(np.concatenate(found))[0]
+
+    def credit(self, restored: str) -> tuple[np.ndarray]:
+        """The deciding rank, and after it all ranks if they are few enough to mean something."""
+        ranks = self.ranks_in(restored)
+        return (np.concatenate((ranks[:1], ranks)) if len(ranks) <= _FEW_CUES else ranks[:1],)
 
 
 @dataclass(frozen=True)
@@ -91,11 +99,11 @@ class ToxicityModel:
         """The chance that ``text`` is toxic."""
         if not text.strip():
             return (0.0,)
-        return (self.rules.chance_by_rank[self.rules.decide(self.restorer.restore(text))],)
+        return (self.rules.chance_by_rank[self.rules.ranks_in(self.restorer.restore(text))[0]],)
 
 
-def _candidate_cues(restored: DataFrame, base_rate: float, max_cues: int) -> np.ndarray:
-    """The cues whose documents are mostly toxic, strongest first."""
+def _candidate_cues(restored: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
+    """The ``key`` and ``chance`` of the cues whose documents are mostly toxic, strongest first."""
     counts = count_keys(restored, F.col("label"), _cues_once)
     toxic = F.sum(F.col("n") * F.col("label").cast("int"))
     chance = (toxic + _PRIOR_DOCUMENTS * base_rate) / (F.sum("n") + _PRIOR_DOCUMENTS)
@@ -105,39 +113,42 @@ def _candidate_cues(restored: DataFrame, base_rate: float, max_cues: int) -> np.
         .where((F.col("toxic") >= _LEAST_SUPPORT) & (F.col("chance") > max(base_rate, 0.5)))
         .orderBy(F.desc("chance"), "key")
         .limit(max_cues)
-        .toArrow()["key"]
-        .to_numpy()
+        .toArrow()
     )
 
 
-def _decided(restored: DataFrame, strongest_first: np.ndarray) -> np.ndarray:
-    """Per rank, how many harmless and how many toxic examples it decides, as two rows."""
+def _tried(restored: DataFrame, strongest_first: np.ndarray) -> np.ndarray:
+    """By label and rank: the examples that it decides, and those of few cues that hold it."""
     rules = DecisionList.of(strongest_first)
-    ranked = with_computed(restored, F.col("text"), rules.decide, "rank int")
-    counts = np.zeros((2, len(strongest_first) + 1))
-    for label, rank, n_examples in ranked.groupBy("label", "rank").count().collect():
-        counts[label, rank] = n_examples
+    credited = with_computed(restored, F.col("text"), rules.credit, "ranks array<long>")
+    cells = credited.select("label", F.posexplode("ranks").alias("place", "rank"))
+    counts = np.zeros((2, 2, len(strongest_first) + 1))
+    for *cell, n in cells.groupBy(F.least("place", F.lit(1)), "label", "rank").count().collect():
+        counts[*cell] = n
     return counts
 
 
 def fit_toxicity(docs: DataFrame, examples: DataFrame, max_cues: int = 50_000) -> ToxicityModel:
     """Learn spelling from all ``docs``, and cues from the result of ``labelled_texts``.
 
-    The ``max_cues`` strongest candidates are tried on the examples. Those that decide next to
-    none of them only ever stood beside a stronger cue, and are pruned. Each remaining cue scores
-    the toxic share of the examples that it decides. Repeated examples each count.
+    The ``max_cues`` strongest candidates are tried on the examples. One stays if it decides some
+    toxic examples, or is among the few cues of several; the rest owe their strength to chance or
+    to copies. A cue scores the toxic share of the examples that hold it or, if that is lower, of
+    those that it decides. Repeated examples each count.
     """
     model = ToxicityModel(Restorer(fit_character_model(docs)))
-    restored = with_computed(examples, F.col("text"), model.restore, "text string")
-    restored = checkpointed(restored)
+    restored = checkpointed(with_computed(examples, F.col("text"), model.restore, "text string"))
     base_rate = restored.agg(F.avg("label")).first()[0] or 0.0
 
     candidates = _candidate_cues(restored, base_rate, max_cues)
-    harmless, toxic = _decided(restored, candidates)[:, :-1]
-    kept = candidates[(toxic >= _LEAST_SUPPORT) & (toxic > harmless)]
-    harmless, toxic = _decided(restored, kept)
-    chances = (toxic + base_rate) / (toxic + harmless + 1)
-    return replace(model, rules=replace(DecisionList.of(kept), chance_by_rank=chances))
+    (harmless, toxic), (_, witnesses) = _tried(restored, candidates["key"].to_numpy())[..., :-1]
+    is_attested = (toxic >= _LEAST_SUPPORT) | (witnesses >= _LEAST_WITNESSES)
+    kept = candidates.filter(is_attested & (toxic >= harmless))
+
+    hashes, overall = kept["key"].to_numpy(), np.append(kept["chance"].to_numpy(), base_rate)
+    (harmless, toxic), _ = _tried(restored, hashes)
+    chances = np.minimum(overall, (toxic + overall) / (toxic + harmless + 1))
+    return replace(model, rules=replace(DecisionList.of(hashes), chance_by_rank=chances))
 
 
 def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:

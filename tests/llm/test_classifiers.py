@@ -178,6 +178,17 @@ def test_held_out_insults_are_found_in_disguise_and_deep_in_a_text(spark, modera
     assert corpus.column(scored, "predicted") == [1] * len(texts) + [0] * len(clean)
 
 
+def test_an_insult_that_never_stands_alone_is_learnt_but_a_copied_text_is_not(spark):
+    rng = random.Random(5)
+    copied = corpus.prose(rng, 150, "bb")
+    toxic = [insulting(rng, "nitwit oafish" if n % 2 else "nitwit") for n in range(40)]
+    toxic += [f"{copied} nitwit"] * 10
+    texts = toxic + [insulting(rng, "") for _ in range(250)]
+    labelled = examples(spark, texts, [1] * 50 + [0] * 250)
+    model = toxicity.fit_toxicity(corpus.table(spark, texts), labelled)
+    assert model.score("kari oafish") > (0.5,) > model.score(copied)
+
+
 def test_toxicity_of_odd_texts_and_without_examples(spark, odd_docs, no_docs, moderator):
     scored = toxicity.score_toxicity(toxicity.restore_texts(odd_docs, moderator), moderator)
     found = scored.collect()
