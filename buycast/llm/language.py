@@ -20,6 +20,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 4096
 
 _LONGEST_GRAM = 4
+_SHARDS = 32
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -87,15 +88,12 @@ def fit_profiles(docs: DataFrame, size: int = 1000, document_size: int = 400) ->
     """
     if document_size > size:
         raise ValueError("a document's profile cannot be longer than a language's")
-    by_count = Window.partitionBy("label").orderBy(F.desc("n"), "key")
-    entries = (
-        count_keys(docs, F.col("lang"), letter_grams)
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= size)
-        .limit(MAX_LANGUAGES * size + 1)
-        .toArrow()
-        .sort_by("key")
-    )
+    counts = count_keys(docs, F.col("lang"), letter_grams)
+    # Ranking shards first leaves no task more than a few profiles' worth of one language.
+    for groups in (["label", F.pmod("key", F.lit(_SHARDS))], ["label"]):
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("n"), "key"))
+        counts = counts.withColumn("rank", rank).where(F.col("rank") <= size)
+    entries = counts.limit(MAX_LANGUAGES * size + 1).toArrow().sort_by("key")
     if len(entries) > MAX_LANGUAGES * size:
         raise ValueError(f"column lang holds more than {MAX_LANGUAGES} languages")
     languages, language = np.unique(entries["label"].to_numpy(), return_inverse=True)
