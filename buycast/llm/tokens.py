@@ -19,9 +19,9 @@ from buycast.llm.transducer import MergeTransducer, packed
 # The split pattern of the 50,000-token byte-level vocabularies; each match is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MATCHES_REMEMBERED = 2**18
+_MATCHES_REMEMBERED = 170_000
 _LONGEST_REMEMBERED = 32
-_STEPS_REMEMBERED = 2**15
+_STEPS_REMEMBERED = 2**12
 
 
 class _EncodedMatches(dict):

@@ -19,7 +19,7 @@ type Tokens = tuple[int, ...]
 type Guess = tuple[Tokens, bytes]
 
 _START = 0
-_PAIRS_REMEMBERED = 2**17
+_PAIRS_REMEMBERED = 2**15
 # An arc is one number: the state it leads to, room for the next byte, and above them its output.
 _STATE_STEP = 256
 _OUTPUT_SHIFT = 32
@@ -35,11 +35,11 @@ class MergeTransducer:
     """Turns bytes into token ids. At ``max_states`` states it forgets them and starts afresh.
 
     The last guess of every state is that a token has just ended. Its tokens are what the state
-    emits at the end of the input. A state is kept as one byte string and an arc as one number,
-    which together take under half a kilobyte per state.
+    emits at the end of the input. The guesses of all states lie in one buffer and an arc is one
+    number, so that a state takes a few hundred bytes.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_states: int = 250_000):
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._beginnings = {token[:end] for token in ranks for end in range(1, len(token))}
@@ -66,12 +66,14 @@ class MergeTransducer:
 
     def _forget(self) -> None:
         self._arcs.clear()
-        self._outputs, self._endings, self._guesses = [b""], [], []
+        self._outputs, self._output_numbers = [b""], {(): 0}
+        self._endings, self._guesses, self._guess_bounds = [], bytearray(), array("q", [0])
         self._states: dict[bytes, int] = {}
         self._state_of([((), b"")], 0)
 
     def _add_arc(self, state: int, byte: int) -> int:
-        symbol, before = bytes([byte]), marshal.loads(self._guesses[state // _STATE_STEP])
+        symbol, number = bytes([byte]), state // _STATE_STEP
+        before = marshal.loads(self._guesses[slice(*self._guess_bounds[number : number + 2])])
         extended = [(tokens, begun + symbol) for tokens, begun in before]
         guesses = [guess for guess in extended if guess[1] in self._beginnings]
         guesses.append((self._ending(extended), b""))
@@ -85,11 +87,16 @@ class MergeTransducer:
             state = self._state_of(before, 0)
         arc = self._state_of(guesses, agreed)
         if agreed:
-            arc += len(self._outputs) << _OUTPUT_SHIFT
-            self._outputs.append(packed(least[:agreed]))
+            arc += self._output_number(least[:agreed]) << _OUTPUT_SHIFT
         self._arcs[state + byte] = arc
         return arc
 
+    def _output_number(self, tokens: Tokens) -> int:
+        if tokens not in self._output_numbers:
+            self._output_numbers[tokens] = len(self._outputs)
+            self._outputs.append(packed(tokens))
+        return self._output_numbers[tokens]
+
     def _state_of(self, guesses: list[Guess], n_emitted: int) -> int:
         """The state that is left of these guesses. All spell the same, so one identifies it."""
         ending = packed(guesses[-1][0][n_emitted:])
@@ -97,7 +104,8 @@ class MergeTransducer:
             self._states[ending] = len(self._endings) * _STATE_STEP
             self._endings.append(ending)
             remaining = [(tokens[n_emitted:], begun) for tokens, begun in guesses]
-            self._guesses.append(marshal.dumps(remaining))
+            self._guesses += marshal.dumps(remaining)
+            self._guess_bounds.append(len(self._guesses))
         return self._states[ending]
 
     def _ending(self, guesses: list[Guess]) -> Tokens:
