@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.llm import utf8
+from buycast.llm.splitting import matches
 from buycast.llm.texts import PIECE_CHARS, whole_text, with_computed
 from buycast.llm.transducer import MergeTransducer, packed
 
@@ -68,13 +69,13 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text. The spellings of special tokens are ordinary text."""
+        encoded = map(self._encoded.__getitem__, matches(self._splitter, text))
         if len(text) <= PIECE_CHARS:
-            matches = self._splitter.findall(text, concurrent=False)
-            ids = b"".join(map(self._encoded.__getitem__, matches))
+            ids = b"".join(encoded)
         else:
             ids = bytearray()
-            for match in self._splitter.finditer(text, concurrent=False):
-                ids += self._encoded[match[0]]
+            for part in encoded:
+                ids += part
         return np.frombuffer(ids, np.int32)
 
     def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:

@@ -1,12 +1,15 @@
 import random
+import sys
 from itertools import product
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from buycast.llm import tokens, utf8
+from buycast.llm.splitting import matches
 from buycast.llm.transducer import MergeTransducer, packed
 from buycast.operators.frames import small_table
 from tests.llm import corpus
@@ -31,6 +34,20 @@ def test_any_text_is_encoded_as_the_library_does_and_comes_back(tokenizer, expec
     assert ids == expected_ids(text) and tokenizer.decode(ids) == text
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_falls_in_the_same_class_as_in_the_library(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    expected = bytes(library_encoder(tokens.Tokenizer(BYTES, pattern))(everything)).decode()
+    assert not set(matches(regex.compile(pattern), everything)) ^ set(expected)
+
+
+@pytest.mark.parametrize("repeats", [1, 20_000])
+def test_recently_assigned_letters_are_split_as_signs(tokenizer, expected_ids, repeats):
+    text = "it\ua7ce's 1\U00011de0't \U000323b0're " * repeats
+    ids = tokenizer.encode(text).tolist()
+    assert ids == expected_ids(text) and tokenizer.decode(ids) == text
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_any_order_of_merges_is_followed(seed):
     rng = random.Random(seed)
