@@ -17,6 +17,7 @@ from buycast.learning.bins import Bins
 from buycast.learning.blocks import Blocks
 from buycast.learning.layout import Layout, value_columns
 from buycast.learning.learners import ALL_ROWS, Fit
+from buycast.operators.imputation import flag_name
 from buycast.operators.order_statistics import thresholds
 from buycast.operators.preparation import FeatureState
 from buycast.operators.weights import weights_for
@@ -126,9 +127,13 @@ class TrainingSet:
         return Blocks.pack(spread, block_rows, encode, updatable)
 
     def _find_bins(self, max_bins: int) -> Bins:
-        cells = F.array(*self.state.spec.dense_names).cast("array<double>")
+        """A 0/1 flag can be cut in only one place, so only the other columns are counted."""
+        names, flags = self.state.spec.dense_names, set(map(flag_name, self.state.spec.flagged))
+        counted = [name for name in names if name not in flags]
+        cells = F.array(*counted).cast("array<double>")
         found = thresholds(self.rows.select(F.posexplode(cells).alias("group", "value")), max_bins)
-        return Bins([np.array(found[column]) for column in sorted(found)], self.layout)
+        cuts = {counted[group]: own for group, own in found.items()}
+        return Bins([np.array(cuts.get(name, [0.5])) for name in names], self.layout)
 
 
 class Fold(NamedTuple):

@@ -137,9 +137,10 @@ def _count_buckets(values: DataFrame, key: str, by: list[Column]) -> dict[int, l
         F.count("*").alias("n_values"),
         F.min("group").alias("owner"),
     )
+    fetched = counted.select(key, "low", "high", "n_values", "owner").toArrow()
     buckets = defaultdict(list)
-    for row in sorted(counted.select(key, "low", "high", "n_values", "owner").collect()):
-        buckets[row[0]].append(_Bucket(*row[1:]))
+    for number, *bucket in sorted(zip(*fetched.to_pydict().values(), strict=True)):
+        buckets[number].append(_Bucket(*bucket))
     return buckets
 
 
