@@ -2,7 +2,8 @@
 
 Each source's documents are put in a hash-random order and read round and round until the
 source's budget of words is spent. The order is cut into ranges of the hash, so running totals
-are summed range by range and no source, however large, is sorted in one task.
+are summed range by range and no source, however large, is sorted in one task. Texts are shuffled
+only in the one range per source where the budget runs out.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from buycast.functions.hashing import row_hash, unit_interval
 from buycast.functions.sql_text import quoted
 from buycast.llm.expressions import WORD
 from buycast.operators.frames import spare_name
+from buycast.operators.lookups import join_lookup
 from buycast.operators.running_totals import with_rank, with_running_totals
 from buycast.session import checkpointed
 
@@ -82,67 +84,109 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     return weighted.withColumn("target", F.least(supply, F.col("weight") * per_weight))
 
 
-def _range_starts(docs: DataFrame, place: Column, mixture: Mixture) -> DataFrame:
-    """Per ``place`` (source and range): the words before it, and its source's size and target."""
-    sums = checkpointed(docs.groupBy(place.alias("place")).agg(F.sum("size").alias("words")))
+def _lot(mixture: Mixture) -> Column:
+    return row_hash(["doc_id", "text"], mixture.seed, "mixture")
+
+
+def _place(docs: DataFrame, mixture: Mixture) -> Column:
+    """A document's ``source``, and the ``range`` of the hash order that it falls in."""
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_range = F.floor(unit_interval(_lot(mixture)) * partitions * _RANGES_PER_PARTITION)
+    return F.struct("source", in_range.alias("range"))
+
+
+def _range_starts(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per ``place``: its ``words``, the words before it, and its source's size and target."""
+    by_place = docs.groupBy(_place(docs, mixture).alias("place"))
+    sums = checkpointed(by_place.agg(F.sum(word_count("text")).alias("words")))
     source = F.col("place.source")
     sources = sums.groupBy(source.alias("source")).agg(F.sum("words").alias("source_size"))
     so_far = F.sum("words").over(Window.partitionBy(source).orderBy("place.range"))
     return (
         sums.withColumn("offset", so_far - F.col("words"))
         .join(source_targets(sources, mixture), source.eqNullSafe(F.col("source")))
-        .select("place", "offset", "source_size", "target")
+        .select("place", "words", "offset", "source_size", "target")
     )
 
 
-def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add ``size``, ``offset``, ``source_size``, ``target`` and ``taken``, all in words.
+def _epochs_and_rest() -> tuple[Column, Column]:
+    """How often a source is read whole, and how many of its words are read once more."""
+    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    return F.call_function("div", budget, epoch), budget % epoch
 
-    ``offset`` is where a document starts in its source's order, and ``taken`` what the mix takes
-    of it, repeats counted. A source's ``taken`` add up to its ``target``, rounded, whatever the
-    partitioning. Null texts have size 0, null is a source like any other, and each of several
-    equal rows is a document of its own.
-    """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _planned(docs: DataFrame, starts: DataFrame, mixture: Mixture) -> DataFrame:
+    """``plan_mixture`` for the documents of some whole ranges."""
     lot, place = spare_name("lot", docs), spare_name("place", docs)
-    sized = docs.drop("offset", "source_size", "target").withColumns(
-        {"size": word_count("text"), lot: row_hash(["doc_id", "text"], mixture.seed, "mixture")}
+    placed = docs.drop("offset", "source_size", "target").withColumns(
+        {"size": word_count("text"), lot: _lot(mixture), place: _place(docs, mixture)}
     )
-    in_range = F.floor(unit_interval(F.col(lot)) * partitions * _RANGES_PER_PARTITION)
-    source_and_range = F.struct("source", in_range.alias("range"))
-    starts = _range_starts(sized, source_and_range, mixture).withColumnRenamed("place", place)
-
     # Ranges follow the hash as an unsigned number, so the order inside them must too.
     order = Window.partitionBy(place).orderBy(F.shiftrightunsigned(lot, 1), "doc_id")
     so_far = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.greatest(F.least(budget % epoch - F.col("offset"), "size"), F.lit(0))
+    epochs, rest = _epochs_and_rest()
+    in_last_epoch = F.greatest(F.least(rest - F.col("offset"), "size"), F.lit(0))
     return (
-        sized.withColumn(place, source_and_range)
-        .join(starts, place)
+        placed.join(starts.drop("words").withColumnRenamed("place", place), place)
         .withColumn("offset", F.col("offset") + so_far - F.col("size"))
-        .withColumn("taken", F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch)
+        .withColumn("taken", epochs * F.col("size") + in_last_epoch)
         .drop(lot, place)
     )
 
 
+def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add ``size``, ``offset``, ``source_size``, ``target`` and ``taken``, all in words.
+
+    ``offset`` is where a document starts in its source's order, and ``taken`` what the mix takes
+    of it, repeats counted. A source's ``taken`` add up to its ``target``, rounded, whatever the
+    partitioning. Null texts have size 0, null is a source like any other, and each of several
+    equal rows is a document of its own.
+    """
+    return _planned(docs, _range_starts(docs, mixture), mixture)
+
+
+def _with_last_range(packed: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add the source's ``whole_epochs``, and the ``last_range`` that one more epoch reaches."""
+    epochs, rest = _epochs_and_rest()
+    ends = starts.where((rest - F.col("offset")).between(0, F.col("words") - 1)).select(
+        F.struct("place.source").alias("key"),
+        F.col("place.range").alias("last_range"),
+        epochs.cast("int").alias("whole_epochs"),
+    )
+    # Inside a struct, a null source joins like any other.
+    keyed = packed.withColumn("key", F.struct("source"))
+    return join_lookup(keyed, ends, ["key"], ["doc_id"], "inner")
+
+
+def _repeated_whole(packed: DataFrame, n_epochs: Column) -> DataFrame:
+    taken = packed.where((n_epochs > 0) & F.col("text").rlike(WORD))
+    return taken.select("row", "text", F.explode(F.sequence(F.lit(0), n_epochs - 1)).alias("epoch"))
+
+
+def _repeated_as_planned(plan: DataFrame) -> DataFrame:
+    epochs = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
+    left = F.col("taken") - F.col("epoch") * F.col("size")
+    cut = F.array_join(F.slice(F.split("text", _WORD_END), 1, left.cast("int")), "")
+    text = F.when(left < F.col("size"), cut).otherwise(F.col("text"))
+    repeated = plan.where("taken > 0").withColumn("epoch", F.explode(epochs))
+    return repeated.select("row", text.alias("text"), "epoch")
+
+
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mixed corpus: a row of ``docs`` for each ``epoch``, from 0, in which it is taken.
 
-    The one document per source on which the budget runs out is cut after its last word taken.
-    Documents without words are never taken.
+    It holds exactly the words that ``plan_mixture`` takes. The one document per source on which
+    the budget runs out is cut after its last word taken. Documents without words are never taken.
     """
     columns = [quoted(name) for name in docs.drop("epoch").columns]
     packed = docs.select("doc_id", "source", "text", F.struct(*columns).alias("row"))
     packed = packed.withColumn("row", F.col("row").dropFields("text"))
-    epochs = F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")).cast("int") - 1)
-    left = F.col("taken") - F.col("epoch") * F.col("size")
-    cut = F.array_join(F.slice(F.split("text", _WORD_END), 1, left.cast("int")), "")
-    text = F.when(left < F.col("size"), cut).otherwise(F.col("text"))
-    return (
-        plan_mixture(packed, mixture)
-        .where("taken > 0")
-        .withColumn("epoch", F.explode(epochs))
-        .select("row.*", text.alias("text"), "epoch")
-        .select(*columns, "epoch")
-    )
+    starts = checkpointed(_range_starts(packed, mixture))
+    packed = _with_last_range(packed, starts)
+
+    own, last = _place(packed, mixture)["range"], F.col("last_range")
+    n_epochs = F.col("whole_epochs") + (own < last).cast("int")
+    away_from_cut = _repeated_whole(packed.where(own != last), n_epochs)
+    around_cut = _repeated_as_planned(_planned(packed.where(own == last), starts, mixture))
+    mixed = away_from_cut.union(around_cut).select("row.*", "text", "epoch")
+    return mixed.select(*columns, "epoch")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from buycast.llm.mixing import Mixture, mix_sources, plan_mixture
 from buycast.llm.queries import MIXTURE
+from buycast.operators import lookups
 from buycast.operators.frames import small_table
 from buycast.session import session_settings
 from tests.llm import corpus
@@ -60,7 +61,11 @@ def test_each_source_is_cut_exactly_at_its_reshared_target(plan):
         assert epochs == sorted(epochs, reverse=True)
 
 
-def test_the_mix_holds_the_planned_words_under_any_partitioning(spark, docs, plan):
+@pytest.mark.parametrize("lookup_bytes", [2**20, 0], ids=["few sources", "too many to broadcast"])
+def test_the_mix_holds_the_planned_words_under_any_partitioning(
+    spark, docs, plan, monkeypatch, lookup_bytes
+):
+    monkeypatch.setattr(lookups, "MAX_LOOKUP_BYTES", lookup_bytes)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5"}):
         mixed = mix_sources(corpus.with_clashing_columns(docs.repartition(2)), MIXTURE).collect()
     planned, found, texts = Counter(), Counter(), {row.doc_id: row.text for row in plan}
@@ -72,6 +77,13 @@ def test_the_mix_holds_the_planned_words_under_any_partitioning(spark, docs, pla
     assert found == planned and {row.epoch for row in mixed} == {0, 1}
 
 
+def test_a_budget_below_one_epoch_can_run_out_among_equal_rows(spark):
+    rows = [(1, "one two three four", None, None)] * 5 + [(2, " ", None, None)]
+    copies = small_table(spark, rows, corpus.DOCUMENT_COLUMNS)
+    mixed = mix_sources(copies, Mixture(MIXTURE.weigh, scale=0.5)).collect()
+    assert Counter(row.text for row in mixed) == {"one two three four": 2, "one two": 1}
+
+
 def test_sources_without_weight_get_nothing_and_none_exceeds_its_epochs(docs):
     def only_a(sources):
         return sources.withColumn("weight", F.when(F.col("source") == "a", 1))
