@@ -14,7 +14,13 @@ from buycast.operators.frames import small_table
 from buycast.schema import ID, LABEL, MODEL_FAMILIES
 from buycast.sources.csv_export import SUBMISSION_HEADER
 from buycast.sources.storage import output_folder, write_document
-from buycast.sources.tables import both, read_customers, read_training
+from buycast.sources.tables import (
+    CUSTOMER_TABLES,
+    both,
+    read_customers,
+    read_training,
+    spread_if_small,
+)
 
 
 def _score_everyone(
@@ -33,8 +39,8 @@ def _score_around_holdout(
     training, scoring = read_customers(spark, data_dir)
     holdout = Holdout.of(training)
     models = holdout.train({name: learner}, output_folder(spark, output))
-    scored = models.score(holdout.with_new_customers(scoring), ROW_COLUMNS)
-    return scored.select(*ROW_COLUMNS, "probability", "prediction")
+    everyone = spread_if_small(holdout.with_new_customers(scoring), ID, data_dir, *CUSTOMER_TABLES)
+    return models.score(everyone, ROW_COLUMNS).select(*ROW_COLUMNS, "probability", "prediction")
 
 
 def logistic_regression(

@@ -10,6 +10,7 @@ from buycast.session import concurrently
 from buycast.sources.csv_lines import read_lines
 from buycast.sources.storage import exists, stored_bytes
 
+CUSTOMER_TABLES = ("training_rows", "scoring_rows")
 # Bounds what one micro-batch, and so any one key in it, can bring.
 MAX_BATCH_BYTES = 8 * 2**30
 # Spark gives a task no less than this of a table, and never part of a row group.
@@ -21,11 +22,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_if_small(rows: DataFrame, key: str, data_dir: str, *names: str) -> DataFrame:
+    """``rows`` of the named tables, dealt by ``key`` if those are too small to busy all cores."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = sum(stored_bytes(spark, f"{data_dir}/{name}.parquet") for name in names)
+    return rows.repartition(cores, key) if size < cores * _LEAST_SPLIT_BYTES else rows
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
-    """A table whose rows are costly to process, dealt by ``key`` if too small to busy all cores."""
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _LEAST_SPLIT_BYTES
-    return table.repartition(cores, key) if is_small else table
+    """A table whose rows are costly to process; see ``spread_if_small``."""
+    return spread_if_small(read_table(spark, data_dir, name), key, data_dir, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -47,7 +54,7 @@ def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_customers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training table, and the scoring table under the training names by position."""
-    training, scoring = read_tables(spark, data_dir, "training_rows", "scoring_rows")
+    training, scoring = read_tables(spark, data_dir, *CUSTOMER_TABLES)
     return training, rename_by_position(scoring, training.columns)
 
 
