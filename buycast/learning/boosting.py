@@ -17,9 +17,12 @@ from buycast.learning.learners import Fit
 from buycast.learning.lockstep import Training, train_together
 from buycast.learning.models import Model, Tree, TreeModel, logistic
 from buycast.learning.training_set import TrainingSet
+from buycast.session import concurrently
 
 # Each booster in a run caches four bytes of margin per row.
 MAX_BOOSTERS_PER_RUN = 64
+# With fewer boosters than this, starting a pass takes longer than their work in it.
+_BOOSTERS_WORTH_A_RUN = 6
 # Tasks apply the newest trees anew in every pass. Writing them into the cached margins costs
 # about as much as applying this many splits, so it is done once that many have been applied.
 _SPLITS_PER_REFRESH = 1500
@@ -165,16 +168,23 @@ def fit_boosters(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     """Train all ``fits``.
 
     A booster with fewer rounds is the beginning of a longer one, and a leaf cap that the depth
-    cannot reach changes nothing. Fits that differ only in those ways are trained once.
+    cannot reach changes nothing. Fits that differ only in those ways are trained once. Where a pass
+    leaves cores idle, the boosters are dealt over several runs at once, with the same result.
     """
 
     def family(fit: Fit) -> Fit:
         max_leaves = min(fit.learner.max_leaves or math.inf, 2**fit.learner.max_depth)
         return Fit(replace(fit.learner, rounds=1, max_leaves=max_leaves), fit.subset)
 
+    def train(own: Sequence[Fit]) -> dict[Fit, TreeModel]:
+        with BoostingRun(training, own) as run:
+            return dict(zip(map(family, own), run.train(), strict=True))
+
     longest = {family(fit): fit for fit in sorted(fits, key=lambda fit: fit.learner.rounds)}
     models = {}
     for batch in batched(longest.values(), MAX_BOOSTERS_PER_RUN):
-        with BoostingRun(training, batch) as run:
-            models.update(zip(map(family, batch), run.train(), strict=True))
+        n_runs = max(min(training.passes_at_once, len(batch) // _BOOSTERS_WORTH_A_RUN), 1)
+        runs = [partial(train, batch[first::n_runs]) for first in range(n_runs)]
+        for trained in concurrently(training.spark, runs):
+            models |= trained
     return [models[family(fit)].first(fit.learner.rounds) for fit in fits]

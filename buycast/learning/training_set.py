@@ -81,6 +81,11 @@ class TrainingSet:
                 made.release()
         self._made.clear()
 
+    @property
+    def passes_at_once(self) -> int:
+        """How many passes over the rows find enough cores at the same time."""
+        return max(self._cores // self._n_tasks, 1)
+
     def class_weights(self, fit: Fit) -> tuple[float, float]:
         """The weights of the two classes in a fit, from that fit's own rows."""
         return weights_for(fit.learner.class_weight, self.class_sizes[fit.subset])

@@ -149,6 +149,19 @@ def test_models_do_not_depend_on_how_the_work_is_cut_up(training, state, monkeyp
     assert train(training.orderBy(F.desc("salary")), RANDOMISED, state).to_document() == expected
 
 
+def test_boosters_dealt_over_several_runs_equal_those_of_one_run(rows, monkeypatch):
+    learner = replace(RANDOMISED["boosted"], rounds=3, max_bins=MAX_BINS)
+    fits = {seed: Fit(replace(learner, seed=seed)) for seed in range(5)}
+    monkeypatch.setattr(boosting, "_BOOSTERS_WORTH_A_RUN", 1)
+    monkeypatch.setattr(boosting, "_SPLITS_PER_REFRESH", 1)
+
+    def trained_in(n_runs):
+        monkeypatch.setattr(TrainingSet, "passes_at_once", n_runs)
+        return [to_document(model) for model in fit_models(rows, fits).values()]
+
+    assert trained_in(3) == trained_in(1)
+
+
 def test_boosting_survives_the_loss_of_every_cached_block(spark, training, state, monkeypatch):
     monkeypatch.setattr(boosting, "_SPLITS_PER_REFRESH", 1)
     monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
