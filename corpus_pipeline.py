@@ -5,6 +5,9 @@ they were given, so a column of the caller's is never mistaken for a stage's own
 stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from buycast.llm.language import identify_languages, is_identified
 from buycast.llm.mixing import mix_sources
 from buycast.llm.near_duplicates import drop_near_duplicates
 from buycast.llm.quality import score_quality
+from buycast.session import build_session
 from buycast.sources.storage import output_folder, write_table
 
 
@@ -83,3 +87,22 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), output, name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenised training mix.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder that gets one table per stage")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args(arguments)
+
+    spark = build_session(options.local)
+    output = output_folder(spark, options.output)
+    run(spark, options.data_dir, output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -82,3 +82,11 @@ def test_without_any_known_language_no_document_is_dropped(spark, odd_docs):
 def test_an_empty_corpus_stays_empty(spark, tmp_path, tokenizer):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_reports_the_rows_of_every_stage(spark, sample_dir, output, tokenizer, capsys):
+    corpus_pipeline.main([sample_dir, output])
+    left = {name: int(n) for name, n in map(str.split, capsys.readouterr().out.splitlines())}
+    assert list(left) == [name for name, _ in corpus_pipeline.STAGES]
+    assert left["quality"] >= left["language"] > left["near_duplicates"] > 0
+    assert left["tokens"] == left["mixing"] > left["near_duplicates"]
