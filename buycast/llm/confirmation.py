@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from buycast.llm.arrays import pairs_in_runs, runs, smallest_connected, whole_groups
 from buycast.llm.components import smallest_reachable
 from buycast.llm.shingles import shingle_set
-from buycast.llm.texts import whole_text, with_computed
+from buycast.llm.texts import prepare_text_tasks, whole_text, with_computed
 from buycast.operators.lookups import join_lookup
-from buycast.session import checkpointed, ship_package
+from buycast.session import checkpointed
 
 # A document of more shingles than this takes up several places in its block.
 _SHINGLES_PER_PLACE = 1024
@@ -112,7 +112,7 @@ class Confirmation:
 
         ``clusters`` has ``doc_id``, ``cluster`` and ``n_shingles``; ``docs`` has one text per id.
         """
-        ship_package(docs.sparkSession)
+        prepare_text_tasks(docs.sparkSession)
         sizes = clusters.groupBy("cluster").agg(self._blocks_for(F.lit(True)).alias("n_blocks"))
         sized = checkpointed(join_lookup(clusters, checkpointed(sizes), ["cluster"], ["doc_id"]))
         texts = docs.select("doc_id", whole_text().alias("text"))

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.llm.text_statistics import STATISTICS, text_statistics
-from buycast.llm.texts import whole_text, with_computed
-from buycast.session import ship_package
+from buycast.llm.texts import prepare_text_tasks, whole_text, with_computed
 
 # Per class, the sums of the outer products of (1, statistics): count, sums and squares in one.
 _MOMENTS_SHAPE = (2, len(STATISTICS) + 1, len(STATISTICS) + 1)
@@ -97,7 +96,7 @@ def fit_quality(examples: DataFrame, pooling: float = 0.5, shrinkage: float = 0.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
-    ship_package(examples.sparkSession)
+    prepare_text_tasks(examples.sparkSession)
     cells = examples.mapInArrow(_sum_moments, "cell long, total double")
     moments = np.zeros(_MOMENTS_SHAPE)
     for cell, total in cells.groupBy("cell").agg(F.sum("total")).collect():

@@ -8,7 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from buycast.session import ship_package
 
 PIECE_CHARS = 2**18
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
 _RESULT_ROWS = 128
 _BLANK = re.compile(r"[\x20\x09-\x0D]")
 
@@ -27,13 +29,24 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Let Python tasks import this package, and hand them texts a few megabytes at a time.
+
+    A batch is held several times over outside the executor's heap, and texts fill Spark's default
+    of 64 MB. A size that the session already names is kept. A longer text still arrives whole.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def with_computed(frame: DataFrame, value: Column, function: Callable, ddl: str) -> DataFrame:
     """Add the columns ``ddl``, which ``function`` returns as a tuple for each row's ``value``.
 
     ``function`` is broadcast, so its model travels once and keeps its caches between tasks.
     """
     spark = frame.sparkSession
-    ship_package(spark)
+    prepare_text_tasks(spark)
     shared = spark.sparkContext.broadcast(function)
     schema = StructType.fromDDL(ddl)
     arrow_type = to_arrow_type(schema)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from buycast.functions.hashing import row_hash
 from buycast.llm.arrays import merge_tallies, tally
-from buycast.llm.texts import whole_text
-from buycast.session import ship_package
+from buycast.llm.texts import prepare_text_tasks, whole_text
 
 MAX_LABELS = 500_000
 
@@ -81,7 +80,7 @@ def count_keys(
     Tasks add up what they see before the shuffle, so a frequent key costs one row per task.
     Rows whose label is null are not counted.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_tasks(docs.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = _Counts()
