@@ -5,13 +5,14 @@ word, with Witten-Bell smoothing. A history is packed into one number, ten bits
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buycast.llm.arrays import runs
 from buycast.llm.texts import pieces, spelt_words
 from buycast.llm.training import count_keys
 
@@ -22,6 +23,7 @@ _ORDER = 6
 _SYMBOL_BITS = 10
 _LAST_SYMBOL = 2**_SYMBOL_BITS - 1
 _MASKS = [2 ** (_SYMBOL_BITS * length) - 1 for length in range(1, _ORDER + 1)]
+_UNSEEN = math.log(_LAST_SYMBOL)
 
 
 def symbol_of(letter: str) -> int:
@@ -42,37 +44,70 @@ def spelling_grams(text: str) -> Iterator[np.ndarray]:
 
 
 class CharacterModel:
-    """The cost, in nats, of each next symbol."""
+    """The cost, in nats, of each next symbol.
 
-    def __init__(self, gram_counts: Mapping[int, int]):
+    Each order holds three arrays: its grams in ascending order between two sentinels, their costs,
+    and the cost of escaping from each gram's history to the next shorter one.
+    """
+
+    def __init__(self, tallies: Sequence[tuple[np.ndarray, np.ndarray]]):
+        """``tallies`` has the ascending grams and their counts for every order, shortest first."""
         self._orders = []
-        for mask in _MASKS:
-            counts, totals, kinds = Counter(), Counter(), Counter()
-            for gram, count in gram_counts.items():
-                counts[gram & mask] += count
-            for gram, count in counts.items():
-                totals[gram >> _SYMBOL_BITS] += count
-                kinds[gram >> _SYMBOL_BITS] += 1
-            self._orders.append((mask, counts, totals, kinds))
+        for mask, (grams, counts) in zip(_MASKS, tallies, strict=True):
+            starts, kinds = runs(grams >> _SYMBOL_BITS)
+            totals = np.repeat(np.add.reduceat(counts, starts) + kinds, kinds)
+            escapes = np.repeat(kinds, kinds) / totals
+            chances = counts / totals + escapes * np.exp(-self.costs(grams))
+            known = np.concatenate(([-1], grams, [mask + 1]))
+            in_nats = (np.pad(-np.log(each), 1) for each in (chances, escapes))
+            self._orders.insert(0, (mask, known, *in_nats))
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The cost of the last symbol of each gram after the others."""
+        found, places = np.zeros(len(grams)), np.arange(len(grams))
+        for mask, known, costs, escapes in self._orders:
+            grams = grams & mask
+            at, history = known.searchsorted(grams), grams >> _SYMBOL_BITS
+            is_new = known[at] != grams
+            at -= known[at] >> _SYMBOL_BITS != history
+            escape = escapes[at] * (known[at] >> _SYMBOL_BITS == history)
+            found[places] += np.where(is_new, escape, costs[at])
+            grams, places = grams[is_new], places[is_new]
+            if not len(places):
+                break
+        found[places] += _UNSEEN
+        return found
 
     def step(self, history: int, symbol: int) -> tuple[float, int]:
         """The cost of ``symbol`` and the history after it. Breaks between words are free."""
         gram = history << _SYMBOL_BITS | symbol
         if not gram:
             return 0.0, WORD_START
-        chance = 1 / _LAST_SYMBOL
-        for mask, counts, totals, kinds in self._orders:
-            context = (gram & mask) >> _SYMBOL_BITS
-            if n_kinds := kinds[context]:
-                chance = (counts[gram & mask] + n_kinds * chance) / (totals[context] + n_kinds)
-        return -math.log(chance), WORD_START if symbol == WORD_BREAK else gram & _MASKS[-2]
-
-
-def fit_character_model(docs: DataFrame, max_grams: int = 200_000) -> CharacterModel:
-    """Count spellings over all whole texts, and keep the ``max_grams`` most frequent.
-
-    That bounds the model which tasks receive; rarer spellings get their chance from smoothing.
+        cost, after = 0.0, WORD_START if symbol == WORD_BREAK else gram & _MASKS[-2]
+        for mask, grams, costs, escapes in self._orders:
+            gram, known = gram & mask, grams.data
+            at = bisect_left(known, gram)
+            if known[at] == gram:
+                return cost + costs.item(at), after
+            at -= known[at] >> _SYMBOL_BITS != gram >> _SYMBOL_BITS
+            if known[at] >> _SYMBOL_BITS == gram >> _SYMBOL_BITS:
+                cost += escapes.item(at)
+        return cost + _UNSEEN, after
+
+
+def fit_character_model(docs: DataFrame) -> CharacterModel:
+    """Count every spelling of all whole texts, at every order.
+
+    The model that tasks receive takes 24 bytes for each distinct gram of each order.
     """
-    counts = count_keys(docs, F.lit("all"), spelling_grams)
-    kept = counts.orderBy(F.desc("n"), "key").limit(max_grams).toArrow()
-    return CharacterModel(dict(zip(kept["key"].to_pylist(), kept["n"].to_pylist(), strict=True)))
+    longest = count_keys(docs, F.lit("all"), spelling_grams)
+    masks = F.array(*(F.lit(mask).cast("long") for mask in _MASKS))
+    counted = (
+        longest.withColumn("mask", F.explode(masks))
+        .groupBy("mask", F.col("key").bitwiseAND(F.col("mask")).alias("gram"))
+        .agg(F.sum("n"))
+        .toArrow()
+        .sort_by("gram")
+    )
+    mask, grams, counts = (column.to_numpy() for column in counted.columns)
+    return CharacterModel([(grams[mask == own], counts[mask == own]) for own in _MASKS])

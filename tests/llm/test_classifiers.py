@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from buycast.llm import language, quality, toxicity, training
-from buycast.llm.character_model import WORD_BREAK, WORD_START
-from buycast.llm.deobfuscation import readings
+from buycast.llm.character_model import WORD_BREAK, WORD_START, fit_character_model, spelling_grams
+from buycast.llm.deobfuscation import Restorer, readings
 from buycast.llm.text_statistics import text_statistics
 from buycast.llm.texts import pieces
 from buycast.operators.frames import small_table
@@ -169,6 +169,27 @@ def test_the_decoder_finds_the_cheapest_of_all_paths(moderator, span):
     assert moderator.restorer.decode(span) == "".join(text for text, *_ in cheapest)
 
 
+def test_a_small_language_keeps_its_spellings_beside_many_more_frequent_ones(spark):
+    rng = random.Random(6)
+    large = " ".join("".join(rng.choices("αβγδεζηθικλμνξοπρτυφχψω", k=12)) for _ in range(30_000))
+    assert len(np.unique(np.concatenate(list(spelling_grams(large))))) > 250_000
+    model = fit_character_model(corpus.table(spark, [large] * 4 + [" ".join(INSULTS)] * 3))
+    assert Restorer(model).restore("n 1 t w 1 t, 04f15h") == "nitwit, oafish"
+
+
+def test_spelling_costs_equal_plain_witten_bell_smoothing(spark):
+    text = corpus.prose(random.Random(7), 200)
+    model = fit_character_model(corpus.table(spark, [text]))
+    (seen,), (asked,) = spelling_grams(text), spelling_grams("kari tomusenda kaxri ü nnn")
+    for gram, cost in zip(asked.tolist(), model.costs(asked.view(np.int64)), strict=True):
+        chance = 1 / 1023
+        for size in (1024**length for length in range(1, 7)):
+            after = Counter(g % 1024 for g in seen.tolist() if g % size >> 10 == gram % size >> 10)
+            if after:
+                chance = (after[gram % 1024] + len(after) * chance) / (after.total() + len(after))
+        assert [cost, model.step(*divmod(gram, 1024))[0]] == pytest.approx([-np.log(chance)] * 2)
+
+
 def test_held_out_insults_are_found_in_disguise_and_deep_in_a_text(spark, moderator):
     rng = random.Random(4)
     insults = [*INSULTS, "n1tw1t", "b l o c k h e a d", "0aaaafish"]
