@@ -102,6 +102,14 @@ class ToxicityModel:
         return (self.rules.chance_by_rank[self.rules.ranks_in(self.restorer.restore(text))[0]],)
 
 
+def _distinct_restored(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+    """One numbered ``example`` for each restored ``text`` and ``label``; no text is shuffled."""
+    restored = with_computed(examples, F.col("text"), model.restore, "text string")
+    numbered = checkpointed(restored.withColumn("example", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy(F.sha2("text", 256), "label").agg(F.min("example").alias("example"))
+    return numbered.join(F.broadcast(checkpointed(firsts.select("example"))), "example", "semi")
+
+
 def _candidate_cues(restored: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
     """The ``key`` and ``chance`` of the cues whose documents are mostly toxic, strongest first."""
     counts = count_keys(restored, F.col("label"), _cues_once)
@@ -134,10 +142,10 @@ def fit_toxicity(docs: DataFrame, examples: DataFrame, max_cues: int = 50_000) -
     The ``max_cues`` strongest candidates are tried on the examples. One stays if it decides some
     toxic examples, or is among the few cues of several; the rest owe their strength to chance or
     to copies. A cue scores the toxic share of the examples that hold it or, if that is lower, of
-    those that it decides. Repeated examples each count.
+    those that it decides. Examples with the same label and restored text count once.
     """
     model = ToxicityModel(Restorer(fit_character_model(docs)))
-    restored = checkpointed(with_computed(examples, F.col("text"), model.restore, "text string"))
+    restored = _distinct_restored(examples, model)
     base_rate = restored.agg(F.avg("label")).first()[0] or 0.0
 
     candidates = _candidate_cues(restored, base_rate, max_cues)

@@ -210,6 +210,22 @@ def test_an_insult_that_never_stands_alone_is_learnt_but_a_copied_text_is_not(sp
     assert model.score("kari oafish") > (0.5,) > model.score(copied)
 
 
+def test_copies_of_a_long_toxic_text_hide_no_insult(spark):
+    rng = random.Random(8)
+    insults = rng.choices([*INSULTS, ""], [1, 1, 1, 12], k=300)
+    texts = [f"{insulting(rng, insult)} {corpus.prose(rng, 60)}" for insult in insults]
+    labels = [int(bool(insult)) for insult in insults]
+    copied = f"{corpus.prose(rng, 3000)} nitwit"
+    docs = corpus.table(spark, [*texts, copied])
+    once, often = (
+        toxicity.fit_toxicity(docs, examples(spark, texts + [copied] * n, labels + [1] * n))
+        for n in (1, 150)
+    )
+    assert all(often.score(f"kari {insult}") > (0.5,) for insult in INSULTS)
+    held_out = [insulting(rng, insult) for insult in [*INSULTS, ""] * 10]
+    assert list(map(often.score, held_out)) == list(map(once.score, held_out))
+
+
 def test_toxicity_of_odd_texts_and_without_examples(spark, odd_docs, no_docs, moderator):
     scored = toxicity.score_toxicity(toxicity.restore_texts(odd_docs, moderator), moderator)
     found = scored.collect()
