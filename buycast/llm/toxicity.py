@@ -7,10 +7,10 @@ is a word or the beginning of one, and all cues are learnt from document labels.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buycast.llm.arrays import GOLDEN, positions_in, tally
@@ -24,7 +24,7 @@ _SHORTEST_CUE, _LONGEST_CUE = 3, 12
 _LEAST_SUPPORT = 2
 # In a much-copied toxic text every rare word looks like a cue. Other texts hold only a few.
 _FEW_CUES, _LEAST_WITNESSES = 64, 5
-_SIEVE_MASK = 2**18 - 1
+_SIEVE_MASK, _CANDIDATE_SIEVE_MASK = 2**18 - 1, 2**22 - 1
 # Before any evidence, a cue counts as seen in this many documents of average toxicity.
 _PRIOR_DOCUMENTS = 2.0
 
@@ -78,11 +78,6 @@ class DecisionList:
             found.append(self.ranks[positions_in(self.hashes, possible)])
         return tally(np.concatenate(found))[0]
 
-    def credit(self, restored: str) -> tuple[np.ndarray]:
-        """The deciding rank, and after it all ranks if they are few enough to mean something."""
-        ranks = self.ranks_in(restored)
-        return (np.concatenate((ranks[:1], ranks)) if len(ranks) <= _FEW_CUES else ranks[:1],)
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -110,52 +105,76 @@ def _distinct_restored(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     return numbered.join(F.broadcast(checkpointed(firsts.select("example"))), "example", "semi")
 
 
-def _candidate_cues(restored: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
-    """The ``key`` and ``chance`` of the cues whose documents are mostly toxic, strongest first."""
+def _candidate_cues(restored: DataFrame, base_rate: float) -> DataFrame:
+    """The ``key`` and ``chance`` of all cues whose documents are mostly toxic."""
     counts = count_keys(restored, F.col("label"), _cues_once)
     toxic = F.sum(F.col("n") * F.col("label").cast("int"))
     chance = (toxic + _PRIOR_DOCUMENTS * base_rate) / (F.sum("n") + _PRIOR_DOCUMENTS)
-    return (
+    return checkpointed(
         counts.groupBy("key")
         .agg(toxic.alias("toxic"), chance.alias("chance"))
         .where((F.col("toxic") >= _LEAST_SUPPORT) & (F.col("chance") > max(base_rate, 0.5)))
-        .orderBy(F.desc("chance"), "key")
-        .limit(max_cues)
-        .toArrow()
+        .select("key", "chance")
     )
 
 
-def _tried(restored: DataFrame, strongest_first: np.ndarray) -> np.ndarray:
-    """By label and rank: the examples that it decides, and those of few cues that hold it."""
-    rules = DecisionList.of(strongest_first)
-    credited = with_computed(restored, F.col("text"), rules.credit, "ranks array<long>")
-    cells = credited.select("label", F.posexplode("ranks").alias("place", "rank"))
-    counts = np.zeros((2, 2, len(strongest_first) + 1))
-    for *cell, n in cells.groupBy(F.least("place", F.lit(1)), "label", "rank").count().collect():
-        counts[*cell] = n
-    return counts
+def _sieved_cues(sieve: np.ndarray, restored: str) -> tuple[np.ndarray]:
+    possible = [hashes[sieve.take(hashes & _CANDIDATE_SIEVE_MASK)] for hashes in cues(restored)]
+    return (tally(np.concatenate([np.empty(0, np.int64), *possible]))[0],)
+
+
+def _held_candidates(restored: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A row for each candidate in each example. A sieve keeps most other cues from the join."""
+    low_bits = candidates.select(F.col("key").bitwiseAND(_CANDIDATE_SIEVE_MASK)).distinct()
+    sieve = np.zeros(_CANDIDATE_SIEVE_MASK + 1, bool)
+    sieve[low_bits.toArrow()[0].to_numpy()] = True
+    sieved = with_computed(restored, F.col("text"), partial(_sieved_cues, sieve), "key array<long>")
+    possible = sieved.select("example", "label", F.explode("key").alias("key"))
+    return checkpointed(possible.join(candidates, "key"))
+
+
+def _tried(held: DataFrame) -> DataFrame:
+    """Per cue, the ``toxic`` and ``harmless`` examples that it decides, and its ``witnesses``.
+
+    A witness is a toxic example that holds the cue among few enough to mean something.
+    """
+    example = Window.partitionBy("example")
+    marks = {
+        "decides": F.row_number().over(example.orderBy(F.desc("chance"), "key")) == 1,
+        "among_few": F.count("key").over(example) < _FEW_CUES,
+    }
+    is_toxic = F.col("label") == 1
+    by_cue = held.withColumns(marks).groupBy("key", "chance")
+    return by_cue.agg(
+        F.count_if(F.col("decides") & is_toxic).alias("toxic"),
+        F.count_if(F.col("decides") & ~is_toxic).alias("harmless"),
+        F.count_if(F.col("among_few") & is_toxic).alias("witnesses"),
+    )
 
 
-def fit_toxicity(docs: DataFrame, examples: DataFrame, max_cues: int = 50_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, examples: DataFrame) -> ToxicityModel:
     """Learn spelling from all ``docs``, and cues from the result of ``labelled_texts``.
 
-    The ``max_cues`` strongest candidates are tried on the examples. One stays if it decides some
-    toxic examples, or is among the few cues of several; the rest owe their strength to chance or
-    to copies. A cue scores the toxic share of the examples that hold it or, if that is lower, of
-    those that it decides. Examples with the same label and restored text count once.
+    Every candidate is tried on the examples. One stays if it decides some toxic examples, or is
+    among the few cues of several; the rest owe their strength to chance or to near copies. A cue
+    scores the toxic share of the examples that hold it or, if that is lower, of those that it
+    decides. Examples with the same label and restored text count once.
     """
     model = ToxicityModel(Restorer(fit_character_model(docs)))
     restored = _distinct_restored(examples, model)
-    base_rate = restored.agg(F.avg("label")).first()[0] or 0.0
-
-    candidates = _candidate_cues(restored, base_rate, max_cues)
-    (harmless, toxic), (_, witnesses) = _tried(restored, candidates["key"].to_numpy())[..., :-1]
-    is_attested = (toxic >= _LEAST_SUPPORT) | (witnesses >= _LEAST_WITNESSES)
-    kept = candidates.filter(is_attested & (toxic >= harmless))
-
-    hashes, overall = kept["key"].to_numpy(), np.append(kept["chance"].to_numpy(), base_rate)
-    (harmless, toxic), _ = _tried(restored, hashes)
-    chances = np.minimum(overall, (toxic + overall) / (toxic + harmless + 1))
+    n_toxic, n_examples = restored.agg(F.count_if(F.col("label") == 1), F.count("label")).first()
+    base_rate = n_toxic / max(n_examples, 1)
+
+    held = _held_candidates(restored, _candidate_cues(restored, base_rate))
+    is_attested = (F.col("toxic") >= _LEAST_SUPPORT) | (F.col("witnesses") >= _LEAST_WITNESSES)
+    attested = _tried(held).where(is_attested & (F.col("toxic") >= F.col("harmless")))
+    kept = _tried(held.join(F.broadcast(attested.select("key")), "key", "semi")).toArrow()
+    kept = kept.sort_by([("chance", "descending"), ("key", "ascending")])
+
+    hashes, overall, toxic, harmless, _ = (column.to_numpy() for column in kept.columns)
+    decided = np.append(toxic + harmless, n_examples - toxic.sum() - harmless.sum())
+    overall, toxic = np.append(overall, base_rate), np.append(toxic, n_toxic - toxic.sum())
+    chances = np.minimum(overall, (toxic + overall) / (decided + 1))
     return replace(model, rules=replace(DecisionList.of(hashes), chance_by_rank=chances))
 
 

@@ -226,6 +226,17 @@ def test_copies_of_a_long_toxic_text_hide_no_insult(spark):
     assert list(map(often.score, held_out)) == list(map(once.score, held_out))
 
 
+def test_an_insult_is_learnt_below_any_number_of_stronger_candidates(spark):
+    rng = random.Random(9)
+    shared = " ".join("".join(rng.sample("αβγδεζηθικλμνξοπρτυφχψω", 12)) for _ in range(7000))
+    assert len(np.unique(np.concatenate(list(toxicity.cues(shared))))) > 60_000
+    toxic = [f"{shared} {n}" for n in range(8)] + [insulting(rng, "nitwit") for _ in range(6)]
+    texts = toxic + [insulting(rng, "") for _ in range(100)]
+    labelled = examples(spark, texts, [1] * 14 + [0] * 100)
+    model = toxicity.fit_toxicity(corpus.table(spark, texts), labelled)
+    assert model.score("kari nitwit") > (0.5,) > model.score("kari")
+
+
 def test_toxicity_of_odd_texts_and_without_examples(spark, odd_docs, no_docs, moderator):
     scored = toxicity.score_toxicity(toxicity.restore_texts(odd_docs, moderator), moderator)
     found = scored.collect()
