@@ -6,6 +6,7 @@ in whose profile the n-grams of its own profile are least out of place.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import regex
@@ -118,6 +119,24 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return with_computed(docs, whole_text(), profiles.identify, "lang_pred string, score double")
 
 
-def is_identified(min_score: float = 0.05) -> Column:
-    """Whether a text resembles a learnt language at all; one in an unknown script scores 0."""
+def fit_min_score(docs: DataFrame, profiles: LanguageProfiles, share: float = 0.45) -> Column:
+    """The least score for each ``lang_pred``: ``share`` of the mean of that ``lang`` in ``docs``.
+
+    Shared letters alone give gibberish and other languages about a third of that mean, while even
+    short texts in the language reach over half. Texts without letters or language are left out.
+    """
+    scored = identify_languages(docs.select("lang", "text").where(F.isnotnull("lang")), profiles)
+    by_language = scored.where(F.col("lang_pred") != UNDETERMINED).groupBy("lang")
+    # Decimals add up to the same mean in any order.
+    means = by_language.agg(F.avg(F.col("score").cast("decimal(18, 12)")).cast("double")).collect()
+    entries = [(F.lit(lang).cast("string"), F.lit(share * mean)) for lang, mean in means]
+    return F.create_map(*chain(*entries))[F.col("lang_pred")] if entries else F.lit(0.0)
+
+
+def is_identified(min_score: Column | float = 0.05) -> Column:
+    """Whether a text resembles a learnt language.
+
+    The default only rules out unknown scripts, which score 0. To rule out other texts in a known
+    script, pass the result of ``fit_min_score``.
+    """
     return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

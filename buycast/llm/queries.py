@@ -3,7 +3,7 @@
 Where SQL can state a result, a DuckDB statement of it stands beside the query as a cross-check.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buycast.llm import language, mixing, neighbours, quality, tokens, toxicity
@@ -30,6 +30,11 @@ def language_profiles(docs: DataFrame) -> language.LanguageProfiles:
     return language.fit_profiles(docs.where(~held_out(*LANGUAGE_HOLDOUT)))
 
 
+def language_min_score(docs: DataFrame, profiles: language.LanguageProfiles) -> Column:
+    """The least score of a text in a learnt language, from the ``docs`` that are not held out."""
+    return language.fit_min_score(docs.where(~held_out(*LANGUAGE_HOLDOUT)), profiles)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The classifier learnt from the folder's labelled documents that are not held out."""
     docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")

@@ -35,13 +35,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that resemble none of the languages in ``docs``.
 
+    How closely a text must resemble a language is learnt from the scores of that language's texts.
     A null ``lang`` only teaches nothing. If no language can be learnt, no document is dropped.
     """
     profiles = queries.language_profiles(docs)
     if not profiles.languages:
         return docs
     identified = identify_languages(_packed(docs, "text"), profiles)
-    return identified.where(is_identified()).select("row.*")
+    min_score = queries.language_min_score(docs, profiles)
+    return identified.where(is_identified(min_score)).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,6 +74,20 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, output, token
     )
 
 
+def test_gibberish_and_an_unlearnt_language_go_while_short_texts_stay(spark):
+    # The prose and the gibberish are made up for this test.
+    rng = random.Random(1)
+    taught = [(corpus.prose(rng, rng.randint(20, 200)), "aa") for _ in range(100)]
+    short = [(corpus.prose(rng, n_words), None) for n_words in (1, 2, 3, 5, 8) * 4]
+    unlearnt = [(corpus.prose(rng, 60, "bb"), None) for _ in range(20)]
+    keys = "abcdefghijklmnopqrstuvwxyz     "
+    gibberish = [("".join(rng.choices(keys, k=300)), None) for _ in range(20)]
+    rows = [(n, *row, "web") for n, row in enumerate(taught + short + unlearnt + gibberish)]
+    docs = small_table(spark, rows, corpus.DOCUMENT_COLUMNS).coalesce(2)
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert corpus.column(known, "doc_id") == list(range(len(taught + short)))
+
+
 def test_without_any_known_language_no_document_is_dropped(spark, odd_docs):
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == odd_docs.count()
