@@ -43,6 +43,25 @@ def spelling_grams(text: str) -> Iterator[np.ndarray]:
         yield grams[1:]
 
 
+def gap_grams(letters: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The grams that differ if words are read apart (first) or joined (second), by place and gap.
+
+    ``letters`` has code points, 0 outside words and at both ends. Each gap runs from one of
+    ``ends`` to one of ``starts``. A joined word is left open at its end; unused places hold 0.
+    """
+    steps = np.arange(_ORDER - 1)[:, None]
+    codes = letters.take(np.stack((ends - 1 - steps, starts + steps)), mode="clip")
+    in_word = np.logical_and.accumulate(codes != 0, axis=1)
+    before, after = ((codes % _LAST_SYMBOL + 1) * in_word).astype(np.int64)
+    shifts = steps * _SYMBOL_BITS
+    grams = np.zeros((2, _ORDER, len(ends)), np.int64)
+    grams[0, 0] = closing = (before << shifts).sum(axis=0) << _SYMBOL_BITS
+    grams[0, 1:] = opening = (after << shifts[::-1]).sum(axis=0) >> shifts[::-1]
+    grams[0, 2:] *= in_word[1, :-1]
+    grams[1, 1:] = (closing << shifts & _MASKS[-1] | opening) * in_word[1]
+    return grams
+
+
 class CharacterModel:
     """The cost, in nats, of each next symbol.
 

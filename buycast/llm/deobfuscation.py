@@ -3,16 +3,18 @@
 Every written character has a few readings, each with the cost of a writer having disguised it
 so. The Viterbi algorithm finds the path through these readings with the least cost of disguise
 plus cost under the character model. Words with only one reading are passed over, and so are those
-whose only oddity is a repeated letter that the model finds unsurprising.
+whose only oddity is a repeated letter that the model finds unsurprising. A second pass decodes
+neighbouring fragments of any length that the model finds far likelier as one word than apart.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-from buycast.llm.character_model import WORD_BREAK, WORD_START, CharacterModel, symbol_of
+from buycast.llm.arrays import GOLDEN
+from buycast.llm.character_model import WORD_BREAK, WORD_START, CharacterModel, gap_grams, symbol_of
 from buycast.llm.texts import character_classes, code_points
 
 # Digits and signs, and the letters that they commonly stand for.
@@ -38,15 +40,21 @@ SPACERS = " .-_*/~"
 _SUBSTITUTED, _LITERAL_INSIDE = 1.5, 6.0
 _SPACED, _SPLIT = 0.1, 4.0
 _DOUBLED, _STRETCHED = 7.0, 0.2
+# Between longer fragments, unlike in a row of single letters, a gap is nearly always meant.
+_BROKEN = 7.0
 
 _SIGNS = re.escape("".join(LOOKALIKES))
 _GLYPH = rf"(?:[^\W_]|[{_SIGNS}])"
 _SPACED_OUT = re.compile(rf"{_GLYPH}(?:[{re.escape(SPACERS)}]{{1,3}}{_GLYPH}(?![^\W_])){{2,}}+")
+_GAP = re.compile(rf"[{re.escape(SPACERS)}]{{1,3}}")
+_NUMBERS = re.compile(rf"(?:\+?\$?\d++[$+]?[{re.escape(SPACERS)}]*+)++!?")
 _CLASSES = r"\p{L}", rf"[\p{{N}}{_SIGNS}]"
 _LETTER, _SIGN = 1, 2
 
 _REMEMBERED = 2**17
 _LONGEST_REMEMBERED = 40
+_SLOT_BITS = 20
+_GAPS_AT_ONCE = 2**12
 
 type Reading = tuple[str, int | None, float]
 
@@ -68,6 +76,20 @@ def readings(span: str, place: int) -> list[Reading]:
     return found
 
 
+def _letter_readings(span: str, place: int) -> list[Reading]:
+    """The readings under which ``span`` is one word."""
+    return [reading for reading in readings(span, place) if reading[1] != WORD_BREAK]
+
+
+def _fragment_readings(span: str, place: int) -> list[Reading]:
+    """Letters mean themselves, and each gap is either meant or breaks a word."""
+    written = span[place]
+    if written not in SPACERS:
+        return [(written, symbol_of(written), 0.0)]
+    dropped = _SPACED if span[place - 1] in SPACERS else _BROKEN
+    return [(written, WORD_BREAK, 0.0), ("", None, dropped)]
+
+
 def ambiguous_spans(text: str) -> Iterator[tuple[int, int]]:
     """Where the words with a sign or a repeated letter are, and the rows of single letters."""
     codes = code_points(f" {text} ")
@@ -94,6 +116,7 @@ class Restorer:
         self.model = model
         self._step = lru_cache(_REMEMBERED)(model.step)
         self._restore_short = lru_cache(_REMEMBERED)(self._restore_span)
+        self._slots = np.zeros(2**_SLOT_BITS, [("gram", np.int64), ("cost", np.float64)])
 
     def __reduce__(self):
         return Restorer, (self.model,)
@@ -106,9 +129,9 @@ class Restorer:
             restore_span = self._restore_short if is_short else self._restore_span
             parts += text[done:start], restore_span(text[start:end])
             done = end
-        return "".join([*parts, text[done:]])
+        return self._rejoin("".join([*parts, text[done:]]))
 
-    def decode(self, span: str) -> str:
+    def decode(self, span: str, readings: Callable[[str, int], list[Reading]] = readings) -> str:
         """The cheapest reading of ``span``."""
         step, best = self._step, {WORD_START: (0.0, None)}
         for place in range(len(span)):
@@ -128,12 +151,92 @@ class Restorer:
         return "".join(reversed(backwards))
 
     def _restore_span(self, span: str) -> str:
-        """A span without a letter, such as a number, stays. Closing marks of emphasis do too."""
+        """Closing marks of emphasis stay."""
         word = span.rstrip("!") if span.endswith("!!") else span
-        if not any(map(str.isalpha, word)) or word.isalpha() and self._is_plausible(word):
+        if not any(map(str.isalpha, word)):
+            return self._restore_signs(word) + span[len(word) :]
+        if word.isalpha() and self._is_plausible(word):
             return span
         return self.decode(word) + span[len(word) :]
 
+    def _restore_signs(self, span: str) -> str:
+        """Signs become the plausible word that they spell. Numbers and rows of one sign stay."""
+        if not _NUMBERS.fullmatch(span):
+            for word in (span.removesuffix("!"), span):
+                signs = set(word).difference(SPACERS)
+                if len(signs) > 1 and signs <= LOOKALIKES.keys():
+                    if self._is_plausible(meant := self.decode(word, _letter_readings)):
+                        return meant + span[len(word) :]
+        return span
+
+    def _rejoin(self, text: str) -> str:
+        parts, done = [], 0
+        for start, end in self._broken_spans(text):
+            parts += text[done:start], self.decode(text[start:end], _fragment_readings)
+            done = end
+        return "".join([*parts, text[done:]])
+
+    def _broken_spans(self, text: str) -> list[list[int]]:
+        """Where closing a gap may save more than it costs, and how far the word may reach."""
+        codes = code_points(f" {text} ")
+        is_letter = character_classes(*_CLASSES).take(codes) == _LETTER
+        edges = np.flatnonzero(is_letter[1:] != is_letter[:-1])
+        letters, gaps, spans = codes * is_letter, np.append(0, edges + 1)[:-1].reshape(-1, 2), []
+        for offset in range(0, len(gaps) - 1, _GAPS_AT_ONCE):
+            is_suspect = self._may_be_broken(letters, gaps[offset : offset + _GAPS_AT_ONCE + 1])
+            for first in 2 * (offset + np.flatnonzero(is_suspect)):
+                start, end = edges[first], self._reach(text, edges[first:].reshape(-1, 2))
+                if spans and start < spans[-1][1]:
+                    spans[-1][1] = max(spans[-1][1], end)
+                elif end > edges[first + 1]:
+                    spans.append([start, end])
+        return spans
+
+    def _may_be_broken(self, letters: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+        """For each gap after the first: whether a fragment beside it is less likely than a join."""
+        grams = gap_grams(letters, *gaps.T)
+        apart, joined = self._costs(grams.ravel()).reshape(grams.shape)
+        left = (apart * (grams[1] != 0)).sum(axis=0)[:-1]
+        ending, right, joined = apart[0, 1:], apart[1:, 1:].sum(axis=0), joined[:, 1:].sum(axis=0)
+        return (ending + right - joined > _BROKEN) & (joined < np.maximum(ending, right - left))
+
+    def _reach(self, text: str, fragments: np.ndarray) -> int:
+        """The end of the most ``fragments``, from the first on, that are cheaper as one word.
+
+        That word must also be likelier than its rarest fragment alone. Otherwise the ordinary words
+        of a small language, each of which is costly to begin, would run together.
+        """
+        history, whole, apart, rarest = WORD_START, 0.0, _BROKEN, 0.0
+        reach, last_end = fragments[0, 1], None
+        for start, end in fragments:
+            if last_end and (whole >= apart or not _GAP.fullmatch(text, last_end, start)):
+                break
+            symbols = list(map(symbol_of, text[start:end]))
+            joined, history = self._spell(history, symbols)
+            alone, _ = self._spell(WORD_START, [*symbols, WORD_BREAK])
+            whole, apart, rarest = whole + joined, apart + alone - _BROKEN, max(rarest, alone)
+            if whole + self._step(history, WORD_BREAK)[0] < min(apart, rarest):
+                reach = end
+            last_end = end
+        return reach
+
+    def _spell(self, history: int, symbols: list[int]) -> tuple[float, int]:
+        total = 0.0
+        for symbol in symbols:
+            cost, history = self._step(history, symbol)
+            total += cost
+        return total, history
+
+    def _costs(self, grams: np.ndarray) -> np.ndarray:
+        """The model's costs, remembered in one slot per hash. Gram 0 is free."""
+        slots = (grams.view(np.uint64) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+        found = self._slots.take(slots)
+        if len(missed := np.flatnonzero(found["gram"] != grams)):
+            found["gram"][missed] = new = grams[missed]
+            found["cost"][missed] = self.model.costs(new) * (new != 0)
+            self._slots[slots[missed]] = found[missed]
+        return found["cost"]
+
     def _is_plausible(self, word: str) -> bool:
         history = WORD_START
         for symbol in (*map(symbol_of, word), WORD_BREAK):

@@ -156,6 +156,33 @@ def test_disguises_are_undone_and_plain_text_is_left(moderator, written, meant):
     assert moderator.restorer.restore(written) == meant
 
 
+@pytest.mark.parametrize(
+    ("written", "meant"),
+    [
+        ("kari to nit wit da", "kari to nitwit da"),
+        ("oa.fish, block - head", "oafish, blockhead"),
+        ("bl oc kh ea d kari", "blockhead kari"),
+        ("n1t w1t", "nitwit"),
+        ("kari |0+0 +0|0!", "kari loto tolo!"),
+    ],
+)
+def test_longer_fragments_and_words_of_signs_alone_are_restored(moderator, written, meant):
+    assert moderator.restorer.restore(written) == meant
+
+
+def test_neighbouring_words_numbers_and_ornaments_are_left(moderator):
+    prose = corpus.prose(random.Random(10), 5000).lower()
+    text = f"{prose} to nitwit oafish 1070 $10.70 +10 70 $$$ @ | ||| !!!"
+    assert moderator.restorer.restore(f"{text} nit wit") == f"{text} nitwit"
+
+
+def test_the_words_of_a_small_language_do_not_run_together(spark):
+    rng = random.Random(11)
+    large, small = corpus.prose(rng, 5000), corpus.prose(rng, 2000, "bb").lower()
+    restorer = Restorer(fit_character_model(corpus.table(spark, [large] * 400 + [small])))
+    assert len(restorer.restore(small).split()) == 2000
+
+
 @pytest.mark.parametrize("span", ["n1tw1t", "k 4 r 1", "s3nn@", "l0ooo$"])
 def test_the_decoder_finds_the_cheapest_of_all_paths(moderator, span):
     def cost(path) -> float:
