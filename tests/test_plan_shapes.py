@@ -62,6 +62,12 @@ def test_all_models_score_a_row_in_one_call(spark, awkward_dir):
     assert plan.count("ArrowEvalPython") == plan.count("FileScan") == 1
 
 
+def test_stored_models_are_measured_without_a_table_of_all_their_scores(spark, awkward_dir):
+    plan = plan_of(QUERIES["stored_model_metrics"](spark, awkward_dir))
+    from_the_rows = plan[plan.rindex("Exchange", 0, plan.index("FileScan")) :]
+    assert "MapInArrow" in from_the_rows and "Aggregate" not in from_the_rows
+
+
 def test_a_report_reads_each_table_once_and_only_what_it_needs(spark, awkward_dir):
     plan = plan_of(QUERIES["metrics_report"](spark, awkward_dir))
     assert plan.count("FileScan") == 2
