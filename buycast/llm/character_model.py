@@ -23,6 +23,8 @@ _ORDER = 6
 _SYMBOL_BITS = 10
 _LAST_SYMBOL = 2**_SYMBOL_BITS - 1
 _MASKS = [2 ** (_SYMBOL_BITS * length) - 1 for length in range(1, _ORDER + 1)]
+# Where each of the five symbols of a word's opening or closing lies, from the first on.
+_SHIFTS = np.arange(_ORDER - 1)[::-1, None] * _SYMBOL_BITS
 _UNSEEN = math.log(_LAST_SYMBOL)
 
 
@@ -43,23 +45,32 @@ def spelling_grams(text: str) -> Iterator[np.ndarray]:
         yield grams[1:]
 
 
-def gap_grams(letters: np.ndarray, ends: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The grams that differ if words are read apart (first) or joined (second), by place and gap.
-
-    ``letters`` has code points, 0 outside words and at both ends. Each gap runs from one of
-    ``ends`` to one of ``starts``. A joined word is left open at its end; unused places hold 0.
-    """
+def word_sides(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The opening and closing of each word: its first and last five letters, filled up with 0."""
     steps = np.arange(_ORDER - 1)[:, None]
-    codes = letters.take(np.stack((ends - 1 - steps, starts + steps)), mode="clip")
-    in_word = np.logical_and.accumulate(codes != 0, axis=1)
-    before, after = ((codes % _LAST_SYMBOL + 1) * in_word).astype(np.int64)
-    shifts = steps * _SYMBOL_BITS
-    grams = np.zeros((2, _ORDER, len(ends)), np.int64)
-    grams[0, 0] = closing = (before << shifts).sum(axis=0) << _SYMBOL_BITS
-    grams[0, 1:] = opening = (after << shifts[::-1]).sum(axis=0) >> shifts[::-1]
-    grams[0, 2:] *= in_word[1, :-1]
-    grams[1, 1:] = (closing << shifts & _MASKS[-1] | opening) * in_word[1]
-    return grams
+    letters = codes.take((starts + steps, ends - 1 - steps[::-1]), mode="clip")
+    first, last = ((letters % _LAST_SYMBOL + 1).astype(np.int64) << _SHIFTS).sum(axis=1)
+    unused = np.maximum(_ORDER - 1 + starts - ends, 0) * _SYMBOL_BITS
+    return first >> unused << unused, last & _MASKS[-2] >> unused
+
+
+def ending_grams(closings: np.ndarray) -> np.ndarray:
+    """The gram that ends each word."""
+    return closings << _SYMBOL_BITS
+
+
+def opening_grams(openings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first five grams (down) of each word, 0 after its end, and which of them are letters."""
+    grams = openings >> _SHIFTS
+    is_letter = grams & _LAST_SYMBOL != WORD_BREAK
+    grams[1:] *= is_letter[:-1]
+    return grams, is_letter
+
+
+def joined_grams(closings: np.ndarray, openings: np.ndarray, n: int = _ORDER - 1) -> np.ndarray:
+    """The grams (down) of each opening's first ``n`` letters right after a closing; else 0."""
+    grams, history = openings >> _SHIFTS[:n], ending_grams(closings) << _SHIFTS[::-1][:n]
+    return (history & _MASKS[-1] | grams) * (grams & _LAST_SYMBOL != WORD_BREAK)
 
 
 class CharacterModel:

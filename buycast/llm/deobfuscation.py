@@ -8,13 +8,23 @@ neighbouring fragments of any length that the model finds far likelier as one wo
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 from buycast.llm.arrays import GOLDEN
-from buycast.llm.character_model import WORD_BREAK, WORD_START, CharacterModel, gap_grams, symbol_of
+from buycast.llm.character_model import (
+    WORD_BREAK,
+    WORD_START,
+    CharacterModel,
+    ending_grams,
+    joined_grams,
+    opening_grams,
+    symbol_of,
+    word_sides,
+)
 from buycast.llm.texts import character_classes, code_points
 
 # Digits and signs, and the letters that they commonly stand for.
@@ -42,6 +52,7 @@ _SPACED, _SPLIT = 0.1, 4.0
 _DOUBLED, _STRETCHED = 7.0, 0.2
 # Between longer fragments, unlike in a row of single letters, a gap is nearly always meant.
 _BROKEN = 7.0
+_ROUNDING = 1e-9
 
 _SIGNS = re.escape("".join(LOOKALIKES))
 _GLYPH = rf"(?:[^\W_]|[{_SIGNS}])"
@@ -50,11 +61,13 @@ _GAP = re.compile(rf"[{re.escape(SPACERS)}]{{1,3}}")
 _NUMBERS = re.compile(rf"(?:\+?\$?\d++[$+]?[{re.escape(SPACERS)}]*+)++!?")
 _CLASSES = r"\p{L}", rf"[\p{{N}}{_SIGNS}]"
 _LETTER, _SIGN = 1, 2
+# No span holds this character, so it is always kept and nothing is read across it.
+_BETWEEN_TEXTS = "\0"
 
 _REMEMBERED = 2**17
 _LONGEST_REMEMBERED = 40
-_SLOT_BITS = 20
-_GAPS_AT_ONCE = 2**12
+_SLOT_BITS = 19
+_GAPS_AT_ONCE = 2**13
 
 type Reading = tuple[str, int | None, float]
 
@@ -109,6 +122,26 @@ def ambiguous_spans(text: str) -> Iterator[tuple[int, int]]:
             yield start, done
 
 
+class _Remembered:
+    """A function of arrays of keys, with its results kept in one slot per hash. Key 0 gives 0."""
+
+    def __init__(self, compute: Callable[[np.ndarray], np.ndarray], result_type: str):
+        self._compute = compute
+        self._slots = np.zeros(2**_SLOT_BITS, [("key", np.int64), ("result", result_type)])
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        slots = (keys.view(np.uint64) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+        found = self._slots.take(slots.ravel())
+        (missed,) = (found["key"] != keys.ravel()).nonzero()
+        if len(missed):
+            found["key"][missed] = new = keys.take(missed)
+            distinct, copies = np.unique(new, return_inverse=True)
+            found["result"][missed] = self._compute(distinct)[copies]
+            self._slots[slots.take(missed)] = found[missed]
+            self._slots[0] = 0
+        return found.reshape(keys.shape)["result"]
+
+
 class Restorer:
     """Restores texts under one character model."""
 
@@ -116,7 +149,8 @@ class Restorer:
         self.model = model
         self._step = lru_cache(_REMEMBERED)(model.step)
         self._restore_short = lru_cache(_REMEMBERED)(self._restore_span)
-        self._slots = np.zeros(2**_SLOT_BITS, [("gram", np.int64), ("cost", np.float64)])
+        self._costs = _Remembered(model.costs, "f8")
+        self._opening_costs = _Remembered(self._spell_openings, "2f8")
 
     def __reduce__(self):
         return Restorer, (self.model,)
@@ -127,10 +161,16 @@ class Restorer:
         for start, end in ambiguous_spans(text):
             is_short = end - start <= _LONGEST_REMEMBERED
             restore_span = self._restore_short if is_short else self._restore_span
-            parts += text[done:start], restore_span(text[start:end])
-            done = end
+            if (meant := restore_span(span := text[start:end])) != span:
+                parts += text[done:start], meant
+                done = end
         return self._rejoin("".join([*parts, text[done:]]))
 
+    def restore_all(self, texts: Sequence[str]) -> list[str]:
+        """``restore`` for each text. Short texts are much cheaper to screen together."""
+        parts = iter(self.restore(_BETWEEN_TEXTS.join(texts)).split(_BETWEEN_TEXTS))
+        return [_BETWEEN_TEXTS.join(islice(parts, own.count(_BETWEEN_TEXTS) + 1)) for own in texts]
+
     def decode(self, span: str, readings: Callable[[str, int], list[Reading]] = readings) -> str:
         """The cheapest reading of ``span``."""
         step, best = self._step, {WORD_START: (0.0, None)}
@@ -181,10 +221,10 @@ class Restorer:
         codes = code_points(f" {text} ")
         is_letter = character_classes(*_CLASSES).take(codes) == _LETTER
         edges = np.flatnonzero(is_letter[1:] != is_letter[:-1])
-        letters, gaps, spans = codes * is_letter, np.append(0, edges + 1)[:-1].reshape(-1, 2), []
-        for offset in range(0, len(gaps) - 1, _GAPS_AT_ONCE):
-            is_suspect = self._may_be_broken(letters, gaps[offset : offset + _GAPS_AT_ONCE + 1])
-            for first in 2 * (offset + np.flatnonzero(is_suspect)):
+        words, spans = edges.reshape(-1, 2) + 1, []
+        for offset in range(0, len(words) - 1, _GAPS_AT_ONCE):
+            suspects = self._suspect_gaps(codes, words[offset : offset + _GAPS_AT_ONCE + 1])
+            for first in 2 * (offset + suspects):
                 start, end = edges[first], self._reach(text, edges[first:].reshape(-1, 2))
                 if spans and start < spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], end)
@@ -192,13 +232,22 @@ class Restorer:
                     spans.append([start, end])
         return spans
 
-    def _may_be_broken(self, letters: np.ndarray, gaps: np.ndarray) -> np.ndarray:
-        """For each gap after the first: whether a fragment beside it is less likely than a join."""
-        grams = gap_grams(letters, *gaps.T)
-        apart, joined = self._costs(grams.ravel()).reshape(grams.shape)
-        left = (apart * (grams[1] != 0)).sum(axis=0)[:-1]
-        ending, right, joined = apart[0, 1:], apart[1:, 1:].sum(axis=0), joined[:, 1:].sum(axis=0)
-        return (ending + right - joined > _BROKEN) & (joined < np.maximum(ending, right - left))
+    def _suspect_gaps(self, codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The gaps between ``words`` beside which a fragment is less likely than a join.
+
+        No cost is negative, so a join whose first letter already costs too much is read no further.
+        """
+        openings, closings = word_sides(codes, *words.T)
+        whole, letters_only = self._opening_costs(openings).T
+        closings, openings, left, right = closings[:-1], openings[1:], letters_only[:-1], whole[1:]
+        first_joined = joined_grams(closings, openings, 1)[0]
+        ending, least = self._costs(np.array((ending_grams(closings), first_joined)))
+        apart, rarer = ending + right, np.maximum(ending, right - left)
+        (gaps,) = (least < np.minimum(apart - _BROKEN, rarer) + _ROUNDING).nonzero()
+        if not len(gaps):
+            return gaps
+        joined = self._costs(joined_grams(closings[gaps], openings[gaps])).sum(axis=0)
+        return gaps[(apart[gaps] - joined > _BROKEN) & (joined < rarer[gaps])]
 
     def _reach(self, text: str, fragments: np.ndarray) -> int:
         """The end of the most ``fragments``, from the first on, that are cheaper as one word.
@@ -227,15 +276,11 @@ class Restorer:
             total += cost
         return total, history
 
-    def _costs(self, grams: np.ndarray) -> np.ndarray:
-        """The model's costs, remembered in one slot per hash. Gram 0 is free."""
-        slots = (grams.view(np.uint64) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
-        found = self._slots.take(slots)
-        if len(missed := np.flatnonzero(found["gram"] != grams)):
-            found["gram"][missed] = new = grams[missed]
-            found["cost"][missed] = self.model.costs(new) * (new != 0)
-            self._slots[slots[missed]] = found[missed]
-        return found["cost"]
+    def _spell_openings(self, openings: np.ndarray) -> np.ndarray:
+        """What each opening costs with the end of a short word, and without."""
+        grams, is_letter = opening_grams(openings)
+        costs = self._costs(grams)
+        return np.array((costs.sum(axis=0), (costs * is_letter).sum(axis=0))).T
 
     def _is_plausible(self, word: str) -> bool:
         history = WORD_START

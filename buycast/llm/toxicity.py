@@ -86,20 +86,27 @@ class ToxicityModel:
     restorer: Restorer
     rules: DecisionList | None = None
 
-    def restore(self, text: str) -> tuple[str]:
-        """The restored text."""
-        return (self.restorer.restore(text),)
+    def restore_all(self, texts: list[str]) -> list[tuple[str]]:
+        """The restored texts."""
+        return list(zip(self.restorer.restore_all(texts)))
 
     def score(self, text: str) -> tuple[float]:
         """The chance that ``text`` is toxic."""
-        if not text.strip():
-            return (0.0,)
-        return (self.rules.chance_by_rank[self.rules.ranks_in(self.restorer.restore(text))[0]],)
+        return self.score_all([text])[0]
+
+    def score_all(self, texts: list[str]) -> list[tuple[float]]:
+        """The chance that each text is toxic."""
+        return [
+            (self.rules.chance_by_rank[self.rules.ranks_in(restored)[0]] if text.strip() else 0.0,)
+            for text, restored in zip(texts, self.restorer.restore_all(texts), strict=True)
+        ]
 
 
 def _distinct_restored(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     """One numbered ``example`` for each restored ``text`` and ``label``; no text is shuffled."""
-    restored = with_computed(examples, F.col("text"), model.restore, "text string")
+    restored = with_computed(
+        examples, F.col("text"), model.restore_all, "text string", in_lists=True
+    )
     numbered = checkpointed(restored.withColumn("example", F.monotonically_increasing_id()))
     firsts = numbered.groupBy(F.sha2("text", 256), "label").agg(F.min("example").alias("example"))
     return numbered.join(F.broadcast(checkpointed(firsts.select("example"))), "example", "semi")
@@ -180,7 +187,7 @@ def fit_toxicity(docs: DataFrame, examples: DataFrame) -> ToxicityModel:
 
 def restore_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``restored`` text that ``score_toxicity`` judges; it is empty for a null text."""
-    return with_computed(docs, whole_text(), model.restore, "restored string")
+    return with_computed(docs, whole_text(), model.restore_all, "restored string", in_lists=True)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -189,5 +196,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     Null and blank texts score 0, as does every text under a model that saw no toxic example.
     Equal texts score the same.
     """
-    scored = with_computed(docs, whole_text(), model.score, "score double")
+    scored = with_computed(docs, whole_text(), model.score_all, "score double", in_lists=True)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
