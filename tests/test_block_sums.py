@@ -25,3 +25,18 @@ def test_the_driver_receives_large_sums_once_and_compressed(spark, monkeypatch,
     cached.release()
     assert [own.tolist() for own in totals] == [list(range(0, 15 * size, 15)) for size in sizes]
     assert len(pickle.dumps(received)) < 8 * sum(sizes) / 2
+
+
+def test_small_sums_of_many_partitions_are_collected_once(spark, monkeypatch):
+    received, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: received.append(collect(rdd)) or received[-1])
+
+    def measure(block, requests, sums):
+        sums[0] += block
+
+    ship_package(spark)
+    n_partitions = 3 * spark.sparkContext.defaultParallelism
+    cached = blocks.Blocks(spark.sparkContext.parallelize([1] * n_partitions, n_partitions))
+    (total,) = cached.total(measure, [SimpleNamespace(size=5)])
+    cached.release()
+    assert total.tolist() == [n_partitions] * 5 and list(map(len, received)) == [1]
